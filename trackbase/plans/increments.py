@@ -1,0 +1,33 @@
+"""High-water marks for incremental loads, stored as small Parquet files."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_mark(spark: SparkSession, state_dir: str, default: dt.datetime) -> dt.datetime:
+    """The greatest stored mark, or ``default`` while none is stored."""
+    path = f"{state_dir}/marks"
+    try:
+        row = spark.read.parquet(path).agg(F.max("mark").alias("m")).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return default
+        raise
+    return row["m"] if row and row["m"] is not None else default
+
+
+def advance_mark(spark: SparkSession, state_dir: str, processed: DataFrame,
+                 column: str = "landed_at") -> None:
+    """Store the greatest ``column`` of ``processed`` as the new mark (no-op when empty).
+
+    Called after the data write has committed; each mark is its own append,
+    so a crash can only leave the older mark in place.
+    """
+    new = processed.agg(F.max(column).alias("mark"))
+    if new.first()["mark"] is None:
+        return
+    new.write.mode("append").parquet(f"{state_dir}/marks")
