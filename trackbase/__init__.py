@@ -19,4 +19,12 @@ Layout:
 - ``streaming``  Structured Streaming jobs over landing folders
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship this package's code with the functions Spark sends to Python workers,
+# so executors need no separate installation of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,6 +14,11 @@ CLEAN_COLUMNS = ["playlist_id", "playlist_name", "track_id", "track_name", "arti
                  "artist_name", "dataset"]
 
 
+def n_rows() -> Column:
+    """Row count of a group, ``count(1)``."""
+    return F.count(F.lit(1))
+
+
 def n_entries(tracks: str | Column = "tracks") -> Column:
     """Length of a tracks array, 0 when it is null or empty."""
     c = F.col(tracks) if isinstance(tracks, str) else tracks
@@ -47,12 +52,11 @@ def latest_versions(records: DataFrame, payload: list[str | Column]) -> DataFram
     Among exact ties any one record is kept.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in payload]
-    names = [c if isinstance(c, str) else None for c in payload]
     packed = F.struct(*cols).alias("v")
-    out = (records.where(F.col("pid").isNotNull())
-           .groupBy("pid")
-           .agg(F.min_by(packed, version_rank_key()).alias("v")))
-    return out.select("pid", "v.*") if all(names) else out
+    return (records.where(F.col("pid").isNotNull())
+            .groupBy("pid")
+            .agg(F.min_by(packed, version_rank_key()).alias("v"))
+            .select("pid", "v.*"))
 
 
 def entries(records: DataFrame, keep: list[str]) -> DataFrame:
