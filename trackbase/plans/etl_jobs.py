@@ -306,3 +306,10 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
 
 
 __all__ = ["count_rows"]
+
+
+def merge_dataset_into_catalog(spark: SparkSession, root: str,
+                               dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Upsert one delivery into a catalog built from all the other deliveries."""
+    from trackbase.plans.catalog_merge import merge_dataset_into_catalog as merge
+    return merge(spark, playlist_records(spark, root), work_dir(spark, "catalog"), dataset)

@@ -208,3 +208,23 @@ def track_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of tracks in the undirected playlist-track graph."""
     ranks = graph.pagerank(graph.playlist_track_edges(_records(spark, root)))
     return ranks.where(F.col("kind") == "t").select(F.col("node").alias("track_id"), "rank")
+
+
+# -- models -----------------------------------------------------------------------------
+
+def track_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Word2Vec vectors of tracks learned from playlist order."""
+    from trackbase.operators.recommend import track_embeddings as embed
+    return embed(_records(spark, root))
+
+
+def playlist_continuation(spark: SparkSession, root: str) -> DataFrame:
+    """50 further tracks for every playlist from an implicit-feedback ALS model."""
+    from trackbase.operators.recommend import playlist_continuation as continue_
+    return continue_(_records(spark, root))
+
+
+def title_cold_start_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top tracks per normalised playlist title, the lookup for title-only playlists."""
+    from trackbase.operators.recommend import title_cold_start
+    return title_cold_start(_records(spark, root))
