@@ -1,0 +1,62 @@
+"""Running reference SQL in DuckDB and comparing result sets with Spark output."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+
+TABLES = ["playlist_records", "slice_files", "archive_members", "run_requests"]
+
+
+def data_root(scale: str) -> str:
+    """Folder of one scale of the test tables, under ``$TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duckdb_rows(sql: str, root: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def diff(spark_rows, ref_rows, limit: int = 5) -> str:
+    a, b = normalized(spark_rows), normalized(ref_rows)
+    if a == b:
+        return ""
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return (f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
+            f"only in spark: {only_a}\nonly in reference: {only_b}")
+
+
+def sql_files(folder: Path) -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}

@@ -29,18 +29,26 @@ def has_entries(tracks: str = "tracks") -> Column:
     return F.col(tracks).isNotNull() & (F.size(tracks) > 0)
 
 
-def version_rank_key() -> Column:
+def version_rank_key(length: Column | None = None) -> Column:
     """Sort key whose *smallest* value is the latest version of a playlist.
 
     Latest means greatest ``modified_at`` (nulls count as oldest), then latest
-    ``landed_at``, then smallest ``slice_path``.  Negating the numeric parts
-    lets one ascending ``min``/``min_by`` pick the winner, which Spark can
-    pre-aggregate on the map side before the shuffle on ``pid``.
+    ``landed_at``, then smallest ``slice_path``.  Records still tied are told
+    apart by more entries, then the smaller name, then more followers, so the
+    pick never depends on partitioning.  Negating the numeric parts lets one
+    ascending ``min``/``min_by`` pick the winner, which Spark pre-aggregates
+    on the map side before the shuffle on ``pid``.  ``length`` defaults to the
+    length of ``tracks``.
     """
+    length = n_entries() if length is None else length
     return F.struct(
         F.coalesce(-F.col("modified_at"), F.lit(_LONG_MAX)).alias("m"),
         F.coalesce(-F.unix_micros("landed_at"), F.lit(_LONG_MAX)).alias("l"),
         F.col("slice_path").alias("s"),
+        (-length).alias("n"),
+        F.col("name").isNull().alias("nn"),
+        F.col("name").alias("name"),
+        F.coalesce(-F.col("num_followers"), F.lit(_LONG_MAX)).alias("f"),
     )
 
 

@@ -175,7 +175,7 @@ def playlist_stats(records: DataFrame) -> DataFrame:
     """
     durations = F.filter("tracks.duration_ms", lambda x: x.isNotNull())
     per_record = records.select(
-        "pid", "modified_at", "landed_at", "slice_path",
+        "pid", "modified_at", "landed_at", "slice_path", "name",
         n_entries().alias("num_tracks"),
         F.coalesce(_distinct_non_null("tracks.track_uri"), F.lit(0)).cast("int").alias("num_distinct_tracks"),
         F.coalesce(_distinct_non_null("tracks.artist_uri"), F.lit(0)).cast("int").alias("num_artists"),
@@ -184,8 +184,11 @@ def playlist_stats(records: DataFrame) -> DataFrame:
                F.aggregate(durations, F.lit(0).cast("bigint"), lambda a, x: a + x))
         .alias("duration_ms"),
         "num_followers")
-    return latest_versions(per_record, ["num_tracks", "num_distinct_tracks", "num_artists",
-                                        "num_albums", "duration_ms", "num_followers"])
+    latest = (per_record.where(F.col("pid").isNotNull()).groupBy("pid")
+              .agg(F.min_by(F.struct("num_tracks", "num_distinct_tracks", "num_artists", "num_albums",
+                                     "duration_ms", "num_followers"),
+                            version_rank_key(F.col("num_tracks"))).alias("v")))
+    return latest.select("pid", "v.*")
 
 
 def edges_with_positions(records: DataFrame) -> DataFrame:
@@ -202,9 +205,9 @@ def playlist_edit_diff(records: DataFrame) -> DataFrame:
     track_set = F.array_distinct(F.coalesce(F.filter("tracks.track_uri", lambda x: x.isNotNull()),
                                             F.array().cast("array<string>")))
     per_record = records.where(F.col("pid").isNotNull()).select(
-        "pid", "modified_at", "landed_at", "slice_path", track_set.alias("tracks_set"))
+        "pid", "modified_at", version_rank_key().alias("k"), track_set.alias("tracks_set"))
     versions = (per_record.groupBy("pid", "modified_at")
-                .agg(F.min_by("tracks_set", version_rank_key()).alias("tracks_set")))
+                .agg(F.min_by("tracks_set", "k").alias("tracks_set")))
     w = Window.partitionBy("pid").orderBy(F.col("modified_at").asc_nulls_first())
     pairs = (versions.select("pid", F.lag("modified_at").over(w).alias("from_modified_at"),
                              F.col("modified_at").alias("to_modified_at"),
