@@ -67,14 +67,29 @@ def latest_versions(records: DataFrame, payload: list[str | Column]) -> DataFram
             .select("pid", "v.*"))
 
 
-def entries(records: DataFrame, keep: list[str]) -> DataFrame:
+ENTRY_FIELDS = ["pos", "track_uri", "track_name", "artist_uri", "artist_name", "album_uri",
+                "album_name", "duration_ms"]
+
+
+def entry_fields(fields: list[str], tracks: str = "tracks") -> Column:
+    """The array of entries narrowed to ``fields``.
+
+    Zipping the field arrays (rather than exploding whole entries) lets the
+    Parquet scan read only those nested columns.
+    """
+    return F.arrays_zip(*[F.col(f"{tracks}.{f}").alias(f) for f in fields])
+
+
+def entries(records: DataFrame, keep: list[str], fields: list[str] | None = None) -> DataFrame:
     """One row per element of ``tracks`` (null or empty arrays give none).
 
-    ``keep`` record columns are carried next to the eight entry fields plus
-    ``idx``, the 0-based index of the element in its array.
+    ``keep`` record columns are carried next to the requested entry
+    ``fields`` (all eight by default) and ``idx``, the 0-based index of the
+    element in its array.
     """
-    return records.select(*keep, F.posexplode("tracks").alias("idx", "e")).select(
-        *keep, "idx", "e.*")
+    fields = fields or ENTRY_FIELDS
+    return records.select(*keep, F.posexplode(entry_fields(fields)).alias("idx", "e")).select(
+        *keep, "idx", *[F.col("e")[f].alias(f) for f in fields])
 
 
 def clean_rows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -82,24 +97,29 @@ def clean_rows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
     ``pid`` becomes an int; under ANSI mode a value outside the int range fails
     the job instead of turning into a wrong id.  Nothing else is changed.
+    Only the four entry fields the clean table keeps are read.
     """
     extra = extra or []
-    flat = records.select(*extra, "pid", "name", "dataset", F.inline("tracks"))
+    flat = records.select(*extra, "pid", "name", "dataset", F.explode(
+        entry_fields(["track_uri", "track_name", "artist_uri", "artist_name"])).alias("e"))
     return flat.select(
         *extra,
         F.col("pid").cast("int").alias("playlist_id"),
         F.col("name").alias("playlist_name"),
-        F.col("track_uri").alias("track_id"),
-        "track_name",
-        F.col("artist_uri").alias("artist_id"),
-        "artist_name",
+        F.col("e.track_uri").alias("track_id"),
+        F.col("e.track_name").alias("track_name"),
+        F.col("e.artist_uri").alias("artist_id"),
+        F.col("e.artist_name").alias("artist_name"),
         "dataset",
     )
 
 
 def distinct_track_sets(records: DataFrame) -> DataFrame:
-    """(pid, track) pairs of each playlist's latest version, non-null tracks only."""
-    latest = latest_versions(records, ["tracks"])
-    return (latest.select("pid", F.explode("tracks.track_uri").alias("track"))
+    """(pid, track) pairs of each playlist's latest version, non-null tracks only.
+
+    Only the track-id array of each record travels through the aggregation.
+    """
+    latest = latest_versions(records, [F.col("tracks.track_uri").alias("uris")])
+    return (latest.select("pid", F.explode("uris").alias("track"))
             .where(F.col("track").isNotNull())
             .distinct())

@@ -18,7 +18,7 @@ from trackbase.session import checkpoint_dir
 
 def playlist_track_edges(records: DataFrame) -> DataFrame:
     """Distinct (pid, track) edges over all versions; null ends are dropped."""
-    return (entries(records.where(F.col("pid").isNotNull()), ["pid"])
+    return (entries(records.where(F.col("pid").isNotNull()), ["pid"], ["track_uri"])
             .where(F.col("track_uri").isNotNull())
             .select("pid", F.col("track_uri").alias("track")).distinct())
 

@@ -24,7 +24,7 @@ def ranked_top_k(df: DataFrame, order: list[F.Column], k: int) -> DataFrame:
 
 
 def track_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
-    pairs = (entries(records, ["pid"])
+    pairs = (entries(records, ["pid"], ["track_uri"])
              .where(F.col("pid").isNotNull() & F.col("track_uri").isNotNull())
              .select("pid", F.col("track_uri").alias("track_id")).distinct())
     counts = pairs.groupBy("track_id").agg(n_rows().alias("n_playlists"))
@@ -33,7 +33,7 @@ def track_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
 
 
 def artist_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
-    rows = entries(records.where(F.col("pid").isNotNull()), ["pid"]) \
+    rows = entries(records.where(F.col("pid").isNotNull()), ["pid"], ["artist_uri"]) \
         .where(F.col("artist_uri").isNotNull())
     counts = rows.groupBy(F.col("artist_uri").alias("artist_id")).agg(
         F.countDistinct("pid").alias("n_playlists"), n_rows().alias("n_entries"))
@@ -64,7 +64,7 @@ def track_cooccurrence(records: DataFrame, min_playlists: int = 20) -> DataFrame
 
 
 def artist_co_playlist_graph(records: DataFrame, min_playlists: int = 10) -> DataFrame:
-    sets = (entries(records.where(F.col("pid").isNotNull()), ["pid"])
+    sets = (entries(records.where(F.col("pid").isNotNull()), ["pid"], ["artist_uri"])
             .where(F.col("artist_uri").isNotNull())
             .select("pid", F.col("artist_uri").alias("artist")).distinct())
     return frequent_pairs(sets, "pid", "artist", min_playlists).select(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import entries, latest_versions, n_entries, version_rank_key, n_rows
+from trackbase.functions.records import entry_fields, entries, latest_versions, n_entries, version_rank_key, n_rows
 from trackbase.functions.text import nfc_fold, nfkc_fold
 
 def dataset_summary(records: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def dataset_summary(records: DataFrame) -> DataFrame:
         F.sum(n_entries()).cast("bigint").alias("n_entries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"))
-    per_entry = entries(records, ["dataset"]).groupBy("dataset").agg(
+    per_entry = entries(records, ["dataset"], ["track_uri", "artist_uri"]).groupBy("dataset").agg(
         F.countDistinct("track_uri").alias("n_tracks"),
         F.countDistinct("artist_uri").alias("n_artists"))
     return (per_record.join(per_entry, "dataset", "left")
@@ -39,7 +39,7 @@ def entry_quality_by_dataset(records: DataFrame) -> DataFrame:
         n_rows().alias("n_records"),
         F.count_if(n_entries() == 0).alias("n_no_tracks"))
     fields = ["track_uri", "track_name", "artist_uri", "artist_name", "album_uri", "duration_ms"]
-    per_entry = entries(records, ["dataset"]).groupBy("dataset").agg(
+    per_entry = entries(records, ["dataset"], fields).groupBy("dataset").agg(
         n_rows().alias("n_entries"),
         *[F.count_if(F.col(f).isNull()).alias(f"null_{f}") for f in fields])
     out = per_record.join(per_entry, "dataset", "left")
@@ -54,7 +54,7 @@ def playlist_length_histogram(records: DataFrame, width: int = 10) -> DataFrame:
 
 
 def album_track_counts(records: DataFrame) -> DataFrame:
-    return (entries(records, ["pid"]).where(F.col("album_uri").isNotNull())
+    return (entries(records, ["pid"], ["track_uri", "album_uri"]).where(F.col("album_uri").isNotNull())
             .groupBy(F.col("album_uri").alias("album_id"))
             .agg(F.countDistinct("track_uri").alias("n_tracks"),
                  F.countDistinct("pid").alias("n_playlists"),
@@ -62,7 +62,7 @@ def album_track_counts(records: DataFrame) -> DataFrame:
 
 
 def track_name_conflicts(records: DataFrame) -> DataFrame:
-    return (entries(records, []).where(F.col("track_uri").isNotNull())
+    return (entries(records, [], ["track_uri", "track_name"]).where(F.col("track_uri").isNotNull())
             .groupBy(F.col("track_uri").alias("track_id"))
             .agg(F.countDistinct("track_name").alias("n_names"), n_rows().alias("n_entries"),
                  F.count_if(F.col("track_name").isNull()).alias("n_null_names"))
@@ -70,14 +70,14 @@ def track_name_conflicts(records: DataFrame) -> DataFrame:
 
 
 def track_artist_conflicts(records: DataFrame) -> DataFrame:
-    return (entries(records, []).where(F.col("track_uri").isNotNull())
+    return (entries(records, [], ["track_uri", "artist_uri"]).where(F.col("track_uri").isNotNull())
             .groupBy(F.col("track_uri").alias("track_id"))
             .agg(F.countDistinct("artist_uri").alias("n_artists"), n_rows().alias("n_entries"))
             .where("n_artists >= 2"))
 
 
 def artist_name_conflicts(records: DataFrame) -> DataFrame:
-    return (entries(records, []).where(F.col("artist_uri").isNotNull())
+    return (entries(records, [], ["artist_uri", "artist_name"]).where(F.col("artist_uri").isNotNull())
             .groupBy(F.col("artist_uri").alias("artist_id"))
             .agg(F.countDistinct("artist_name").alias("n_names"), n_rows().alias("n_entries"))
             .where("n_names >= 2"))
@@ -89,7 +89,8 @@ def track_name_variants_normalized(records: DataFrame) -> DataFrame:
     Names are first reduced to distinct (track, name) pairs, so the Python
     normalisation runs once per spelling, not once per entry.
     """
-    pairs = (entries(records, []).where(F.col("track_uri").isNotNull() & F.col("track_name").isNotNull())
+    pairs = (entries(records, [], ["track_uri", "track_name"])
+             .where(F.col("track_uri").isNotNull() & F.col("track_name").isNotNull())
              .select("track_uri", "track_name").distinct())
     multi = (pairs.groupBy("track_uri").agg(n_rows().alias("n_raw_names"))
              .where("n_raw_names >= 2"))
@@ -192,8 +193,8 @@ def playlist_stats(records: DataFrame) -> DataFrame:
 
 
 def edges_with_positions(records: DataFrame) -> DataFrame:
-    latest = latest_versions(records, ["tracks"])
-    return (latest.select("pid", F.posexplode("tracks.track_uri").alias("idx", "track_id"))
+    latest = latest_versions(records, [F.col("tracks.track_uri").alias("uris")])
+    return (latest.select("pid", F.posexplode("uris").alias("idx", "track_id"))
             .where(F.col("track_id").isNotNull())
             .groupBy("pid", "track_id")
             .agg(F.min("idx").cast("int").alias("first_idx"),
@@ -225,7 +226,7 @@ def playlist_edit_diff(records: DataFrame) -> DataFrame:
 
 
 def new_tracks_per_dataset(records: DataFrame) -> DataFrame:
-    rows = entries(records, ["dataset", "landed_at"])
+    rows = entries(records, ["dataset", "landed_at"], ["track_uri"])
     per_dataset = rows.groupBy("dataset").agg(F.countDistinct("track_uri").alias("n_tracks"))
     first = (rows.where(F.col("track_uri").isNotNull()).groupBy("track_uri")
              .agg(F.min(F.struct("landed_at", "dataset")).alias("f"))
@@ -236,7 +237,8 @@ def new_tracks_per_dataset(records: DataFrame) -> DataFrame:
 
 def new_ids_in_dataset(records: DataFrame, dataset: str) -> DataFrame:
     """Ids of one dataset's clean rows that no other dataset's clean rows carry."""
-    rows = records.select("dataset", "pid", F.inline("tracks"))
+    rows = records.select("dataset", "pid", F.explode(entry_fields(["track_uri", "artist_uri"])).alias("e")) \
+        .select("dataset", "pid", "e.*")
     in_d = F.col("dataset") == F.lit(dataset)
     ids = rows.select(
         in_d.alias("in_d"),
@@ -251,7 +253,7 @@ def new_ids_in_dataset(records: DataFrame, dataset: str) -> DataFrame:
 
 def dataset_overlap(records: DataFrame) -> DataFrame:
     """Shared distinct tracks for each pair of datasets that share any."""
-    sets = (entries(records, ["dataset"]).where(F.col("track_uri").isNotNull())
+    sets = (entries(records, ["dataset"], ["track_uri"]).where(F.col("track_uri").isNotNull())
             .select("dataset", "track_uri").distinct())
     sizes = sets.groupBy("dataset").agg(n_rows().alias("n"))
     a = sets.select(F.col("dataset").alias("dataset_a"), "track_uri")
@@ -266,7 +268,7 @@ def dataset_overlap(records: DataFrame) -> DataFrame:
 
 
 def track_name_history(records: DataFrame) -> DataFrame:
-    names = (entries(records, ["landed_at"])
+    names = (entries(records, ["landed_at"], ["track_uri", "track_name"])
              .where(F.col("track_uri").isNotNull() & F.col("track_name").isNotNull())
              .groupBy(F.col("track_uri").alias("track_id"), "track_name")
              .agg(F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen"),

@@ -69,8 +69,10 @@ def minhash_similar_pairs(records: DataFrame, threshold: float = 0.9, min_size:
     """
     sets = track_sets_of_latest(records, min_size).cache()
     arrays = sets.groupBy("pid").agg(F.collect_list("track").alias("toks"))
-    mins = [F.array_min(F.transform("toks", lambda x, i=i: F.xxhash64(F.lit(seed + i), x)))
-            for i in range(bands * rows)]
+    def min_hash(salt: int) -> F.Column:
+        return F.array_min(F.transform("toks", lambda x: F.xxhash64(F.lit(salt), x)))
+
+    mins = [min_hash(seed + i) for i in range(bands * rows)]
     sigs = F.array(*[F.struct(F.lit(band).alias("band"),
                               F.xxhash64(*mins[band * rows:(band + 1) * rows]).alias("sig"))
                      for band in range(bands)])

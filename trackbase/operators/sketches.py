@@ -18,7 +18,7 @@ def approx_distinct_tracks_per_dataset(records: DataFrame, rsd: float = 0.01) ->
     The sketch is merged on the map side, so a dataset holding most of the
     rows costs one small register array per task.
     """
-    return (entries(records, ["dataset"]).where(F.col("track_uri").isNotNull())
+    return (entries(records, ["dataset"], ["track_uri"]).where(F.col("track_uri").isNotNull())
             .groupBy("dataset")
             .agg(F.approx_count_distinct("track_uri", rsd).cast("double").alias("approx_n_tracks")))
 
@@ -87,6 +87,6 @@ def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
 
 def approx_heavy_hitter_tracks(records: DataFrame, support: float = 0.01,
                                error: float = 0.0025) -> DataFrame:
-    tracks = entries(records, []).where(F.col("track_uri").isNotNull())
+    tracks = entries(records, [], ["track_uri"]).where(F.col("track_uri").isNotNull())
     return heavy_hitters(tracks, "track_uri", support, error).select(
         F.col("item").alias("track_id"), F.col("est").cast("bigint").alias("est_count"))

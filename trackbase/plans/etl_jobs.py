@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, has_entries
+from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
 from trackbase.plans import normalize
 from trackbase.plans.lake import Lake
@@ -209,8 +209,10 @@ def incremental_clean_since(spark: SparkSession, root: str,
 def null_report_clean(spark: SparkSession, root: str) -> DataFrame:
     """Nulls per clean column that feeds a not-null target column, with the row count."""
     records = playlist_records(spark, root)
-    clean = records.select(F.col("pid").alias("playlist_id"), F.col("name").alias("playlist_name"),
-                           F.inline("tracks")).select(
+    clean = entries(records.withColumnRenamed("pid", "playlist_id")
+                    .withColumnRenamed("name", "playlist_name"),
+                    ["playlist_id", "playlist_name"],
+                    ["track_uri", "track_name", "artist_uri", "artist_name"]).select(
         "playlist_id", "playlist_name", F.col("track_uri").alias("track_id"), "track_name",
         F.col("artist_uri").alias("artist_id"), "artist_name")
     cols = ["playlist_id", "playlist_name", "track_id", "track_name", "artist_id", "artist_name"]
