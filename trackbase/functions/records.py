@@ -19,10 +19,13 @@ def n_rows() -> Column:
     return F.count(F.lit(1))
 
 
-def n_entries(tracks: str | Column = "tracks") -> Column:
-    """Length of a tracks array, 0 when it is null or empty."""
-    c = F.col(tracks) if isinstance(tracks, str) else tracks
-    return F.coalesce(F.size(c), F.lit(0)).cast("int")
+def n_entries(tracks: str = "tracks") -> Column:
+    """Length of a tracks array, 0 when it is null or empty.
+
+    Measured on the ``pos`` field array, so a scan needs to read only that
+    nested column to count entries.
+    """
+    return F.coalesce(F.size(F.col(f"{tracks}.pos")), F.lit(0)).cast("int")
 
 
 def has_entries(tracks: str = "tracks") -> Column:

@@ -48,8 +48,9 @@ def frequent_pairs(sets: DataFrame, group: str, item: str, min_support: int) ->
     dropped before the self-join; the pair counts are pre-aggregated on the
     map side.  Returns ``item_a < item_b`` (binary order) with ``n``.
     """
+    sets = sets.persist()
     support = sets.groupBy(item).agg(n_rows().alias("_s")).where(F.col("_s") >= min_support)
-    kept = sets.join(support.select(item), item, "left_semi")
+    kept = sets.join(support.select(item), item, "left_semi").persist()
     a = kept.select(F.col(group), F.col(item).alias("a"))
     b = kept.select(F.col(group), F.col(item).alias("b"))
     return (a.join(b, group).where(F.col("a") < F.col("b"))

@@ -144,6 +144,9 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
                             delay: str = "30 days", once: bool = False) -> StreamingQuery:
     """Edits per UTC day of ``modified_at``, dropping records that arrive under the watermark.
 
+    The day is derived from epoch seconds directly, so it is the UTC day
+    whatever the session time zone.
+
     The watermark of a micro-batch is the greatest edit time of all earlier
     batches minus ``delay``; a record below it is dropped.  A day's counter is
     kept in state until the watermark passes the day's end, then emitted as
@@ -153,7 +156,7 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     timed = (records.where(F.col("modified_at").isNotNull())
              .withColumn("event_time", F.timestamp_seconds("modified_at"))
              .withWatermark("event_time", delay)
-             .withColumn("day", F.to_date("event_time")))
+             .withColumn("day", F.date_from_unix_date(F.floor(F.col("modified_at") / 86400).cast("int"))))
     counts = timed.select("day", "modified_at", "event_time").groupBy("day").applyInPandasWithState(
         _count_day, "day date, n_records long, is_final boolean", "n long", "update",
         GroupStateTimeout.EventTimeTimeout)
