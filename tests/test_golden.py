@@ -5,7 +5,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN_SLICE, entry, records, write_slice
 from trackbase.functions.records import clean_rows
@@ -253,3 +252,40 @@ def test_scan_dataset_prunes_partitions(spark, scratch, capsys):
     df.explain("formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(dataset" in plan and "= b)" in plan
+
+
+def test_incremental_clean_resumes_from_its_mark(spark, scratch, small_root):
+    from trackbase.plans import etl_jobs
+    first = etl_jobs.incremental_clean_since(spark, small_root, state_dir=scratch)
+    n_first = first.count()
+    assert n_first > 0
+    assert etl_jobs.incremental_clean_since(spark, small_root, state_dir=scratch).count() == 0
+    assert spark.read.parquet(f"{scratch}/clean").count() == n_first
+
+
+def test_repeated_catalog_merge_changes_nothing(spark, scratch, odd_root):
+    from trackbase.plans.catalog_merge import PlaylistCatalog
+    from trackbase.sources.tables import playlist_records
+    recs = playlist_records(spark, odd_root)
+    catalog = PlaylistCatalog(spark, scratch, n_buckets=8)
+    catalog.build(recs.where("dataset <> 'first-10'"))
+    first = {r.table_name: r for r in catalog.merge(recs.where("dataset = 'first-10'")).collect()}
+    again = {r.table_name: r for r in catalog.merge(recs.where("dataset = 'first-10'")).collect()}
+    assert first["playlists"].n_inserted > 0
+    assert all(r.n_inserted == 0 and r.n_replaced == 0 for r in again.values())
+    assert {k: r.n_rows for k, r in again.items()} == {k: r.n_rows for k, r in first.items()}
+
+
+def test_later_version_replaces_and_older_is_ignored(spark, scratch):
+    from trackbase.plans.catalog_merge import PlaylistCatalog
+    catalog = PlaylistCatalog(spark, scratch, n_buckets=4)
+    catalog.build(records(spark, [dict(pid=1, modified_at=10, tracks=[entry("t1", artist="a1")]),
+                                  dict(pid=2, modified_at=10, tracks=[entry("t2", artist="a1")])]))
+    got = {r.table_name: tuple(r)[1:] for r in catalog.merge(records(spark, [
+        dict(pid=1, modified_at=20, dataset="b", tracks=[entry("t3", artist="a2")]),
+        dict(pid=2, modified_at=5, dataset="b", tracks=[entry("t9", artist="a9")]),
+        dict(pid=3, modified_at=1, dataset="b", tracks=[entry("t1", artist="a1")])])).collect()}
+    assert got == {"artists": (1, 0, 2), "tracks": (1, 0, 3), "playlists": (1, 1, 3),
+                   "edges": (2, 0, 3)}
+    edges = sorted(tuple(r) for r in catalog.read("edges").select("pid", "track_id").collect())
+    assert edges == [(1, "t3"), (2, "t2"), (3, "t1")]

@@ -78,7 +78,7 @@ def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataF
     popularity = sets.groupBy("track").agg(n_rows().alias("n"))
     seeds = popularity.orderBy(F.desc("n"), F.asc("track")).limit(n_seeds) \
         .select(F.col("track").alias("seed"))
-    seeded = sets.join(F.broadcast(seeds), sets["track"] == seeds["seed"]).select("pid", "seed")
+    seeded = sets.join(_small(seeds, n_seeds), sets["track"] == seeds["seed"]).select("pid", "seed")
     co = (seeded.join(sets, "pid").where(F.col("track") != F.col("seed"))
           .groupBy("seed", "track").agg(n_rows().alias("n_playlists")))
     w = Window.partitionBy("seed").orderBy(F.desc("n_playlists"), F.asc("track"))
@@ -87,12 +87,21 @@ def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataF
                     F.col("track").alias("other_track_id"), "n_playlists"))
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def _small(df: DataFrame, n_rows_bound: int) -> DataFrame:
+    """Broadcast ``df`` when its row count bound is under ``BROADCAST_ROWS``, else leave it to AQE."""
+    return F.broadcast(df) if n_rows_bound <= BROADCAST_ROWS else df
+
+
 def popularity_baseline_recommendations(records: DataFrame, k: int = 100) -> DataFrame:
     """For every playlist, the ``k`` most popular tracks it does not contain yet.
 
     A playlist can hide at most its own size from the popularity list, so
     only the first ``k + max set size`` tracks can ever be recommended; that
-    bounded list is broadcast.  Each playlist marks which of those ranks it
+    list is broadcast when this measured bound is small, joined by shuffle
+    otherwise.  Each playlist marks which of those ranks it
     already holds (an equi-join on the track) and takes the first ``k`` free
     ranks, so exactly ``k`` rows per playlist are generated.
     """
@@ -105,12 +114,12 @@ def popularity_baseline_recommendations(records: DataFrame, k: int = 100) -> Dat
     top = ranked_top_k(popularity, [F.desc("n"), F.asc("track")], k + max_size) \
         .select(F.col("rank").alias("pop_rank"), F.col("track").alias("track_id"))
     n_top = top.count()
-    own = (sets.join(F.broadcast(top), sets["track"] == top["track_id"])
+    own = (sets.join(_small(top, n_top), sets["track"] == top["track_id"])
            .groupBy("pid").agg(F.collect_list("pop_rank").alias("own")))
     slots = latest.join(own, "pid", "left").select(
         "pid", F.coalesce("own", F.array().cast("array<int>")).alias("own"))
     free = F.filter(F.sequence(F.lit(1), F.least(F.lit(k) + F.size("own"), F.lit(n_top))),
                     lambda r: ~F.array_contains(F.col("own"), r))
     picked = slots.select("pid", F.posexplode(F.slice(free, 1, k)).alias("i", "pop_rank"))
-    return (picked.join(F.broadcast(top), "pop_rank")
+    return (picked.join(_small(top, n_top), "pop_rank")
             .select("pid", (F.col("i") + 1).cast("int").alias("rank"), "track_id"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackbase.functions.records import clean_rows
+from trackbase.session import checkpoint_dir
 
 
 def _quoted(name: str) -> str:
@@ -49,6 +50,7 @@ def relationalize(records: DataFrame, array_col: str = "tracks",
     """
     keyed = records.withColumn(key_col, F.monotonically_increasing_id())
     if checkpoint:
+        checkpoint_dir(records.sparkSession)
         keyed = keyed.checkpoint(eager=True)
     element = records.schema[array_col].dataType
     scalar_cols = [f.name for f in records.schema.fields if f.name != array_col]

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import n_rows, version_rank_key
+from trackbase.functions.records import version_rank_key
 
 N_BUCKETS = 64
 
@@ -129,6 +129,3 @@ def merge_dataset_into_catalog(spark: SparkSession, records: DataFrame, root: st
     catalog = PlaylistCatalog(spark, root)
     catalog.build(records.where(F.col("dataset") != F.lit(dataset)))
     return catalog.merge(records.where(F.col("dataset") == F.lit(dataset)))
-
-
-__all__ = ["n_rows"]

@@ -16,7 +16,7 @@ from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, h
 from trackbase.operators import dedupe, reshape
 from trackbase.plans import normalize
 from trackbase.plans.lake import Lake
-from trackbase.plans.loads import count_rows, load_table
+from trackbase.plans.loads import load_table
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
                                    write_partitioned)
 from trackbase.session import work_dir
@@ -292,8 +292,10 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     """Append the checked targets of one dataset to a database enforcing the constraints.
 
     Without ``url`` an in-process in-memory Derby database is used, which
-    only a local-mode session can share with its tasks.  A second append
-    without reset must fail on the primary keys; the counts are read back.
+    only a local-mode session can share with its tasks.  The job then
+    appends the artists a second time without a reset, which the database
+    must reject on its primary key with the counts unchanged; the counts are
+    read back.
     """
     lake = _lake(spark, "jdbc")
     records = playlist_records(spark, root)
@@ -304,11 +306,20 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     target.reset()
     for name in ["artists", "playlists", "tracks", "edges"]:
         target.append(name, staged[name])
-    return table_counts(target, ["artists", "tracks", "playlists", "edges"])
+    loaded = table_counts(target, ["artists", "tracks", "playlists", "edges"]).collect()
+    if staged["artists"].limit(1).count():
+        try:
+            target.append("artists", staged["artists"])
+        except Exception:
+            pass
+        else:
+            raise RuntimeError("the database accepted artists twice; its primary key is missing")
+    after = table_counts(target, ["artists", "tracks", "playlists", "edges"])
+    if sorted(map(tuple, after.collect())) != sorted(map(tuple, loaded)):
+        raise RuntimeError("a rejected append changed the target")
+    return after
 
 
-__all__ = ["count_rows"]
-
 
 def merge_dataset_into_catalog(spark: SparkSession, root: str,
                                dataset: str = DEFAULT_DATASET) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackbase.plans import normalize
 from trackbase.plans.lake import Lake
@@ -67,6 +66,3 @@ def read_json_slices(spark: SparkSession, root: str) -> DataFrame:
 def validate_slice_files(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: readable slice or not, playlist count, declared size check."""
     return slices.validate_slice_files(slice_files(spark, root))
-
-
-__all__ = ["F"]

@@ -174,6 +174,3 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
 
 def read_current(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
     return current_rows(spark, table_root, keys)
-
-
-__all__ = ["SparkSession"]
