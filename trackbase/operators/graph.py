@@ -3,8 +3,9 @@
 Both algorithms keep one row per node and one per edge; every iteration is a
 join of edges with node values followed by a partial aggregate, so a track
 in a third of all playlists is combined on the map side.  Lineage is cut
-with reliable checkpoints in the session's checkpoint folder, so a lost
-executor recomputes at most the iterations since the last one.
+by writing each iteration's node values as Parquet into the session's
+shared checkpoint folder, so a lost executor recomputes at most one
+iteration.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbase.functions.records import entries
-from trackbase.session import checkpoint_dir
+from trackbase.session import materialize
 
 
 def playlist_track_edges(records: DataFrame) -> DataFrame:
@@ -31,16 +32,16 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     Stops when no track label changes.  Returns ``node_kind, node_id,
     component``.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("track").distinct().withColumn("label", F.col("track")).checkpoint()
+    edges = materialize(edges, "components-edges")
+    labels = materialize(edges.select("track").distinct().withColumn("label", F.col("track")),
+                         "components-labels")
     for _ in range(max_iterations):
         plabel = (edges.join(labels, "track").groupBy("pid").agg(F.min("label").alias("plabel")))
         pulled = (edges.join(plabel, "pid").groupBy("track").agg(F.min("plabel").alias("pulled")))
         new = (labels.join(pulled, "track", "left")
                .select("track", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.col("pulled") < F.col("label")).alias("_changed"))
-               .checkpoint())
+                       (F.col("pulled") < F.col("label")).alias("_changed")))
+        new = materialize(new, "components-labels")
         changed = new.where("_changed").limit(1).count()
         labels = new.drop("_changed")
         if not changed:
@@ -68,10 +69,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     mixes the degree distribution with the uniform one.  Returns ``kind``
     (``p`` or ``t``), ``node`` (pid as text or track) and ``rank``.
     """
-    checkpoint_dir(edges.sparkSession)
     deg_p = edges.groupBy("pid").agg(F.count(F.lit(1)).alias("deg_p"))
     deg_t = edges.groupBy("track").agg(F.count(F.lit(1)).alias("deg_t"))
-    links = edges.join(deg_p, "pid").join(deg_t, "track").checkpoint(eager=True)
+    links = materialize(edges.join(deg_p, "pid").join(deg_t, "track"), "pagerank-links")
     n_edges = links.count()
     n_nodes = deg_p.count() + deg_t.count()
     base = (1.0 - damping) / n_nodes
@@ -79,16 +79,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
     def start(deg: str) -> F.Column:
         return F.lit(base) + F.lit(damping / 2.0) * F.col(deg) / F.lit(n_edges)
 
-    r_p = deg_p.select("pid", start("deg_p").alias("r_p")).checkpoint()
-    r_t = deg_t.select("track", start("deg_t").alias("r_t")).checkpoint()
+    r_p = materialize(deg_p.select("pid", start("deg_p").alias("r_p")), "pagerank-p")
+    r_t = materialize(deg_t.select("track", start("deg_t").alias("r_t")), "pagerank-t")
     for sweep in range(1, max_sweeps + 1):
         new_t = (links.join(r_p, "pid").groupBy("track")
                  .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_p") / F.col("deg_p")))
                       .alias("r_t")))
-        new_t = new_t.checkpoint()
-        new_p = (links.join(new_t, "track").groupBy("pid")
-                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_t") / F.col("deg_t")))
-                      .alias("r_p"))).checkpoint()
+        new_t = materialize(new_t, "pagerank-t")
+        new_p = materialize(links.join(new_t, "track").groupBy("pid")
+                            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_t") / F.col("deg_t")))
+                                 .alias("r_p")), "pagerank-p")
         if sweep % check_every:
             r_t, r_p = new_t, new_p
             continue

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackbase.functions.records import clean_rows
-from trackbase.session import checkpoint_dir
+from trackbase.session import materialize
 
 
 def _quoted(name: str) -> str:
@@ -44,14 +44,13 @@ def relationalize(records: DataFrame, array_col: str = "tracks",
     array element with the same key, the 0-based ``idx`` and the element's
     fields.  Identical repeated records get distinct keys.
 
-    The keyed records are checkpointed to the shared checkpoint folder, so both
-    tables see the very same keys whenever they are evaluated (a generated id is
-    not stable across re-evaluation).
+    The keyed records are written once to the shared checkpoint folder, so
+    both tables see the very same keys whenever they are evaluated (a
+    generated id is not stable across re-evaluation).
     """
     keyed = records.withColumn(key_col, F.monotonically_increasing_id())
     if checkpoint:
-        checkpoint_dir(records.sparkSession)
-        keyed = keyed.checkpoint(eager=True)
+        keyed = materialize(keyed, "relationalize")
     element = records.schema[array_col].dataType
     scalar_cols = [f.name for f in records.schema.fields if f.name != array_col]
     root = keyed.select(key_col, *scalar_cols)

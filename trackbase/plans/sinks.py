@@ -176,6 +176,23 @@ class JdbcTarget:
         return reader.load()
 
 
+def refresh_tables(tables: dict[str, DataFrame], target, stop_after: str | None = None) -> DataFrame:
+    """Full refresh: drop the four target tables (children first), recreate them and
+    append ``tables`` parents first (artists, playlists, tracks, edges).
+
+    Check the tables before calling this; a failure part-way leaves a partly
+    loaded target that the next refresh replaces.  ``stop_after`` stops right
+    after loading the named table, as a crash would.  Returns ``table_name,
+    n_rows`` read back from the target.
+    """
+    target.reset()
+    for name in TARGET_ORDER:
+        target.append(name, tables[name])
+        if stop_after == name:
+            raise InterruptedError(f"stopped after loading {name}")
+    return table_counts(target)
+
+
 def table_counts(target, names: list[str] | None = None) -> DataFrame:
     """``table_name, n_rows`` for the target tables, read back from the target."""
     names = names or TARGET_ORDER

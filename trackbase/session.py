@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,3 +61,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     output and nothing has to be cleared first.
     """
     return f"{checkpoint_dir(spark)}/trackbase-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder of the shared checkpoint folder and
+    read it back, cutting the lineage.
+
+    Unlike an eager ``checkpoint()``, which runs the plan once to count and
+    again to save, the plan runs a single time; a lost executor then
+    recomputes nothing before this point.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
