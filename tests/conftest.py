@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.reference import data_root
+from tests.sql_check import data_root
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing result sets with Spark output."""
+"""Running the DuckDB SQL that states a query's result, and comparing it with Spark output."""
 
 from __future__ import annotations
 
@@ -54,8 +54,8 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return (f"spark {sum(a.values())} rows, reference {sum(b.values())} rows\n"
-            f"only in spark: {only_a}\nonly in reference: {only_b}")
+    return (f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
+            f"only in spark: {only_a}\nonly in duckdb: {only_b}")
 
 
 def sql_files(folder: Path) -> dict[str, str]:

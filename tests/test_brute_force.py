@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the same tables."""
+"""Queries without a SQL statement of their result, checked against plain Python over the same tables."""
 
 import json
 import unicodedata
@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 
-from tests.reference import data_root
+from tests.sql_check import data_root
 from trackbase.plans import intake_jobs, report_jobs
 
 

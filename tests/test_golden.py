@@ -40,6 +40,7 @@ def test_golden_slice_to_four_tables(spark, scratch):
 def test_json_records_reader_fails_on_truncated_slice(spark, scratch):
     write_slice(f"{scratch}/raw", "a", "ok.json", GOLDEN_SLICE)
     assert slices.read_json_records(spark, f"{scratch}/raw").count() == 4
+    # a slice cut off on purpose, made up for the test
     write_slice(f"{scratch}/raw", "a", "cut.json", GOLDEN_SLICE, cut=200)
     with pytest.raises(Exception):
         slices.read_json_records(spark, f"{scratch}/raw").count()
@@ -48,6 +49,7 @@ def test_json_records_reader_fails_on_truncated_slice(spark, scratch):
 def test_invalid_files_are_set_aside_not_dropped(spark, scratch):
     raw = f"{scratch}/raw"
     write_slice(raw, "a", "ok.json", GOLDEN_SLICE)
+    # broken deliveries below are made up for the test
     write_slice(raw, "a", "cut.json", GOLDEN_SLICE, cut=120)
     write_slice(raw, "a", "other.json", {"items": GOLDEN_SLICE["playlists"]})
     write_slice(raw, "a", "notarray.json", {"playlists": {"pid": 1}})

@@ -1,10 +1,10 @@
-"""Every query that has reference SQL beside its code gives the same rows as DuckDB."""
+"""Every query with a DuckDB statement of its result beside its code gives the same rows."""
 
 from pathlib import Path
 
 import pytest
 
-from tests.reference import data_root, diff, duckdb_rows, sql_files
+from tests.sql_check import data_root, diff, duckdb_rows, sql_files
 from trackbase.plans import etl_jobs, intake_jobs, report_jobs
 
 PLANS = Path(__file__).resolve().parent.parent / "trackbase" / "plans"
@@ -20,7 +20,7 @@ def _job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_its_sql(spark, name, scale):
     root = data_root(scale)
     got = _job(name)(spark, root).collect()
     want = duckdb_rows(SQL[name], root)
