@@ -291,3 +291,15 @@ def test_later_version_replaces_and_older_is_ignored(spark, scratch):
                    "edges": (2, 0, 3)}
     edges = sorted(tuple(r) for r in catalog.read("edges").select("pid", "track_id").collect())
     assert edges == [(1, "t3"), (2, "t2"), (3, "t1")]
+
+
+def test_playlist_id_out_of_int_range_fails_even_without_ansi(spark):
+    recs = records(spark, [dict(pid=2 ** 40, name="big", tracks=[entry("t1")])])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="out of int range"):
+            clean_rows(recs).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert clean_rows(records(spark, [dict(pid=7, tracks=[entry("t1")])])).first().playlist_id == 7

@@ -14,6 +14,17 @@ CLEAN_COLUMNS = ["playlist_id", "playlist_name", "track_id", "track_name", "arti
                  "artist_name", "dataset"]
 
 
+def playlist_id(pid: str | Column = "pid") -> Column:
+    """``pid`` as an int; a value outside the int range fails the job.
+
+    The check is explicit, so it holds whatever the session's ANSI setting.
+    """
+    c = F.col(pid) if isinstance(pid, str) else pid
+    return (F.when(c.isNull() | c.between(INT_MIN, INT_MAX), c.cast("int"))
+            .otherwise(F.raise_error(F.concat(F.lit("playlist id out of int range: "),
+                                              c.cast("string"))).cast("int")))
+
+
 def n_rows() -> Column:
     """Row count of a group, ``count(1)``."""
     return F.count(F.lit(1))
@@ -98,8 +109,8 @@ def entries(records: DataFrame, keep: list[str], fields: list[str] | None = None
 def clean_rows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The clean transform: one typed row per playlist entry, repeats kept.
 
-    ``pid`` becomes an int; under ANSI mode a value outside the int range fails
-    the job instead of turning into a wrong id.  Nothing else is changed.
+    ``pid`` becomes an int; a value outside the int range fails the job
+    instead of turning into a wrong id.  Nothing else is changed.
     Only the four entry fields the clean table keeps are read.
     """
     extra = extra or []
@@ -107,7 +118,7 @@ def clean_rows(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
         entry_fields(["track_uri", "track_name", "artist_uri", "artist_name"])).alias("e"))
     return flat.select(
         *extra,
-        F.col("pid").cast("int").alias("playlist_id"),
+        playlist_id("pid").alias("playlist_id"),
         F.col("name").alias("playlist_name"),
         F.col("e.track_uri").alias("track_id"),
         F.col("e.track_name").alias("track_name"),

@@ -159,6 +159,11 @@ def normalize_all_datasets(spark: SparkSession, root: str) -> DataFrame:
                                             _target(spark, lake, key_columns=["dataset"]))
 
 
+def load_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and target column: nulls that would make the refusing load fail."""
+    return normalize.load_readiness(playlist_records(spark, root))
+
+
 def write_clean_static(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
     """The literal clean-job overwrite: a static overwrite with one dataset leaves only it."""
     lake = _lake(spark, "static")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trackbase.functions.records import n_entries, version_rank_key
+from trackbase.functions.records import n_entries, playlist_id, version_rank_key
 from trackbase.sources.slices import explode_playlists, is_valid_slice, parse_body
 from trackbase.streaming.sinks import change_log_writer, current_rows
 
@@ -45,7 +45,7 @@ def start_clean_slices(files: DataFrame, out_root: str, checkpoint: str,
     parsed = files.select("path", "dataset", "landed_at", parse_body("body").alias("parsed"))
     valid = is_valid_slice(F.col("parsed"))
     records = explode_playlists(parsed.where(valid), ["path", "dataset"])
-    clean = records.select("path", "dataset", F.col("pid").cast("int").alias("playlist_id"),
+    clean = records.select("path", "dataset", playlist_id("pid").alias("playlist_id"),
                            F.col("name").alias("playlist_name"), F.inline("tracks")).select(
         "path", "dataset", "playlist_id", "playlist_name", F.col("track_uri").alias("track_id"),
         "track_name", F.col("artist_uri").alias("artist_id"), "artist_name")
