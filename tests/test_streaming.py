@@ -88,3 +88,26 @@ def test_clean_slices_stream_quarantines_and_never_repeats(spark, scratch):
     assert clean.count() == 10
     assert sorted(r.path for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == [
         "raw/dataset=a/bad.json"]
+
+
+def test_dataset_progress_counts_a_file_once_across_batches(spark, scratch):
+    land = f"{scratch}/landing"
+    _land_records(spark, land, "f0", [dict(pid=1, modified_at=1), dict(pid=2, modified_at=1)], 1_000)
+    _land_records(spark, land, "f1", [dict(pid=3, modified_at=1)], 2_000)
+    # the same slice delivered again as a second file: its records belong to slice f0
+    frame_path = os.path.join(land, "f0.parquet")
+    again = os.path.join(land, "f0-again.parquet")
+    with open(frame_path, "rb") as src, open(again, "wb") as dst:
+        dst.write(src.read())
+    os.utime(again, (3_000, 3_000))
+
+    def run():
+        stream = sources.record_stream(spark, land)
+        jobs.run_until_done([jobs.start_dataset_progress(stream, f"{scratch}/t", f"{scratch}/c",
+                                                         once=True)])
+
+    run()
+    run()
+    got = [tuple(r) for r in jobs.read_progress(spark, f"{scratch}/t")
+           .select("dataset", "n_files", "n_records", "n_entries").collect()]
+    assert got == [("a", 2, 5, 0)]

@@ -86,34 +86,87 @@ def start_dedupe_records(records: DataFrame, table_root: str, checkpoint: str,
                   sink=change_log_writer(table_root))
 
 
+def _file_delta(key: tuple, batches: Iterator[pd.DataFrame],
+                state: GroupState) -> Iterator[pd.DataFrame]:
+    """What one micro-batch adds to a file's tally: whether the file is new, records, entries."""
+    dataset, path = key
+    n_records = n_entries_ = 0
+    last = None
+    for batch in batches:
+        n_records += len(batch)
+        n_entries_ += int(batch["n_entries"].sum())
+        top = batch["landed_at"].max()
+        last = top if last is None or top > last else last
+    before = state.get if state.exists else None
+    state.update(((before[0] if before else 0) + n_records,))
+    yield pd.DataFrame({"dataset": [dataset], "new_file": [0 if before else 1],
+                        "n_records": [n_records], "n_entries": [n_entries_],
+                        "last_landed_at": [last]})
+
+
 def start_dataset_progress(records: DataFrame, table_root: str, checkpoint: str,
                            once: bool = False) -> StreamingQuery:
     """Running per-dataset tally of files, records, entries and last landing time.
 
-    State is kept per file; after each micro-batch the tally of every dataset
-    the batch touched is recomputed from the file view and logged, which keeps
-    the file count exact when a file's records span batches.
+    State is one small row per file, so a file whose records span several
+    micro-batches is still counted once.  Each micro-batch emits per-file
+    deltas, sums them per dataset and adds them to the previous tally
+    snapshot (one row per dataset); the new snapshot is written as
+    ``batch_id=<n>``, replaced if the batch is replayed.  A batch's work is
+    proportional to its own size and the number of datasets, not to the
+    history of the stream.
     """
     spark = records.sparkSession
-    files_root = f"{table_root.rstrip('/')}/_files"
-    per_file = (records.groupBy("dataset", "slice_path")
-                .agg(F.count(F.lit(1)).alias("n_records"),
-                     F.sum(n_entries()).cast("bigint").alias("n_entries"),
-                     F.max("landed_at").alias("last_landed_at")))
-    log_files = change_log_writer(files_root)
-    log_tally = change_log_writer(f"{table_root.rstrip('/')}/tally")
+    root = table_root.rstrip("/")
+    deltas = (records.select("dataset", "slice_path", "landed_at", n_entries().alias("n_entries"))
+              .groupBy("dataset", "slice_path")
+              .applyInPandasWithState(
+                  _file_delta, "dataset string, new_file long, n_records long, n_entries long, "
+                               "last_landed_at timestamp",
+                  "n_records long", "update", GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log_files(batch, batch_id)
-        touched = batch.select("dataset").distinct()
-        files = current_rows(spark, files_root, ["dataset", "slice_path"]) \
-            .join(touched, "dataset", "left_semi")
-        tally = files.groupBy("dataset").agg(
-            F.count(F.lit(1)).alias("n_files"), F.sum("n_records").alias("n_records"),
-            F.sum("n_entries").alias("n_entries"), F.max("last_landed_at").alias("last_landed_at"))
-        log_tally(tally, batch_id)
-
-    return _start(per_file, "dataset_progress", checkpoint, "update", once, sink=write)
+        step = batch.groupBy("dataset").agg(
+            F.sum("new_file").alias("d_files"), F.sum("n_records").alias("d_records"),
+            F.sum("n_entries").alias("d_entries"), F.max("last_landed_at").alias("d_last"))
+        previous = _previous_snapshot(spark, root, batch_id)
+        if previous is None:
+            tally = step.select("dataset", F.col("d_files").alias("n_files"),
+                                F.col("d_records").alias("n_records"),
+                                F.col("d_entries").alias("n_entries"),
+                                F.col("d_last").alias("last_landed_at"))
+        else:
+            joined = previous.join(step, "dataset", "full")
+            tally = joined.select(
+                "dataset",
+                *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(d), F.lit(0))).alias(c)
+                  for c, d in (("n_files", "d_files"), ("n_records", "d_records"),
+                               ("n_entries", "d_entries"))],
+                F.greatest("last_landed_at", "d_last").alias("last_landed_at"))
+        tally.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    return _start(deltas, "dataset_progress", checkpoint, "update", once, sink=write)
+
+
+def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The snapshot of the latest batch before ``batch_id``, or None before the first."""
+    try:
+        ids = spark.read.parquet(root).select("batch_id").where(F.col("batch_id") < batch_id)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    last = ids.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{root}/batch_id={last}")
+
+
+def read_progress(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest per-dataset tally written by :func:`start_dataset_progress`."""
+    root = table_root.rstrip("/")
+    last = spark.read.parquet(root).agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{root}/batch_id={last}")
 
 
 def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
