@@ -111,3 +111,21 @@ def test_dataset_progress_counts_a_file_once_across_batches(spark, scratch):
     got = [tuple(r) for r in jobs.read_progress(spark, f"{scratch}/t")
            .select("dataset", "n_files", "n_records", "n_entries").collect()]
     assert got == [("a", 2, 5, 0)]
+
+
+def test_change_log_compaction_keeps_the_current_rows(spark, scratch):
+    from trackbase.streaming.sinks import change_log_writer, current_rows
+    write = change_log_writer(f"{scratch}/t", ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+        if i == 3:
+            # a restart replays the last batch with the same rows
+            write(spark.createDataFrame(rows, "k string, v long"), i)
+    assert sorted(os.listdir(f"{scratch}/t/_snapshots")) == ["upto=1", "upto=3"]
+    got = sorted(tuple(r) for r in current_rows(spark, f"{scratch}/t", ["k"]).collect())
+    assert got == [("a", 5), ("b", 4), ("c", 3)]
+    snapshot = spark.read.parquet(f"{scratch}/t/_snapshots/upto=3")
+    assert sorted((r.k, r.v) for r in snapshot.collect()) == [("a", 2), ("b", 4), ("c", 3)]
+    assert sorted(tuple(r) for r in current_rows(spark, f"{scratch}/t", ["k"], upto=1).collect()) == [
+        ("a", 2), ("b", 1)]

@@ -61,7 +61,7 @@ def start_clean_slices(files: DataFrame, out_root: str, checkpoint: str,
 # -- keyed state over record deliveries ---------------------------------------------------
 
 def start_latest_playlists(records: DataFrame, table_root: str, checkpoint: str,
-                           once: bool = False) -> StreamingQuery:
+                           once: bool = False, compact_every: int = 20) -> StreamingQuery:
     """Upsert every playlist to its latest version, whatever order versions arrive in.
 
     The state keeps one row per pid (its best version so far, by the version
@@ -72,18 +72,18 @@ def start_latest_playlists(records: DataFrame, table_root: str, checkpoint: str,
     latest = (records.where(F.col("pid").isNotNull()).groupBy("pid")
               .agg(F.min_by(packed, version_rank_key()).alias("v")).select("pid", "v.*"))
     return _start(latest, "latest_playlists", checkpoint, "update", once,
-                  sink=change_log_writer(table_root))
+                  sink=change_log_writer(table_root, ["pid"], compact_every))
 
 
 def start_dedupe_records(records: DataFrame, table_root: str, checkpoint: str,
-                         once: bool = False) -> StreamingQuery:
+                         once: bool = False, compact_every: int = 20) -> StreamingQuery:
     """First arrival of each version ``(pid, modified_at)``: smallest landing time, then path."""
     first = (records.where(F.col("pid").isNotNull()).groupBy("pid", "modified_at")
              .agg(F.min_by(F.struct("slice_path", "dataset"), F.struct("landed_at", "slice_path"))
                   .alias("v"))
              .select("pid", "modified_at", "v.*"))
     return _start(first, "dedupe_records", checkpoint, "update", once,
-                  sink=change_log_writer(table_root))
+                  sink=change_log_writer(table_root, ["pid", "modified_at"], compact_every))
 
 
 def _file_delta(key: tuple, batches: Iterator[pd.DataFrame],
@@ -194,7 +194,8 @@ def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
 
 
 def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str,
-                            delay: str = "30 days", once: bool = False) -> StreamingQuery:
+                            delay: str = "30 days", once: bool = False,
+                            compact_every: int = 20) -> StreamingQuery:
     """Edits per UTC day of ``modified_at``, dropping records that arrive under the watermark.
 
     The day is derived from epoch seconds directly, so it is the UTC day
@@ -213,8 +214,8 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     counts = timed.select("day", "modified_at", "event_time").groupBy("day").applyInPandasWithState(
         _count_day, "day date, n_records long, is_final boolean", "n long", "update",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(counts, "daily_edit_counts", checkpoint, "update", once,
-                  sink=change_log_writer(table_root))
+    return _start(counts.drop("is_final"), "daily_edit_counts", checkpoint, "update", once,
+                  sink=change_log_writer(table_root, ["day"], compact_every))
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
