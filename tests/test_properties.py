@@ -70,3 +70,11 @@ def test_dataset_filter_reaches_the_scan(spark, odd_root, capsys):
     assert pushed and "EqualTo(dataset,first-10)" in pushed[0]
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "album_uri" not in read and "duration_ms" not in read
+
+
+def test_command_line_runs_a_job(tmp_path, odd_root, spark):
+    from trackbase.__main__ import find_job, main
+    assert find_job("playlist_stats").__name__ == "playlist_stats"
+    out = str(tmp_path / "stats")
+    main(["playlist_length_histogram", odd_root, out])
+    assert spark.read.parquet(out).count() > 0
