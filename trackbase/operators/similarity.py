@@ -24,24 +24,33 @@ def track_sets_of_latest(records: DataFrame, min_size: int) -> DataFrame:
     return sets.join(sizes, "pid")
 
 
-def verify_pairs(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Exact overlap and Jaccard for candidate ``(pid_a, pid_b)`` pairs, kept at ``>= threshold``."""
-    a = sets.select(F.col("pid").alias("pid_a"), "track", F.col("size").alias("size_a"))
-    b = sets.select(F.col("pid").alias("pid_b"), "track", F.col("size").alias("size_b"))
-    inter = (candidates.join(a, "pid_a").join(b, ["pid_b", "track"])
-             .groupBy("pid_a", "pid_b", "size_a", "size_b").agg(n_rows().alias("n_shared")))
+def verify_pairs(candidates: DataFrame, arrays: DataFrame, threshold: float) -> DataFrame:
+    """Exact overlap and Jaccard for candidate ``(pid_a, pid_b)`` pairs, kept at ``>= threshold``.
+
+    ``arrays`` holds one row per set: ``pid, size, toks`` (distinct tokens).
+    Each candidate is joined with both token arrays and intersected in place,
+    so no token rows are exploded or shuffled for verification.
+    """
+    a = arrays.select(F.col("pid").alias("pid_a"), F.col("size").alias("size_a"),
+                      F.col("toks").alias("toks_a"))
+    b = arrays.select(F.col("pid").alias("pid_b"), F.col("size").alias("size_b"),
+                      F.col("toks").alias("toks_b"))
+    pairs = candidates.join(a, "pid_a").join(b, "pid_b").select(
+        "pid_a", "pid_b", "size_a", "size_b",
+        F.size(F.array_intersect("toks_a", "toks_b")).cast("long").alias("n_shared"))
     jac = (F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))).cast("double")
-    return (inter.withColumn("jaccard", jac).where(F.col("jaccard") >= F.lit(threshold))
+    return (pairs.withColumn("jaccard", jac).where(F.col("jaccard") >= F.lit(threshold))
             .select("pid_a", "pid_b", "n_shared", "jaccard"))
 
 
 def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8, min_size: int = 5) -> DataFrame:
     t = Fraction(threshold).limit_denominator(10_000)
-    sets = track_sets_of_latest(records, min_size).cache()
+    sets = track_sets_of_latest(records, min_size).persist()
     freq = sets.groupBy("track").agg(n_rows().alias("freq"))
     ordered = (sets.join(freq, "track")
                .groupBy("pid", "size")
-               .agg(F.array_sort(F.collect_list(F.struct("freq", "track"))).alias("toks")))
+               .agg(F.array_sort(F.collect_list(F.struct("freq", "track"))).alias("toks"))
+               .persist())
     # prefix length |s| - ceil(t |s|) + 1, in integer arithmetic
     ceil_ts = F.floor((F.col("size") * F.lit(t.numerator) + F.lit(t.denominator - 1))
                       / F.lit(t.denominator))
@@ -55,7 +64,8 @@ def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8, min_size: i
                     & (F.col("sb") * t.denominator >= F.col("sa") * t.numerator)
                     & (F.col("sa") * t.denominator >= F.col("sb") * t.numerator))
              .select("pid_a", "pid_b").distinct())
-    return verify_pairs(cands, sets, threshold)
+    tracks_only = ordered.select("pid", "size", F.transform("toks", lambda x: x["track"]).alias("toks"))
+    return verify_pairs(cands, tracks_only, threshold)
 
 
 def minhash_similar_pairs(records: DataFrame, threshold: float = 0.9, min_size: int = 5,
@@ -67,8 +77,8 @@ def minhash_similar_pairs(records: DataFrame, threshold: float = 0.9, min_size:
     Candidates are verified exactly, so no reported pair is below the
     threshold and every reported ``jaccard`` is exact.
     """
-    sets = track_sets_of_latest(records, min_size).cache()
-    arrays = sets.groupBy("pid").agg(F.collect_list("track").alias("toks"))
+    sets = track_sets_of_latest(records, min_size)
+    arrays = sets.groupBy("pid", "size").agg(F.collect_list("track").alias("toks")).persist()
     def min_hash(salt: int) -> F.Column:
         return F.array_min(F.transform("toks", lambda x: F.xxhash64(F.lit(salt), x)))
 
@@ -81,4 +91,4 @@ def minhash_similar_pairs(records: DataFrame, threshold: float = 0.9, min_size:
     b = banded.select(F.col("pid").alias("pid_b"), "band", "sig")
     cands = (a.join(b, ["band", "sig"]).where(F.col("pid_a") < F.col("pid_b"))
              .select("pid_a", "pid_b").distinct())
-    return verify_pairs(cands, sets, threshold)
+    return verify_pairs(cands, arrays, threshold)

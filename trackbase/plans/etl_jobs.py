@@ -306,7 +306,7 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     records = playlist_records(spark, root)
     clean = clean_rows(records.where(F.col("dataset") == F.lit(dataset)))
     accepted, _ = normalize.split_quarantine(clean)
-    staged = {n: lake.stage(n, df) for n, df in dedupe.extract_targets(accepted).items()}
+    staged = lake.stage_all(dedupe.extract_targets(accepted))
     target = JdbcTarget(spark, url or derby_memory_url(), num_partitions=4, batch_size=2000)
     target.reset()
     for name in ["artists", "playlists", "tracks", "edges"]:
