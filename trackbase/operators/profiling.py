@@ -87,17 +87,15 @@ def track_name_variants_normalized(records: DataFrame) -> DataFrame:
     """Raw and normalised spelling counts for tracks with two or more raw names.
 
     Names are first reduced to distinct (track, name) pairs, so the Python
-    normalisation runs once per spelling, not once per entry.
+    normalisation runs once per spelling, not once per entry, in one pass.
     """
     pairs = (entries(records, [], ["track_uri", "track_name"])
              .where(F.col("track_uri").isNotNull() & F.col("track_name").isNotNull())
              .select("track_uri", "track_name").distinct())
-    multi = (pairs.groupBy("track_uri").agg(n_rows().alias("n_raw_names"))
-             .where("n_raw_names >= 2"))
-    normal = pairs.join(multi.select("track_uri"), "track_uri", "left_semi") \
-        .withColumn("norm", nfc_fold("track_name"))
-    return (normal.groupBy(F.col("track_uri").alias("track_id"))
-            .agg(n_rows().alias("n_raw_names"), F.countDistinct("norm").alias("n_normal_names")))
+    return (pairs.withColumn("norm", nfc_fold("track_name"))
+            .groupBy(F.col("track_uri").alias("track_id"))
+            .agg(n_rows().alias("n_raw_names"), F.countDistinct("norm").alias("n_normal_names"))
+            .where("n_raw_names >= 2"))
 
 
 def playlist_name_frequency(records: DataFrame) -> DataFrame:
@@ -216,13 +214,13 @@ def playlist_edit_diff(records: DataFrame) -> DataFrame:
                              F.col("tracks_set").alias("after"),
                              F.row_number().over(w).alias("_n"))
              .where(F.col("_n") > 1))
-    added = pairs.select("pid", "from_modified_at", "to_modified_at",
-                         F.explode(F.array_except("after", "before")).alias("track_id"),
-                         F.lit("added").alias("change"))
-    removed = pairs.select("pid", "from_modified_at", "to_modified_at",
-                           F.explode(F.array_except("before", "after")).alias("track_id"),
-                           F.lit("removed").alias("change"))
-    return added.unionByName(removed)
+    changes = F.concat(
+        F.transform(F.array_except("after", "before"),
+                    lambda t: F.struct(t.alias("track_id"), F.lit("added").alias("change"))),
+        F.transform(F.array_except("before", "after"),
+                    lambda t: F.struct(t.alias("track_id"), F.lit("removed").alias("change"))))
+    return (pairs.select("pid", "from_modified_at", "to_modified_at", F.explode(changes).alias("c"))
+            .select("pid", "from_modified_at", "to_modified_at", "c.track_id", "c.change"))
 
 
 def new_tracks_per_dataset(records: DataFrame) -> DataFrame:
@@ -252,14 +250,21 @@ def new_ids_in_dataset(records: DataFrame, dataset: str) -> DataFrame:
 
 
 def dataset_overlap(records: DataFrame) -> DataFrame:
-    """Shared distinct tracks for each pair of datasets that share any."""
-    sets = (entries(records, ["dataset"], ["track_uri"]).where(F.col("track_uri").isNotNull())
-            .select("dataset", "track_uri").distinct())
-    sizes = sets.groupBy("dataset").agg(n_rows().alias("n"))
-    a = sets.select(F.col("dataset").alias("dataset_a"), "track_uri")
-    b = sets.select(F.col("dataset").alias("dataset_b"), "track_uri")
-    shared = (a.join(b, "track_uri").where(F.col("dataset_a") < F.col("dataset_b"))
-              .groupBy("dataset_a", "dataset_b").agg(n_rows().alias("n_shared")))
+    """Shared distinct tracks for each pair of datasets that share any.
+
+    One pass over the entries builds, per track, the sorted set of datasets
+    holding it (at most the number of datasets); dataset sizes and pair
+    counts both come from that table, so the entries are scanned once.
+    """
+    per_track = (entries(records, ["dataset"], ["track_uri"]).where(F.col("track_uri").isNotNull())
+                 .groupBy("track_uri").agg(F.array_sort(F.collect_set("dataset")).alias("ds"))
+                 .persist())
+    sizes = per_track.select(F.explode("ds").alias("dataset")).groupBy("dataset").agg(n_rows().alias("n"))
+    pairs = F.flatten(F.transform(
+        "ds", lambda a, i: F.transform(F.slice("ds", i + 2, F.size("ds")),
+                                       lambda b: F.struct(a.alias("dataset_a"), b.alias("dataset_b")))))
+    shared = (per_track.select(F.explode(pairs).alias("p"))
+              .groupBy("p.dataset_a", "p.dataset_b").agg(n_rows().alias("n_shared")))
     return (shared.join(sizes.select(F.col("dataset").alias("dataset_a"), F.col("n").alias("n_a")),
                         "dataset_a")
             .join(sizes.select(F.col("dataset").alias("dataset_b"), F.col("n").alias("n_b")),
@@ -268,12 +273,16 @@ def dataset_overlap(records: DataFrame) -> DataFrame:
 
 
 def track_name_history(records: DataFrame) -> DataFrame:
+    """Every spelling of every track with its first and last landing time.
+
+    The current spelling is picked with a window per track over its distinct
+    spellings (a handful of rows per track, whatever the number of entries).
+    """
     names = (entries(records, ["landed_at"], ["track_uri", "track_name"])
              .where(F.col("track_uri").isNotNull() & F.col("track_name").isNotNull())
              .groupBy(F.col("track_uri").alias("track_id"), "track_name")
              .agg(F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen"),
                   n_rows().alias("n_entries")))
-    order = F.struct(-F.unix_micros("last_seen"), -F.col("n_entries"), F.col("track_name"))
-    current = names.groupBy("track_id").agg(F.min_by("track_name", order).alias("_current"))
-    return (names.join(current, "track_id")
-            .withColumn("is_current", F.col("track_name") == F.col("_current")).drop("_current"))
+    w = Window.partitionBy("track_id").orderBy(F.desc("last_seen"), F.desc("n_entries"),
+                                               F.asc("track_name"))
+    return names.withColumn("is_current", F.row_number().over(w) == 1)
