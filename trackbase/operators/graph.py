@@ -60,10 +60,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
 
     Solves ``r(v) = (1 - d) / N + d * sum(r(u) / deg(u))`` over neighbours ``u``.
     Each sweep updates the track side from the playlist side and then the
-    playlist side from the fresh track values (Gauss-Seidel order), which
+    playlist side from the fresh track values (Gauss-Seidel order) in one
+    job that writes only the playlist values; this
     removes the oscillation plain power iteration has on bipartite graphs
     and converges about twice as fast.  Stops when the largest relative change
-    of a track rank between sweeps is below ``tolerance``; the error shrinks
+    of a playlist rank between sweeps is below ``tolerance``; the error shrinks
     by about ``d**2`` per sweep, so the remaining error is under
     ``d**2 / (1 - d**2) * tolerance`` (about 2.6 times it).  The start vector
     mixes the degree distribution with the uniform one.  Returns ``kind``
@@ -80,23 +81,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
         return F.lit(base) + F.lit(damping / 2.0) * F.col(deg) / F.lit(n_edges)
 
     r_p = materialize(deg_p.select("pid", start("deg_p").alias("r_p")), "pagerank-p")
-    r_t = materialize(deg_t.select("track", start("deg_t").alias("r_t")), "pagerank-t")
+
+    def track_side(r_p: DataFrame) -> DataFrame:
+        return (links.join(r_p, "pid").groupBy("track")
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_p") / F.col("deg_p")))
+                     .alias("r_t")))
+
     for sweep in range(1, max_sweeps + 1):
-        new_t = (links.join(r_p, "pid").groupBy("track")
-                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_p") / F.col("deg_p")))
-                      .alias("r_t")))
-        new_t = materialize(new_t, "pagerank-t")
-        new_p = materialize(links.join(new_t, "track").groupBy("pid")
+        new_p = materialize(links.join(track_side(r_p), "track").groupBy("pid")
                             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_t") / F.col("deg_t")))
                                  .alias("r_p")), "pagerank-p")
         if sweep % check_every:
-            r_t, r_p = new_t, new_p
+            r_p = new_p
             continue
-        delta = (new_t.join(r_t.withColumnRenamed("r_t", "old"), "track")
-                 .agg(F.max(F.abs(F.col("r_t") - F.col("old")) / F.col("r_t"))).first()[0])
-        r_t, r_p = new_t, new_p
+        delta = (new_p.join(r_p.withColumnRenamed("r_p", "old"), "pid")
+                 .agg(F.max(F.abs(F.col("r_p") - F.col("old")) / F.col("r_p"))).first()[0])
+        r_p = new_p
         if delta is not None and delta < tolerance:
             break
+    r_t = track_side(r_p)
     return (r_t.select(F.lit("t").alias("kind"), F.col("track").alias("node"), F.col("r_t").alias("rank"))
             .unionByName(r_p.select(F.lit("p").alias("kind"), F.col("pid").cast("string").alias("node"),
                                     F.col("r_p").alias("rank"))))
