@@ -78,3 +78,20 @@ def test_command_line_runs_a_job(tmp_path, odd_root, spark):
     out = str(tmp_path / "stats")
     main(["playlist_length_histogram", odd_root, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_dense_index_numbers_values_consecutively(spark):
+    from trackbase.operators.recommend import _dense_index
+    values = spark.createDataFrame([(f"v{i}",) for i in range(1000)], "x string").repartition(7)
+    ids = [r.i for r in _dense_index(values, "x", "i").collect()]
+    assert sorted(ids) == list(range(1000))
+
+
+def test_first_n_archive_members_use_a_group_limit(spark, capsys):
+    from trackbase.sources import archive
+    members = spark.createDataFrame(
+        [("d/x.zip", i, f"data/{i}.json", False, b"{}") for i in range(50)],
+        "archive string, ordinal int, member_name string, is_dir boolean, content binary")
+    capsys.readouterr()
+    archive.select_archive_slices(members, 3).explain("formatted")
+    assert "WindowGroupLimit" in capsys.readouterr().out

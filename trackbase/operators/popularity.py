@@ -82,8 +82,8 @@ def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataF
     co = (seeded.join(sets, "pid").where(F.col("track") != F.col("seed"))
           .groupBy("seed", "track").agg(n_rows().alias("n_playlists")))
     w = Window.partitionBy("seed").orderBy(F.desc("n_playlists"), F.asc("track"))
-    return (co.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select(F.col("seed").alias("track_id"), "rank",
+    return (co.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+            .select(F.col("seed").alias("track_id"), F.col("_n").cast("int").alias("rank"),
                     F.col("track").alias("other_track_id"), "n_playlists"))
 
 

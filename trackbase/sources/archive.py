@@ -91,9 +91,10 @@ def select_archive_slices(members: DataFrame, limit: int | None = None) -> DataF
     """
     meta = slice_members(members.select("archive", "ordinal", "member_name", "is_dir"))
     w = Window.partitionBy("archive").orderBy("ordinal")
-    ranked = meta.select("archive", "ordinal", "member_name",
-                         (F.row_number().over(w) - 1).cast("int").alias("rank"))
-    return ranked if limit is None or limit < 0 else ranked.where(F.col("rank") < limit)
+    ranked = meta.select("archive", "ordinal", "member_name", F.row_number().over(w).alias("_n"))
+    if limit is not None and limit >= 0:
+        ranked = ranked.where(F.col("_n") <= limit)
+    return ranked.select("archive", "ordinal", "member_name", (F.col("_n") - 1).cast("int").alias("rank"))
 
 
 def dataset_of_archive(archive: str = "archive") -> F.Column:
