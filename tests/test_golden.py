@@ -303,3 +303,11 @@ def test_playlist_id_out_of_int_range_fails_even_without_ansi(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert clean_rows(records(spark, [dict(pid=7, tracks=[entry("t1")])])).first().playlist_id == 7
+
+
+def test_quarantine_keeps_digit_dataset_names(spark, scratch):
+    from trackbase.plans import etl_jobs
+    recs = records(spark, [dict(pid=None, name="x", dataset="00302", tracks=[entry("t1")])])
+    recs.write.parquet(f"{scratch}/playlist_records.parquet")
+    got = etl_jobs.quarantine_bad_records(spark, scratch).collect()
+    assert [(r.dataset, r.null_pid) for r in got] == [("00302", True)]

@@ -66,7 +66,7 @@ def test_latest_playlists_survive_a_restart_and_late_old_versions(spark, scratch
 
 
 def test_clean_slices_stream_quarantines_and_never_repeats(spark, scratch):
-    raw = f"{scratch}/raw/dataset=a"
+    raw = f"{scratch}/raw/dataset=007"
     os.makedirs(raw)
 
     def land(name, text, mtime):
@@ -84,10 +84,11 @@ def test_clean_slices_stream_quarantines_and_never_repeats(spark, scratch):
     run()
     land("s1.json", json.dumps(GOLDEN_SLICE), 3_000)
     run()
-    clean = spark.read.parquet(f"{scratch}/out/clean")
+    clean = jobs.read_clean_slices(spark, f"{scratch}/out")
     assert clean.count() == 10
+    assert {r.dataset for r in clean.select("dataset").distinct().collect()} == {"007"}
     assert sorted(r.path for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == [
-        "raw/dataset=a/bad.json"]
+        "raw/dataset=007/bad.json"]
 
 
 def test_dataset_progress_counts_a_file_once_across_batches(spark, scratch):

@@ -20,6 +20,15 @@ from trackbase.streaming.sinks import change_log_writer, current_rows
 DAY_MS = 86_400_000
 
 
+CLEAN_SLICE_SCHEMA = ("path string, dataset string, playlist_id int, playlist_name string, "
+                      "track_id string, track_name string, artist_id string, artist_name string")
+
+
+def read_clean_slices(spark: SparkSession, out_root: str) -> DataFrame:
+    """Clean rows written by :func:`start_clean_slices`; ``dataset`` stays text (``00302``)."""
+    return spark.read.schema(CLEAN_SLICE_SCHEMA).parquet(f"{out_root.rstrip('/')}/clean")
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, once: bool,
            sink=None, path: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(mode)
