@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackbase.functions.records import entries, n_entries
+from trackbase.session import materialize
 
 
 def approx_distinct_tracks_per_dataset(records: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,7 +55,9 @@ def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
     ``k`` counters, which keeps the error below ``N / (k + 1)``.  Items with an
     estimate of at least ``(support - error) * N`` are reported, so every item
     at ``support`` is found and none below ``support - 2 * error`` is.
-    Only ``k`` rows per partition are shuffled, whatever the skew.
+    Only ``k`` rows per partition are shuffled, whatever the skew; the
+    summaries are written once to the shared checkpoint folder and read by
+    the total and the merge.
     """
     k = math.ceil(1 / error) - 1
 
@@ -71,9 +74,8 @@ def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
                             "total": 0})
         yield pd.DataFrame({"item": [None], "count": [0], "total": [total]})
 
-    summaries = items.select(column).mapInPandas(
-        summarise, "item string, count bigint, total bigint")
-    summaries = summaries.cache()
+    summaries = materialize(items.select(column).mapInPandas(
+        summarise, "item string, count bigint, total bigint"), "heavy-hitters")
     n_total = summaries.agg(F.sum("total")).first()[0] or 0
     merged = (summaries.where(F.col("item").isNotNull())
               .groupBy("item").agg(F.sum("count").alias("count")))
