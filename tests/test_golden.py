@@ -311,3 +311,37 @@ def test_quarantine_keeps_digit_dataset_names(spark, scratch):
     recs.write.parquet(f"{scratch}/playlist_records.parquet")
     got = etl_jobs.quarantine_bad_records(spark, scratch).collect()
     assert [(r.dataset, r.null_pid) for r in got] == [("00302", True)]
+
+
+def test_quarantining_load_into_a_jdbc_target(spark, scratch):
+    lake = Lake(spark, scratch)
+    target = JdbcTarget(spark, derby_memory_url(), num_partitions=2)
+    recs = records(spark, [
+        dict(pid=1, name="p", dataset="a", tracks=[entry("t1", "n", "a1", "A"), entry("t2", None, "a1", "A")]),
+        dict(pid=2, name="q", dataset="a", tracks=[entry("t1", "n", "a1", "A")])])
+    got = dict(normalize.normalize_dataset_with_quarantine(spark, recs, lake, "a", target).collect())
+    assert got == {"clean": 3, "quarantine": 1, "artists": 1, "tracks": 1, "playlists": 2, "edges": 2}
+
+
+def test_run_requests_are_served_in_order(spark, scratch):
+    import datetime as dt
+    from trackbase.plans import etl_jobs
+    recs = records(spark, [dict(pid=1, name="p", dataset="a", tracks=[entry("t1", "n", "a1", "A")]),
+                           dict(pid=2, name="q", dataset="b", tracks=[entry("t2", "m", "a1", "A"),
+                                                                       entry("t3", "o", "a1", "A")])])
+    recs.write.parquet(f"{scratch}/playlist_records.parquet")
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [(3, "b", t0 + dt.timedelta(hours=2), "static", None),
+         (1, "a", t0, None, -1),
+         (2, " a", t0 + dt.timedelta(hours=1), "dynamic", None),
+         (4, "a", t0 - dt.timedelta(hours=3), "dynamic", None)],
+        "request_id long, dataset string, requested_at timestamp, overwrite string, nslices int",
+    ).write.parquet(f"{scratch}/run_requests.parquet")
+    got = sorted(tuple(r) for r in etl_jobs.process_run_requests(spark, scratch, f"{scratch}/lake")
+                 .collect())
+    assert got == [(1, "a", "loaded", 1), (2, " a", "no_such_dataset", 0),
+                   (3, "b", "loaded", 2), (4, "a", "loaded", 1)]
+    lake = Lake(spark, f"{scratch}/lake")
+    # request 4 came first; request 3, the last one, replaced the whole clean table with b
+    assert [r.dataset for r in lake.read_clean().select("dataset").distinct().collect()] == ["b"]

@@ -263,7 +263,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
 
 # -- run queue and JDBC ----------------------------------------------------------------
 
-def process_run_requests(spark: SparkSession, root: str) -> DataFrame:
+def process_run_requests(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Serve run triggers one at a time in trigger order and report each one.
 
     The request queue is control data (one row per trigger), so it is read to
@@ -274,7 +274,7 @@ def process_run_requests(spark: SparkSession, root: str) -> DataFrame:
                 .orderBy("requested_at", "request_id")
                 .select("request_id", "dataset", "overwrite").collect())
     known = {r["dataset"] for r in records.select("dataset").distinct().collect()}
-    lake = _lake(spark, "requests")
+    lake = Lake(spark, lake_root) if lake_root else _lake(spark, "requests")
     target = _target(spark, lake)
     report = []
     for req in requests:
