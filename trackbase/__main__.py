@@ -17,6 +17,7 @@ from trackbase.session import build_session
 
 
 def find_job(name: str):
+    """The job function of that name in the plans modules."""
     for module in (etl_jobs, report_jobs, intake_jobs):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -25,6 +26,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m trackbase", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("input_root")

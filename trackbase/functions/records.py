@@ -40,6 +40,7 @@ def n_entries(tracks: str = "tracks") -> Column:
 
 
 def has_entries(tracks: str = "tracks") -> Column:
+    """True when ``tracks`` holds at least one element."""
     return F.col(tracks).isNotNull() & (F.size(tracks) > 0)
 
 

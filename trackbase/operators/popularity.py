@@ -24,6 +24,7 @@ def ranked_top_k(df: DataFrame, order: list[F.Column], k: int) -> DataFrame:
 
 
 def track_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` tracks in the most distinct playlists (any version), ties by id."""
     pairs = (entries(records, ["pid"], ["track_uri"])
              .where(F.col("pid").isNotNull() & F.col("track_uri").isNotNull())
              .select("pid", F.col("track_uri").alias("track_id")).distinct())
@@ -33,6 +34,7 @@ def track_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
 
 
 def artist_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` artists in the most distinct playlists, then most entries, then id."""
     rows = entries(records.where(F.col("pid").isNotNull()), ["pid"], ["artist_uri"]) \
         .where(F.col("artist_uri").isNotNull())
     counts = rows.groupBy(F.col("artist_uri").alias("artist_id")).agg(
@@ -59,12 +61,14 @@ def frequent_pairs(sets: DataFrame, group: str, item: str, min_support: int) ->
 
 
 def track_cooccurrence(records: DataFrame, min_playlists: int = 20) -> DataFrame:
+    """Track pairs in at least ``min_playlists`` latest-version track sets."""
     sets = distinct_track_sets(records)
     return frequent_pairs(sets, "pid", "track", min_playlists).select(
         F.col("a").alias("track_a"), F.col("b").alias("track_b"), F.col("n").alias("n_playlists"))
 
 
 def artist_co_playlist_graph(records: DataFrame, min_playlists: int = 10) -> DataFrame:
+    """Artist pairs in at least ``min_playlists`` artist sets (all versions of a pid)."""
     sets = (entries(records.where(F.col("pid").isNotNull()), ["pid"], ["artist_uri"])
             .where(F.col("artist_uri").isNotNull())
             .select("pid", F.col("artist_uri").alias("artist")).distinct())

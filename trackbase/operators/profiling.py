@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import entry_fields, entries, latest_versions, n_entries, version_rank_key, n_rows
+from trackbase.functions.records import (entries, entry_fields, latest_versions, n_entries, n_rows,
+                                         version_rank_key)
 from trackbase.functions.text import nfc_fold, nfkc_fold
 
 def dataset_summary(records: DataFrame) -> DataFrame:
+    """Files, records, playlists, entries, tracks, artists and landing span per dataset."""
     per_record = records.groupBy("dataset").agg(
         F.countDistinct("slice_path").alias("n_files"),
         n_rows().alias("n_records"),
@@ -35,6 +37,7 @@ def dataset_summary(records: DataFrame) -> DataFrame:
 
 
 def entry_quality_by_dataset(records: DataFrame) -> DataFrame:
+    """Records, records without entries, entries and missing entry fields per dataset."""
     per_record = records.groupBy("dataset").agg(
         n_rows().alias("n_records"),
         F.count_if(n_entries() == 0).alias("n_no_tracks"))
@@ -49,11 +52,13 @@ def entry_quality_by_dataset(records: DataFrame) -> DataFrame:
 
 
 def playlist_length_histogram(records: DataFrame, width: int = 10) -> DataFrame:
+    """Records per dataset and length bucket of ``width`` entries."""
     bucket = (F.floor(n_entries() / width) * width).cast("int")
     return records.groupBy("dataset", bucket.alias("bucket_start")).agg(n_rows().alias("n_records"))
 
 
 def album_track_counts(records: DataFrame) -> DataFrame:
+    """Distinct tracks, distinct playlists and entries per album."""
     return (entries(records, ["pid"], ["track_uri", "album_uri"]).where(F.col("album_uri").isNotNull())
             .groupBy(F.col("album_uri").alias("album_id"))
             .agg(F.countDistinct("track_uri").alias("n_tracks"),
@@ -62,6 +67,7 @@ def album_track_counts(records: DataFrame) -> DataFrame:
 
 
 def track_name_conflicts(records: DataFrame) -> DataFrame:
+    """Tracks with two or more exact names, with entry and null-name counts."""
     return (entries(records, [], ["track_uri", "track_name"]).where(F.col("track_uri").isNotNull())
             .groupBy(F.col("track_uri").alias("track_id"))
             .agg(F.countDistinct("track_name").alias("n_names"), n_rows().alias("n_entries"),
@@ -70,6 +76,7 @@ def track_name_conflicts(records: DataFrame) -> DataFrame:
 
 
 def track_artist_conflicts(records: DataFrame) -> DataFrame:
+    """Tracks credited to two or more artists."""
     return (entries(records, [], ["track_uri", "artist_uri"]).where(F.col("track_uri").isNotNull())
             .groupBy(F.col("track_uri").alias("track_id"))
             .agg(F.countDistinct("artist_uri").alias("n_artists"), n_rows().alias("n_entries"))
@@ -77,6 +84,7 @@ def track_artist_conflicts(records: DataFrame) -> DataFrame:
 
 
 def artist_name_conflicts(records: DataFrame) -> DataFrame:
+    """Artists with two or more exact names."""
     return (entries(records, [], ["artist_uri", "artist_name"]).where(F.col("artist_uri").isNotNull())
             .groupBy(F.col("artist_uri").alias("artist_id"))
             .agg(F.countDistinct("artist_name").alias("n_names"), n_rows().alias("n_entries"))
@@ -124,6 +132,7 @@ def repeated_tracks_in_playlist(records: DataFrame) -> DataFrame:
 
 
 def repeated_pids(records: DataFrame) -> DataFrame:
+    """Playlist ids held by two or more records, with versions, datasets and names."""
     return (records.where(F.col("pid").isNotNull()).groupBy("pid")
             .agg(n_rows().alias("n_records"), F.countDistinct("modified_at").alias("n_versions"),
                  F.countDistinct("dataset").alias("n_datasets"),
@@ -132,6 +141,7 @@ def repeated_pids(records: DataFrame) -> DataFrame:
 
 
 def late_files(records: DataFrame, hours: float = 24.0) -> DataFrame:
+    """Files landing more than ``hours`` after the first file of their dataset."""
     files = records.groupBy("dataset", "slice_path").agg(F.min("landed_at").alias("landed_at"),
                                                          n_rows().alias("n_records"))
     first = files.groupBy("dataset").agg(F.min("landed_at").alias("_first"))
@@ -142,6 +152,7 @@ def late_files(records: DataFrame, hours: float = 24.0) -> DataFrame:
 
 
 def stale_records(records: DataFrame, days: int = 365) -> DataFrame:
+    """Records last edited more than ``days`` days before they landed, with their age."""
     age_us = F.unix_micros("landed_at") - F.col("modified_at") * F.lit(1_000_000)
     return (records.where(age_us > F.lit(days * 86400 * 1_000_000))
             .select("slice_path", "dataset", "pid", "modified_at", "landed_at",
@@ -149,6 +160,7 @@ def stale_records(records: DataFrame, days: int = 365) -> DataFrame:
 
 
 def latest_playlist_versions(records: DataFrame) -> DataFrame:
+    """The latest version of every pid with its number of records."""
     packed = F.struct("dataset", "slice_path", "modified_at", "name",
                       n_entries().alias("n_entries"))
     return (records.where(F.col("pid").isNotNull()).groupBy("pid")
@@ -157,6 +169,7 @@ def latest_playlist_versions(records: DataFrame) -> DataFrame:
 
 
 def playlist_snapshot_as_of(records: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The latest version of every pid among records landed by ``as_of``."""
     seen = records.where(F.col("landed_at") <= F.lit(as_of))
     return latest_versions(seen, ["name", "modified_at", "dataset",
                                   n_entries().alias("n_entries")])
@@ -191,6 +204,7 @@ def playlist_stats(records: DataFrame) -> DataFrame:
 
 
 def edges_with_positions(records: DataFrame) -> DataFrame:
+    """Per latest version and track: first index and number of occurrences."""
     latest = latest_versions(records, [F.col("tracks.track_uri").alias("uris")])
     return (latest.select("pid", F.posexplode("uris").alias("idx", "track_id"))
             .where(F.col("track_id").isNotNull())
@@ -224,6 +238,7 @@ def playlist_edit_diff(records: DataFrame) -> DataFrame:
 
 
 def new_tracks_per_dataset(records: DataFrame) -> DataFrame:
+    """Distinct tracks per dataset and how many were first seen in it."""
     rows = entries(records, ["dataset", "landed_at"], ["track_uri"])
     per_dataset = rows.groupBy("dataset").agg(F.countDistinct("track_uri").alias("n_tracks"))
     first = (rows.where(F.col("track_uri").isNotNull()).groupBy("track_uri")

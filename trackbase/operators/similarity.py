@@ -44,6 +44,7 @@ def verify_pairs(candidates: DataFrame, arrays: DataFrame, threshold: float) ->
 
 
 def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8, min_size: int = 5) -> DataFrame:
+    """All pairs of latest-version track sets (``min_size`` or more) with Jaccard at least ``threshold``."""
     t = Fraction(threshold).limit_denominator(10_000)
     sets = track_sets_of_latest(records, min_size).persist()
     freq = sets.groupBy("track").agg(n_rows().alias("freq"))

@@ -89,6 +89,7 @@ def heavy_hitters(items: DataFrame, column: str, support: float = 0.01,
 
 def approx_heavy_hitter_tracks(records: DataFrame, support: float = 0.01,
                                error: float = 0.0025) -> DataFrame:
+    """Tracks holding at least ``support`` of all entries, estimated within ``error``."""
     tracks = entries(records, [], ["track_uri"]).where(F.col("track_uri").isNotNull())
     return heavy_hitters(tracks, "track_uri", support, error).select(
         F.col("item").alias("track_id"), F.col("est").cast("bigint").alias("est_count"))

@@ -74,18 +74,22 @@ def join_parent_child(spark: SparkSession, root: str) -> DataFrame:
 # -- distinct target rows ----------------------------------------------------------------
 
 def extract_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct artists over the clean rows of every dataset, one name each."""
     return dedupe.extract_artists(clean_rows(playlist_records(spark, root)))
 
 
 def extract_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tracks over every dataset; name and artist taken together from one entry."""
     return dedupe.extract_tracks(clean_rows(playlist_records(spark, root)))
 
 
 def extract_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct playlists over the clean rows of every dataset, one name each."""
     return dedupe.extract_playlists(clean_rows(playlist_records(spark, root)))
 
 
 def extract_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct playlist-track pairs over every dataset."""
     return dedupe.extract_edges(clean_rows(playlist_records(spark, root)))
 
 
@@ -110,6 +114,7 @@ def load_artists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET)
 
 
 def load_playlists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Load the distinct playlists of one dataset into a freshly created target."""
     return _load_chain(spark, root, dataset, ["playlists"]).read("playlists")
 
 
@@ -119,6 +124,7 @@ def load_tracks(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET)
 
 
 def load_edges(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """Artists, playlists and tracks first, then the distinct playlist-track pairs."""
     return _load_chain(spark, root, dataset,
                        ["artists", "playlists", "tracks", "edges"]).read("edges")
 
@@ -126,6 +132,7 @@ def load_edges(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -
 # -- whole runs --------------------------------------------------------------------------
 
 def normalize_dataset(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """One dataset to its clean partition and four checked targets; refuses invalid data."""
     lake = _lake(spark, "normalize")
     return normalize.normalize_dataset(spark, playlist_records(spark, root), lake, dataset,
                                        _target(spark, lake))
@@ -133,6 +140,7 @@ def normalize_dataset(spark: SparkSession, root: str, dataset: str = DEFAULT_DAT
 
 def normalize_dataset_with_quarantine(spark: SparkSession, root: str,
                                       dataset: str = DEFAULT_DATASET) -> DataFrame:
+    """One dataset to the four targets, setting aside entries with a null value."""
     lake = _lake(spark, "normalize_q")
     return normalize.normalize_dataset_with_quarantine(
         spark, playlist_records(spark, root), lake, dataset, _target(spark, lake))
@@ -154,6 +162,7 @@ def rerun_normalize_after_failure(spark: SparkSession, root: str,
 
 
 def normalize_all_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every dataset in one run, into targets keyed by dataset."""
     lake = _lake(spark, "normalize_all")
     return normalize.normalize_all_datasets(spark, playlist_records(spark, root), lake,
                                             _target(spark, lake, key_columns=["dataset"]))

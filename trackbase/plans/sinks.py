@@ -37,6 +37,7 @@ def write_partitioned(df: DataFrame, path: str, by: str = "dataset",
 
 
 def append_partitioned(df: DataFrame, path: str, by: str = "dataset") -> None:
+    """Append Parquet partitioned by ``by``."""
     df.write.mode("append").partitionBy(by).parquet(path)
 
 

@@ -236,4 +236,5 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
 
 
 def read_current(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
+    """The current rows of an upserted stream table (latest logged row per key)."""
     return current_rows(spark, table_root, keys)
