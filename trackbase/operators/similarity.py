@@ -2,8 +2,9 @@
 
 ``near_duplicate_pairs`` is exact: prefix filtering (a pair with Jaccard at
 least t must share one of the rarest ``|s| - ceil(t|s|) + 1`` tokens of each
-set) plus a length filter generate candidates, and every candidate is
-verified by counting its common tracks.  ``minhash_similar_pairs`` trades a
+set), a length filter and a positional bound on the overlap (the shared
+prefix tokens plus what can follow the last of them) generate candidates,
+and every candidate is verified by intersecting the two sets.  ``minhash_similar_pairs`` trades a
 few misses for cheaper candidates: banded MinHash signatures computed inside
 the JVM with higher-order functions.
 """
@@ -55,16 +56,25 @@ def near_duplicate_pairs(records: DataFrame, threshold: float = 0.8, min_size: i
     # prefix length |s| - ceil(t |s|) + 1, in integer arithmetic
     ceil_ts = F.floor((F.col("size") * F.lit(t.numerator) + F.lit(t.denominator - 1))
                       / F.lit(t.denominator))
-    prefix = ordered.select("pid", "size", F.explode(
-        F.slice("toks", 1, (F.col("size") - ceil_ts + 1).cast("int"))).alias("tok"))
-    prefix = prefix.select("pid", "size", F.col("tok.track").alias("track"))
-    a = prefix.select(F.col("pid").alias("pid_a"), F.col("size").alias("sa"), "track")
-    b = prefix.select(F.col("pid").alias("pid_b"), F.col("size").alias("sb"), "track")
+    prefix = ordered.select("pid", "size", F.posexplode(
+        F.slice("toks", 1, (F.col("size") - ceil_ts + 1).cast("int"))).alias("i", "tok"))
+    prefix = prefix.select("pid", "size", (F.col("i") + 1).alias("i"), F.col("tok.track").alias("track"))
+    a = prefix.select(F.col("pid").alias("pid_a"), F.col("size").alias("sa"), F.col("i").alias("ia"), "track")
+    b = prefix.select(F.col("pid").alias("pid_b"), F.col("size").alias("sb"), F.col("i").alias("ib"), "track")
+    # overlap needed for Jaccard >= t: ceil(t / (1 + t) * (|a| + |b|))
+    needed = F.floor((F.lit(t.numerator) * (F.col("sa") + F.col("sb"))
+                      + F.lit(t.numerator + t.denominator - 1)) / F.lit(t.numerator + t.denominator))
+    # tokens are in one global order, so common tokens up to the last shared prefix token are
+    # all counted, and at most min(|a| - ia, |b| - ib) more can follow
+    bound = F.col("n_prefix") + F.least(F.col("sa") - F.col("ia"), F.col("sb") - F.col("ib"))
     cands = (a.join(b, "track")
              .where((F.col("pid_a") < F.col("pid_b"))
                     & (F.col("sb") * t.denominator >= F.col("sa") * t.numerator)
                     & (F.col("sa") * t.denominator >= F.col("sb") * t.numerator))
-             .select("pid_a", "pid_b").distinct())
+             .groupBy("pid_a", "pid_b", "sa", "sb")
+             .agg(n_rows().alias("n_prefix"), F.max("ia").alias("ia"), F.max("ib").alias("ib"))
+             .where(bound >= needed)
+             .select("pid_a", "pid_b"))
     tracks_only = ordered.select("pid", "size", F.transform("toks", lambda x: x["track"]).alias("toks"))
     return verify_pairs(cands, tracks_only, threshold)
 
