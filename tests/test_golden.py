@@ -345,3 +345,21 @@ def test_run_requests_are_served_in_order(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     # request 4 came first; request 3, the last one, replaced the whole clean table with b
     assert [r.dataset for r in lake.read_clean().select("dataset").distinct().collect()] == ["b"]
+
+
+def test_late_and_stale_boundaries_are_strict(spark):
+    import datetime as dt
+    from trackbase.operators import profiling
+    t0 = dt.datetime(2026, 5, 1)
+    recs = records(spark, [
+        dict(slice_path="raw/dataset=a/0.json", landed_at=t0, pid=1, modified_at=int(
+            (t0 - dt.datetime(1970, 1, 1)).total_seconds()) - 365 * 86400),
+        dict(slice_path="raw/dataset=a/1.json", landed_at=t0 + dt.timedelta(hours=24), pid=2,
+             modified_at=int((t0 - dt.datetime(1970, 1, 1)).total_seconds()) - 365 * 86400 - 1),
+        dict(slice_path="raw/dataset=a/2.json", landed_at=t0 + dt.timedelta(hours=24, seconds=1), pid=3,
+             modified_at=0),
+    ])
+    late = [r.slice_path for r in profiling.late_files(recs).collect()]
+    assert late == ["raw/dataset=a/2.json"]
+    stale = {r.pid: r.age_days for r in profiling.stale_records(recs).collect()}
+    assert set(stale) == {2, 3} and stale[2] == 366
