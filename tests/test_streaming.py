@@ -46,6 +46,9 @@ def test_daily_counts_drop_edits_below_the_watermark(spark, scratch):
     epoch = dt.date(1970, 1, 1)
     assert got == {epoch + dt.timedelta(days=100): 1, epoch + dt.timedelta(days=200): 1,
                    epoch + dt.timedelta(days=170): 1}
+    final = {r.day: r.is_final for r in jobs.read_current(spark, f"{scratch}/t", ["day"]).collect()}
+    # the watermark (day 170 noon) has passed the end of day 100 only
+    assert final[epoch + dt.timedelta(days=100)] and not final[epoch + dt.timedelta(days=200)]
 
 
 def test_latest_playlists_survive_a_restart_and_late_old_versions(spark, scratch):

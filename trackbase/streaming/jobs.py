@@ -214,7 +214,8 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     batches minus ``delay``; a record below it is dropped.  A day's counter is
     kept in state until the watermark passes the day's end, then emitted as
     final and removed, so state holds only the days still open.  Every change
-    of a counter is logged, so the table also shows days still open.
+    of a counter is logged with ``is_final``, so the table shows closed days
+    (``is_final`` true, emitted once) and the running counts of open ones.
     """
     timed = (records.where(F.col("modified_at").isNotNull())
              .withColumn("event_time", F.timestamp_seconds("modified_at"))
@@ -223,7 +224,7 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     counts = timed.select("day", "modified_at", "event_time").groupBy("day").applyInPandasWithState(
         _count_day, "day date, n_records long, is_final boolean", "n long", "update",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(counts.drop("is_final"), "daily_edit_counts", checkpoint, "update", once,
+    return _start(counts, "daily_edit_counts", checkpoint, "update", once,
                   sink=change_log_writer(table_root, ["day"], compact_every))
 
 
