@@ -115,14 +115,32 @@ def playlist_name_frequency(records: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(records: DataFrame) -> DataFrame:
-    """Groups of identical records (all columns, arrays element by element)."""
-    return (records.groupBy(*records.columns).agg(n_rows().alias("n_copies"))
+    """Groups of identical records (all columns, arrays element by element).
+
+    Records are first fingerprinted (two independent hashes of all columns),
+    so only a 12-byte key per record is shuffled to find fingerprints seen
+    twice; just the records carrying those fingerprints are then grouped on
+    all their columns, which keeps the result exact whatever the hashes do.
+    """
+    cols = records.columns
+    keyed = records.select("*", F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
+    repeated = (keyed.groupBy("_h1", "_h2").agg(n_rows().alias("_n")).where("_n >= 2")
+                .select("_h1", "_h2"))
+    candidates = keyed.join(repeated, ["_h1", "_h2"], "left_semi").select(*cols)
+    return (candidates.groupBy(*cols).agg(n_rows().alias("n_copies"))
             .where("n_copies >= 2").select("slice_path", "pid", "modified_at", "n_copies"))
 
 
 def repeated_tracks_in_playlist(records: DataFrame) -> DataFrame:
-    """Tracks occurring twice or more in one record; identical copies count once."""
-    distinct = records.distinct().withColumn("_rid", F.monotonically_increasing_id())
+    """Tracks occurring twice or more in one record; identical copies count once.
+
+    A record can only qualify when its non-null track ids are not all
+    distinct, which is checked on the record itself; only those records are
+    deduplicated and exploded.
+    """
+    uris = F.filter("tracks.track_uri", lambda x: x.isNotNull())
+    has_repeat = F.size(F.array_distinct(uris)) < F.size(uris)
+    distinct = records.where(has_repeat).distinct().withColumn("_rid", F.monotonically_increasing_id())
     return (distinct.select("_rid", "slice_path", "pid", "modified_at",
                             F.explode("tracks.track_uri").alias("track_id"))
             .where(F.col("track_id").isNotNull())
