@@ -36,11 +36,6 @@ def write_partitioned(df: DataFrame, path: str, by: str = "dataset",
      .partitionBy(by).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, by: str = "dataset") -> None:
-    """Append Parquet partitioned by ``by``."""
-    df.write.mode("append").partitionBy(by).parquet(path)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                num_partitions: int = 8, batch_size: int = 5000) -> None:
     """Append ``df`` to an existing database table.
