@@ -30,15 +30,32 @@ def read_clean_slices(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, once: bool,
-           sink=None, path: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
+           sink=None, path: str | None = None, partition_by: list[str] | None = None,
+           partitions: int | None = None) -> StreamingQuery:
+    """Start one query.  ``partitions`` sets its shuffle (and state) partitions.
+
+    A streaming query keeps a copy of the session settings taken when it
+    starts, and its checkpoint fixes the number of state partitions from the
+    first run on, so the setting is applied only around ``start``.
+    """
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
     writer = writer.trigger(availableNow=True) if once else writer
     if sink is not None:
-        return writer.foreachBatch(sink).start()
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.format("parquet").start(path)
+        writer = writer.foreachBatch(sink)
+    else:
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer = writer.format("parquet").option("path", path)
+    if partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 # -- cleaning slices as they land -------------------------------------------------------
@@ -70,7 +87,8 @@ def start_clean_slices(files: DataFrame, out_root: str, checkpoint: str,
 # -- keyed state over record deliveries ---------------------------------------------------
 
 def start_latest_playlists(records: DataFrame, table_root: str, checkpoint: str,
-                           once: bool = False, compact_every: int = 20) -> StreamingQuery:
+                           once: bool = False, compact_every: int = 20,
+                           partitions: int | None = None) -> StreamingQuery:
     """Upsert every playlist to its latest version, whatever order versions arrive in.
 
     The state keeps one row per pid (its best version so far, by the version
@@ -81,18 +99,20 @@ def start_latest_playlists(records: DataFrame, table_root: str, checkpoint: str,
     latest = (records.where(F.col("pid").isNotNull()).groupBy("pid")
               .agg(F.min_by(packed, version_rank_key()).alias("v")).select("pid", "v.*"))
     return _start(latest, "latest_playlists", checkpoint, "update", once,
-                  sink=change_log_writer(table_root, ["pid"], compact_every))
+                  sink=change_log_writer(table_root, ["pid"], compact_every), partitions=partitions)
 
 
 def start_dedupe_records(records: DataFrame, table_root: str, checkpoint: str,
-                         once: bool = False, compact_every: int = 20) -> StreamingQuery:
+                         once: bool = False, compact_every: int = 20,
+                         partitions: int | None = None) -> StreamingQuery:
     """First arrival of each version ``(pid, modified_at)``: smallest landing time, then path."""
     first = (records.where(F.col("pid").isNotNull()).groupBy("pid", "modified_at")
              .agg(F.min_by(F.struct("slice_path", "dataset"), F.struct("landed_at", "slice_path"))
                   .alias("v"))
              .select("pid", "modified_at", "v.*"))
     return _start(first, "dedupe_records", checkpoint, "update", once,
-                  sink=change_log_writer(table_root, ["pid", "modified_at"], compact_every))
+                  sink=change_log_writer(table_root, ["pid", "modified_at"], compact_every),
+                  partitions=partitions)
 
 
 def _file_delta(key: tuple, batches: Iterator[pd.DataFrame],
@@ -114,7 +134,7 @@ def _file_delta(key: tuple, batches: Iterator[pd.DataFrame],
 
 
 def start_dataset_progress(records: DataFrame, table_root: str, checkpoint: str,
-                           once: bool = False) -> StreamingQuery:
+                           once: bool = False, partitions: int | None = None) -> StreamingQuery:
     """Running per-dataset tally of files, records, entries and last landing time.
 
     State is one small row per file, so a file whose records span several
@@ -154,7 +174,8 @@ def start_dataset_progress(records: DataFrame, table_root: str, checkpoint: str,
                 F.greatest("last_landed_at", "d_last").alias("last_landed_at"))
         tally.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
-    return _start(deltas, "dataset_progress", checkpoint, "update", once, sink=write)
+    return _start(deltas, "dataset_progress", checkpoint, "update", once, sink=write,
+                  partitions=partitions)
 
 
 def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -204,7 +225,8 @@ def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
 
 def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str,
                             delay: str = "30 days", once: bool = False,
-                            compact_every: int = 20) -> StreamingQuery:
+                            compact_every: int = 20,
+                            partitions: int | None = None) -> StreamingQuery:
     """Edits per UTC day of ``modified_at``, dropping records that arrive under the watermark.
 
     The day is derived from epoch seconds directly, so it is the UTC day
@@ -225,7 +247,7 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
         _count_day, "day date, n_records long, is_final boolean", "n long", "update",
         GroupStateTimeout.EventTimeTimeout)
     return _start(counts, "daily_edit_counts", checkpoint, "update", once,
-                  sink=change_log_writer(table_root, ["day"], compact_every))
+                  sink=change_log_writer(table_root, ["day"], compact_every), partitions=partitions)
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
