@@ -363,3 +363,16 @@ def test_late_and_stale_boundaries_are_strict(spark):
     assert late == ["raw/dataset=a/2.json"]
     stale = {r.pid: r.age_days for r in profiling.stale_records(recs).collect()}
     assert set(stale) == {2, 3} and stale[2] == 366
+
+
+def test_clean_table_sees_partitions_added_after_registration(spark, scratch):
+    lake = Lake(spark, scratch)
+    recs = records(spark, [dict(pid=1, name="p", dataset="a", tracks=[entry("t1")]),
+                           dict(pid=2, name="q", dataset="00302", tracks=[entry("t2")])])
+    lake.write_clean(clean_rows(recs.where("dataset = 'a'")))
+    table = lake.clean_table()
+    write_partitioned(clean_rows(recs.where("dataset = '00302'")), lake.clean_path)
+    lake.recover_partitions(table)
+    spark.catalog.refreshTable(table.replace("`", ""))
+    assert sorted(r.dataset for r in lake.read_clean().select("dataset").distinct().collect()) == [
+        "00302", "a"]
