@@ -24,34 +24,52 @@ def playlist_track_edges(records: DataFrame) -> DataFrame:
             .select("pid", F.col("track_uri").alias("track")).distinct())
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Component of every node, named by the smallest track in it.
-
-    Alternating min-label propagation: a playlist takes the smallest label of
-    its tracks, a track the smallest label of its playlists (or its own).
-    Stops when no track label changes.  Returns ``node_kind, node_id,
-    component``.
+def components(links: DataFrame) -> DataFrame:
+    """Connected component of every node of the undirected graph ``links(a, b)``.
+
+    Returns ``node, component`` with the smallest node of each component as its
+    name.  Alternates two steps until the links stop changing: every node ties
+    its larger neighbours to its smallest neighbour, then its smaller ones.
+    The links turn into one star per component in O(log^2 n) rounds, so long
+    chains need no more passes than their length's logarithm asks for.
+    Nodes are of any orderable type; self-links are allowed, null ends are not.
     """
-    edges = materialize(edges, "components-edges")
-    labels = materialize(edges.select("track").distinct().withColumn("label", F.col("track")),
-                         "components-labels")
-    for _ in range(max_iterations):
-        plabel = (edges.join(labels, "track").groupBy("pid").agg(F.min("label").alias("plabel")))
-        pulled = (edges.join(plabel, "pid").groupBy("track").agg(F.min("plabel").alias("pulled")))
-        new = (labels.join(pulled, "track", "left")
-               .select("track", F.least("label", F.coalesce("pulled", "label")).alias("label"),
-                       (F.col("pulled") < F.col("label")).alias("_changed")))
-        new = materialize(new, "components-labels")
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if not changed:
+    def tie(pairs: DataFrame, larger: bool) -> DataFrame:
+        near = pairs if not larger else pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        tied = near.join(smallest, "a")
+        moved = tied.where("b > a" if larger else "b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        if not larger:
+            moved = moved.unionAll(smallest.select("a", F.col("m").alias("b")))
+        return moved.where("a <> b").distinct()
+
+    links = links.select("a", "b")
+    nodes = materialize(links.select("a").unionAll(links.select(F.col("b").alias("a"))).distinct(),
+                        "components-nodes")
+    pairs = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .where("a <> b").distinct(), "components")
+    before = None
+    while True:
+        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    plabel = edges.join(labels, "track").groupBy("pid").agg(F.min("label").alias("component"))
-    return (labels.select(F.lit("track").alias("node_kind"), F.col("track").alias("node_id"),
-                          F.col("label").alias("component"))
-            .unionByName(plabel.select(F.lit("playlist").alias("node_kind"),
-                                       F.col("pid").cast("string").alias("node_id"),
-                                       "component")))
+        before = state
+        pairs = materialize(tie(tie(pairs, larger=True), larger=False), "components")
+    return (nodes.join(pairs, "a", "left")
+            .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every playlist and track, named by the smallest track in it.
+
+    Returns ``node_kind, node_id, component``.
+    """
+    track, playlist = F.lit("track"), F.lit("playlist")
+    found = components(edges.select(
+        F.struct((F.lit(0)).alias("kind"), F.col("track").alias("id")).alias("a"),
+        F.struct((F.lit(1)).alias("kind"), F.col("pid").cast("string").alias("id")).alias("b")))
+    return found.select(F.when(F.col("node.kind") == 0, track).otherwise(playlist).alias("node_kind"),
+                        F.col("node.id").alias("node_id"), F.col("component.id").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
