@@ -73,7 +73,10 @@ class Learner:
 
 
 def train(labelled: DataFrame, rounds: int = 3, shards: int = 8) -> np.ndarray:
-    """Weights learnt from ``labelled(key, text, label)``; without rows, all zero."""
+    """Weights learnt from ``labelled(key, text, label)``; without rows, all zero.
+
+    A shard returns one row with at most SIZE weights, whatever it has read.
+    """
     spark = labelled.sparkSession
     dealt = materialize(labelled.repartition(shards, F.xxhash64("key")), "quality-sample")
     weights = np.zeros(SIZE + 1)
@@ -88,15 +91,13 @@ def train(labelled: DataFrame, rounds: int = 3, shards: int = 8) -> np.ndarray:
                     n += 1
             w = learner.weights()
             index = np.flatnonzero(w)
-            yield pa.RecordBatch.from_pydict({
-                "index": np.append(index, -1), "weight": np.append(w[index] * n, float(n))})
-
-        learnt = (dealt.mapInArrow(learn, "index long, weight double").groupBy("index")
-                  .agg(F.sum("weight").alias("weight")).toPandas().set_index("index")["weight"])
-        seen = learnt.pop(-1) if -1 in learnt.index else 0
-        weights = np.zeros(SIZE + 1)
-        if seen:
-            weights[learnt.index.to_numpy()] = learnt.to_numpy() / seen
+            yield pa.RecordBatch.from_pydict({"n": [n], "index": [index], "weight": [w[index]]})
+
+        weights, seen = np.zeros(SIZE + 1), 0
+        for n, index, weight in dealt.mapInArrow(learn, "n long, index array<long>, weight array<double>").collect():
+            weights[index] += n * np.asarray(weight)
+            seen += n
+        weights /= max(seen, 1)
     return weights
 
 
