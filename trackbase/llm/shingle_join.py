@@ -260,16 +260,22 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         found = new.where("linked").select("a", "b") if found is None else found.unionAll(
             new.where("linked").select("a", "b"))
         grouped = materialize(components(found), "leader-components")
-    rest = materialize(open_lists.select("shingle", "node", "size", "rest", "component"), "open-lists")
-    one = rest.select("shingle", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"),
-                      F.col("component").alias("component_a"), block(F.col("rest")).alias("block"))
-    two = rest.select("shingle", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"),
-                      F.col("component").alias("component_b"),
-                      F.explode(F.sequence(block(F.ceil(F.col("size") * percent / 100)), block(F.col("size")))).alias("block"))
-    pairs = (one.join(two, ["shingle", "block"])
+    rest = materialize(
+        open_lists.select("shingle", "node", "size", "rest", "component").join(sets.select(
+            "node", "alone", "shingles"), "node").withColumn("earlier", F.expr(
+                "slice(shingles, 1, cast(size - alone - rest as int))")).drop("alone", "shingles"), "open-lists")
+
+    def side(name: str, blocks: Column) -> DataFrame:
+        return rest.select("shingle", blocks.alias("block"), F.col("node").alias(name), *(
+            F.col(c).alias(f"{c}_{name}") for c in ("size", "rest", "component", "earlier")))
+
+    # A pair is taken in the first list that both sets are in, so it is made once.
+    pairs = (side("a", block(F.col("rest")))
+             .join(side("b", F.explode(F.sequence(block(F.ceil(F.col("size") * percent / 100)), block(F.col("size"))))),
+                   ["shingle", "block"])
              .where("component_a <> component_b and (size_a < size_b or (size_a = size_b and a < b))")
              .where(f"(100 + {percent}) * least(rest_a, rest_b) >= {percent} * (size_a + size_b)")
-             .select("a", "b").distinct())
+             .where("not arrays_overlap(earlier_a, earlier_b)").select("a", "b"))
     pairs = without_bounded(pairs, compared, percent)
     more = overlaps(pairs, sets, percent).where("linked").select("a", "b")
     return components(found.unionAll(more))
