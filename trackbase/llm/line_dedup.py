@@ -24,21 +24,19 @@ def segment_start(length: Column, segment: int, edits: int) -> Column:
     return (segment * short + F.greatest(F.lit(0), F.lit(segment - k) + length - k * short)).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Keys of a line's own segments."""
-    n = F.length(line)
+def segment_keys(line: Column, n: Column, edits: int) -> Column:
+    """Keys of the own segments of a line of ``n`` characters."""
     return F.array(*(F.xxhash64(n, F.lit(i), F.substring(
         line, segment_start(n, i, edits) + 1, segment_start(n, i + 1, edits) - segment_start(n, i, edits)))
         for i in range(edits + 1)))
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, n: Column, edits: int) -> Column:
     """Keys of the substrings where an equally long or shorter line within reach has a segment.
 
     With ``d`` characters more than the indexed line, segment ``i`` can have
     moved by at most ``i`` edits before it and what is left after it.
     """
-    n = F.length(line)
     keys = []
     for d in range(edits + 1):
         length = n - d
@@ -57,19 +55,44 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("row", "id", F.posexplode_outer("lines").alias("at", "line"))
 
 
-def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: str = "text") -> DataFrame:
-    """``a, b``: keys of distinct lines of at least ``min_chars`` characters within ``edits`` edits."""
-    lines = (docs.select(F.explode(F.split(text_col, "\n")).alias("line"))
-             .where(F.length("line") >= max(min_chars, edits + 1)))
-    key = F.xxhash64("line")
-    owned = lines.select(key.alias("a"), F.explode(segment_keys(F.col("line"), edits)).alias("part")).distinct()
-    asked = lines.select(key.alias("b"), F.explode(probe_keys(F.col("line"), edits)).alias("part")).distinct()
-    pairs = materialize(owned.join(asked, "part").where("a <> b").select("a", "b").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: str = "text") -> DataFrame:
+    """``a, b``: links that join all distinct lines within ``edits`` edits of each other into groups.
+
+    Lines have at least ``min_chars`` characters and are named by their hash.
+    Each is first compared with one leader per segment it meets; segments whose
+    lines are all in one group by then need no more comparisons, so a large
+    group of near copies isn't compared pair by pair.
+    """
+    lines = (docs.select(F.explode(F.split(text_col, "\n")).alias("line")).withColumn("n", F.length("line"))
+             .where(F.col("n") >= max(min_chars, edits + 1)))
+    key, line, n = F.xxhash64("line"), F.col("line"), F.col("n")
+    owned = materialize(lines.select(key.alias("a"), F.explode(segment_keys(line, n, edits)).alias("part")).distinct(),
+                        "line-segments")
+    leaders = owned.groupBy("part").agg(F.min("a").alias("leader"), F.count("*").alias("members"))
+    asked = lines.select(key.alias("b"), F.explode(probe_keys(line, n, edits)).alias("part")).distinct()
+    met = materialize(asked.join(leaders, "part").where("b <> leader or members > 1"), "line-probes")
+    wanted = met.select("b").unionAll(met.select("leader")).unionAll(
+        owned.join(met.select("part").distinct(), "part", "left_semi").select("a")).distinct().toDF("key")
     texts = materialize(lines.select(key.alias("key"), "line").join(wanted, "key", "left_semi").distinct(), "line-texts")
-    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+                .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"))
+
+    found = materialize(close(met.where("b <> leader").select(F.col("leader").alias("a"), "b")), "line-links")
+    groups = materialize(components(found), "line-leader-groups")
+
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.select("part", name).join(groups, F.col(name) == F.col("node"), "left")
+                .select("part", name, F.coalesce("component", name).alias(f"group_{name}")))
+
+    one = grouped(owned.join(met.select("part").distinct(), "part", "left_semi"), "a")
+    two = grouped(met, "b")
+    several = (one.select("part", F.col("group_a").alias("g")).unionAll(two.select("part", "group_b"))
+               .groupBy("part").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("part"))
+    rest = one.join(several, "part", "left_semi").join(two, "part").where("group_a <> group_b").select("a", "b")
+    return found.unionAll(close(rest))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_col: str = "doc_id",
@@ -85,7 +108,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_col:
     """
     keyed = F.when(F.trim("line") != "", F.xxhash64("line"))
     lines = materialize(lines_of(docs, id_col, text_col).select("row", "id", "at", keyed.alias("key")), "lines")
-    groups = materialize(components(similar_lines(docs, edits, min_chars, text_col)), "line-groups")
+    groups = materialize(components(line_links(docs, edits, min_chars, text_col)), "line-groups")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "at")
     first = (lines.where("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key")))
