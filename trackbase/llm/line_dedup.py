@@ -35,7 +35,8 @@ def probe_keys(line: Column, n: Column, edits: int) -> Column:
     """Keys of the substrings where an equally long or shorter line within reach has a segment.
 
     With ``d`` characters more than the indexed line, segment ``i`` can have
-    moved by at most ``i`` edits before it and what is left after it.
+    moved by at most ``i`` edits before it and what is left after it.  Places
+    outside the line give null.
     """
     keys = []
     for d in range(edits + 1):
@@ -46,7 +47,7 @@ def probe_keys(line: Column, n: Column, edits: int) -> Column:
             for shift in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1):
                 key = F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, size))
                 keys.append(F.when((start + shift >= 0) & (start + shift + size <= n), key))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    return F.array(*keys)
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -69,7 +70,8 @@ def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: s
     owned = materialize(lines.select(key.alias("a"), F.explode(segment_keys(line, n, edits)).alias("part")).distinct(),
                         "line-segments")
     leaders = owned.groupBy("part").agg(F.min("a").alias("leader"), F.count("*").alias("members"))
-    asked = lines.select(key.alias("b"), F.explode(probe_keys(line, n, edits)).alias("part")).distinct()
+    asked = (lines.select(key.alias("b"), F.explode(probe_keys(line, n, edits)).alias("part"))
+             .where("part is not null").distinct())
     met = materialize(asked.join(leaders, "part").where("b <> leader or members > 1"), "line-probes")
     wanted = met.select("b").unionAll(met.select("leader")).unionAll(
         owned.join(met.select("part").distinct(), "part", "left_semi").select("a")).distinct().toDF("key")
