@@ -10,6 +10,8 @@ iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-             max_sweeps: int = 200, check_every: int = 2) -> DataFrame:
+             check_every: int = 2) -> DataFrame:
     """PageRank of every node of the undirected bipartite playlist-track graph.
 
     Solves ``r(v) = (1 - d) / N + d * sum(r(u) / deg(u))`` over neighbours ``u``.
@@ -105,7 +107,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_p") / F.col("deg_p")))
                      .alias("r_t")))
 
-    for sweep in range(1, max_sweeps + 1):
+    for sweep in count(1):
         new_p = materialize(links.join(track_side(r_p), "track").groupBy("pid")
                             .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r_t") / F.col("deg_t")))
                                  .alias("r_p")), "pagerank-p")
@@ -115,7 +117,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
         delta = (new_p.join(r_p.withColumnRenamed("r_p", "old"), "pid")
                  .agg(F.max(F.abs(F.col("r_p") - F.col("old")) / F.col("r_p"))).first()[0])
         r_p = new_p
-        if delta is not None and delta < tolerance:
+        if delta is None or delta < tolerance:
             break
     r_t = track_side(r_p)
     return (r_t.select(F.lit("t").alias("kind"), F.col("track").alias("node"), F.col("r_t").alias("rank"))
