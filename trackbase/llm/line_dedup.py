@@ -31,23 +31,26 @@ def segment_keys(line: Column, n: Column, edits: int) -> Column:
         for i in range(edits + 1)))
 
 
-def probe_keys(line: Column, n: Column, edits: int) -> Column:
-    """Keys of the substrings where an equally long or shorter line within reach has a segment.
-
-    With ``d`` characters more than the indexed line, segment ``i`` can have
-    moved by at most ``i`` edits before it and what is left after it.  Places
-    outside the line give null.
+def probe_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``b, part``: keys of the substrings where an equally long or shorter line has a segment.
+
+    ``lines`` has the columns ``line`` and ``n``, its length.  With ``less``
+    characters fewer in the indexed line, segment ``i`` can have moved by at
+    most ``i`` edits before it and what is left after it.  The places are rows,
+    not one expression each, which keeps the generated code small enough for
+    the JVM to compile.
     """
-    keys = []
-    for d in range(edits + 1):
-        length = n - d
-        for i in range(edits + 1):
-            start = segment_start(length, i, edits)
-            size = segment_start(length, i + 1, edits) - start
-            for shift in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, size))
-                keys.append(F.when((start + shift >= 0) & (start + shift + size <= n), key))
-    return F.array(*keys)
+    k = edits + 1
+    places = [F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+              for less in range(k) for i in range(k)
+              for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]
+    at = (lines.select(F.xxhash64("line").alias("b"), "line", "n", F.explode(F.array(*places)).alias("place"))
+          .select("b", "line", "n", "place.i", "place.shift", (F.col("n") - F.col("place.less")).alias("length"))
+          .withColumn("longer", F.col("length") % k)
+          .withColumn("start", F.expr(f"int(i * (length div {k}) + greatest(0, i - {k} + longer) + shift)"))
+          .withColumn("size", F.expr(f"int(length div {k}) + int(i >= {k} - longer)")))
+    return (at.where("start >= 0 and start + size <= n")
+            .select("b", F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("part")))
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -70,8 +73,7 @@ def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: s
     owned = materialize(lines.select(key.alias("a"), F.explode(segment_keys(line, n, edits)).alias("part")).distinct(),
                         "line-segments")
     leaders = owned.groupBy("part").agg(F.min("a").alias("leader"), F.count("*").alias("members"))
-    asked = (lines.select(key.alias("b"), F.explode(probe_keys(line, n, edits)).alias("part"))
-             .where("part is not null").distinct())
+    asked = probe_keys(lines, edits).distinct()
     met = materialize(asked.join(leaders, "part").where("b <> leader or members > 1"), "line-probes")
     wanted = met.select("b").unionAll(met.select("leader")).unionAll(
         owned.join(met.select("part").distinct(), "part", "left_semi").select("a")).distinct().toDF("key")
