@@ -112,7 +112,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_col:
     """
     keyed = F.when(F.trim("line") != "", F.xxhash64("line"))
     lines = materialize(lines_of(docs, id_col, text_col).select("row", "id", "at", keyed.alias("key")), "lines")
-    groups = materialize(components(line_links(docs, edits, min_chars, text_col)), "line-groups")
+    links = materialize(line_links(docs, edits, min_chars, text_col), "line-all-links")
+    groups = materialize(components(links), "line-groups")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "at")
     first = (lines.where("key is not null").groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "key")))
