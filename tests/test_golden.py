@@ -5,6 +5,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.errors.exceptions.captured import SparkRuntimeException
 
 from tests.fixtures import GOLDEN_SLICE, entry, records, write_slice
 from trackbase.functions.records import clean_rows
@@ -93,7 +94,7 @@ def test_numeric_dataset_name_stays_text(spark, scratch):
     assert {r.dataset for r in recs.collect()} == {"007"}
     name = catalog.register_raw_table(spark, f"{scratch}/raw")
     assert [r.dataset for r in spark.table(name).select("dataset").distinct().collect()] == ["007"]
-    assert catalog.raw_records(spark, name).count() == 4
+    assert catalog.raw_records(spark, name, f"{scratch}/raw").count() == 4
 
 
 def test_null_payload_loses_to_a_name(spark):
@@ -173,7 +174,7 @@ def test_zip_archives_are_listed_and_inflated_by_tasks(spark, scratch):
 def test_archive_with_a_non_slice_member_fails(spark):
     members = spark.createDataFrame([("d/x.zip", 0, "data/a.json", False, b"not json")],
                                     "archive string, ordinal int, member_name string, is_dir boolean, content binary")
-    with pytest.raises(ValueError):
+    with pytest.raises(SparkRuntimeException, match="data/a.json"):
         archive.read_archive_records(members).count()
 
 
@@ -376,3 +377,60 @@ def test_clean_table_sees_partitions_added_after_registration(spark, scratch):
     spark.catalog.refreshTable(table.replace("`", ""))
     assert sorted(r.dataset for r in lake.read_clean().select("dataset").distinct().collect()) == [
         "00302", "a"]
+
+
+def test_only_single_json_objects_are_slices(spark):
+    good = '{"playlists": [{"pid": 1, "name": "a"}]}'
+    # bodies made up for the test, each broken in its own way but for the first three
+    bodies = {"plain": good, "spaced": f"\n {good} \n", "bom": "﻿" + good, "text after": good + " x",
+              "second object": good + good, "second after comma": f"{good}, {good}", "closed list": good + "] x",
+              "single quotes": good.replace('"', "'"), "in a list": f"[{good}]", "text": '"playlists"',
+              "empty": "", "no array": '{"playlists": {"pid": 1}}', "null array": '{"playlists": null}'}
+    files = spark.createDataFrame([(name, "d", 1, body) for name, body in bodies.items()],
+                                  "path string, dataset string, size_bytes long, body string")
+    valid = {r.path for r in slices.validate_slice_files(files).where("is_valid").collect()}
+    assert valid == {"plain", "spaced", "bom"}
+
+
+def test_an_odd_playlist_does_not_spoil_its_file(spark):
+    body = json.dumps({"playlists": [
+        {"pid": 1, "name": "a", "tracks": "none"}, {"pid": "02", "tracks": [{"track_uri": "t", "pos": 1.0}]}, "text",
+        {"pid": 3.5, "modified_at": 1e3, "tracks": []}]})
+    files = spark.createDataFrame([("p", "d", None, body)], "path string, dataset string, landed_at timestamp, body string")
+    found, invalid = slices.read_json_slices(files)
+    rows = found.orderBy("slice_pos").collect()
+    assert invalid.isEmpty() and [(r.pid, r.name, r.modified_at) for r in rows] == [
+        (1, "a", None), (2, None, None), (None, None, None), (None, None, 1000)]
+    assert rows[0].tracks is None and rows[3].tracks == []
+    assert [(t.track_uri, t.pos) for t in rows[1].tracks] == [("t", 1)]
+
+
+def test_landed_names_survive_and_hidden_ones_are_refused(spark, scratch):
+    raw, name = f"{scratch}/raw", "my set é 100%+"
+    write_slice(raw, name, "a b.json", GOLDEN_SLICE)
+    assert [(r.dataset, r.path) for r in slices.read_landed_files(spark, raw).collect()] == [
+        (name, f"raw/dataset={name}/a b.json")]
+    write_slice(raw, name, "_x.json", GOLDEN_SLICE)
+    with pytest.raises(ValueError, match="_x.json"):
+        slices.read_landed_files(spark, raw)
+
+
+def test_landed_archive_members_are_read_whatever_their_names(spark, scratch):
+    names = ["data/_x.json", "data/.y.json", "data/é z.json"]
+    members = spark.createDataFrame(
+        [("deliveries/my set.zip", i, name, False, None, bytearray(json.dumps(GOLDEN_SLICE), "utf-8"))
+         for i, name in enumerate(names)], archive.MEMBER_SCHEMA)
+    landed = archive.land_members(archive.landing_members(members), scratch)
+    found, invalid = slices.read_json_slices(archive.read_landed_members(landed, scratch))
+    assert invalid.isEmpty() and found.count() == 12
+    assert found.select("dataset").distinct().collect() == [("my set",)]
+
+
+def test_raw_table_takes_any_key_and_skips_files_with_more_than_a_slice(spark, scratch):
+    raw = f"{scratch}/raw"
+    write_slice(raw, "a", "ok.json", {"playlists": [{"pid": 1, "tracks": [{"track-uri": "t"}]}]})
+    write_slice(raw, "a", "two.json", GOLDEN_SLICE)
+    with open(f"{raw}/dataset=a/two.json", "a") as fh:
+        fh.write("{}")  # a second document, made up for the test
+    name = catalog.register_raw_table(spark, raw)
+    assert catalog.raw_table_report(spark, name, raw).collect() == [("a", 2, 1, 1)]

@@ -46,8 +46,8 @@ def normalize_from_archive(spark: SparkSession, root: str) -> DataFrame:
     targets keyed by dataset.
     """
     lake = Lake(spark, work_dir(spark, "from_archive"))
-    ingest_archive(spark, root, -1, lake.root)
-    files = slices.read_landed_files(spark, lake.raw_path)
+    landed = ingest_archive(spark, root, -1, lake.root)
+    files = archive.read_landed_members(landed.repartition("path"), lake.root)
     records, invalid = slices.read_json_slices(files)
     invalid.write.mode("errorifexists").parquet(f"{lake.root}/reports/invalid_files")
     records = records.withColumnRenamed("path", "slice_path")

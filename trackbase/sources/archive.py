@@ -154,20 +154,38 @@ def land_members(landing: DataFrame, lake_root: str) -> DataFrame:
     return landing.mapInPandas(write, "archive string, member_name string, path string, size_bytes bigint")
 
 
+def read_landed_members(landed: DataFrame, lake_root: str) -> DataFrame:
+    """The files that ``land_members`` reported, as ``path, dataset, landed_at, body``.
+
+    They are opened by name, one at a time, so names that Spark's file readers
+    pass over (``_x.json``) are read as well.
+    """
+    root = lake_root.rstrip("/")
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, dataset in zip(batch["path"], batch["dataset"]):
+                fs, rel = _open(f"{root}/{path}")
+                with fs.open_input_file(rel) as fh:
+                    body = fh.read().decode("utf-8", "replace")
+                yield pd.DataFrame({"path": [path], "dataset": [dataset],
+                                    "landed_at": [fs.get_file_info(rel).mtime], "body": [body]})
+
+    return landed.select("path", dataset_of_archive().alias("dataset")).mapInPandas(
+        read, "path string, dataset string, landed_at timestamp, body string")
+
+
 def read_archive_records(members: DataFrame) -> DataFrame:
     """Playlist objects of every slice member, parsed straight from the member bytes.
 
     A slice member that is not a JSON object with a ``playlists`` array fails
-    the job; the check is its own pass over the members, before any record
-    is produced.
+    the job, naming it.
     """
     chosen = slice_members(members)
     last = chosen.groupBy("archive", "member_name").agg(F.max("ordinal").alias("ordinal"))
     chosen = chosen.join(last, ["archive", "member_name", "ordinal"], "left_semi")
-    parsed = chosen.select("archive", "member_name",
-                           parse_body(F.decode("content", "UTF-8")).alias("parsed"))
-    bad = parsed.where(~is_valid_slice(F.col("parsed"))).select("archive", "member_name") \
-        .limit(5).collect()
-    if bad:
-        raise ValueError(f"slice members that are not playlist slices: {[tuple(r) for r in bad]}")
-    return explode_playlists(parsed, ["archive", "member_name"])
+    parsed = chosen.select("archive", "member_name", parse_body(F.decode("content", "UTF-8")).alias("parsed"))
+    checked = parsed.withColumn("parsed", F.when(is_valid_slice(F.col("parsed")), F.col("parsed")).otherwise(
+        F.raise_error(F.concat(F.lit("not a playlist slice: "), "archive", F.lit(" "), "member_name"))
+        .cast(parsed.schema["parsed"].dataType)))
+    return explode_playlists(checked, ["archive", "member_name"])

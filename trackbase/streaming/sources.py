@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackbase.sources.slices import landed_path, refuse_hidden_files
 from trackbase.sources.tables import TRACKS_TYPE
 
 RECORD_SCHEMA = ("slice_path string, landed_at timestamp, dataset string, pid bigint, name string, "
@@ -16,16 +17,17 @@ def slice_file_stream(spark: SparkSession, raw_root: str, files_per_batch: int =
     """Landed JSON files as they arrive: ``path, dataset, landed_at, body``.
 
     Files are taken oldest first (by modification time), ``files_per_batch``
-    per micro-batch, each read whole.
+    per micro-batch, each read whole.  Names that Spark would pass over are
+    refused when the stream starts.
     """
+    refuse_hidden_files(spark, raw_root)
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("recursiveFileLookup", True)
              .option("maxFilesPerTrigger", files_per_batch)
              .load(raw_root)
-             .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("full"),
+             .select(F.col("value").alias("body"), landed_path("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))
-    return files.select(F.regexp_extract("full", r"(raw/dataset=[^/]+/.+)$", 1).alias("path"),
-                        F.regexp_extract("full", r"/dataset=([^/]+)/", 1).alias("dataset"),
+    return files.select("path", F.regexp_extract("path", r"/dataset=([^/]+)/", 1).alias("dataset"),
                         "landed_at", "body")
 
 
