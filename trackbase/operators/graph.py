@@ -30,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
     """Connected component of every node of the undirected graph ``links(a, b)``.
 
     Returns ``node, component`` with the smallest node of each component as its
-    name.  Alternates two steps until the links stop changing: every node ties
+    name.  Alternates two steps until only stars are left: every node ties
     its larger neighbours to its smallest neighbour, then its smaller ones.
     The links turn into one star per component in O(log^2 n) rounds, so long
     chains need no more passes than their length's logarithm asks for.
@@ -45,17 +45,19 @@ def components(links: DataFrame) -> DataFrame:
             moved = moved.unionAll(smallest.select("a", F.col("m").alias("b")))
         return moved.where("a <> b").distinct()
 
-    links = links.select("a", "b")
-    nodes = materialize(links.select("a").unionAll(links.select(F.col("b").alias("a"))).distinct(),
-                        "components-nodes")
-    pairs = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a <> b").distinct(), "components")
-    before = None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    def only_stars(pairs: DataFrame) -> bool:
+        """No node is tied to two others, or to one that is itself tied."""
+        ends = (pairs.select("a", F.lit(1).alias("ties"), F.lit(0).alias("centre"))
+                .unionAll(pairs.select("b", F.lit(0), F.lit(1))))
+        return (ends.groupBy("a").agg(F.sum("ties").alias("ties"), F.max("centre").alias("centre"))
+                .where("ties > 1 or (ties = 1 and centre = 1)").isEmpty())
+
+    # The links may be costly to compute, so they are read once.
+    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                        "components-links")
+    nodes = links.select("a").unionAll(links.select("b")).distinct()
+    pairs = links.where("a <> b")
+    while not only_stars(pairs):
         pairs = materialize(tie(tie(pairs, larger=True), larger=False), "components")
     return (nodes.join(pairs, "a", "left")
             .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
