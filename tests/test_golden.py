@@ -218,6 +218,7 @@ def test_quarantine_run_is_idempotent_after_a_stop(spark, scratch):
         dict(pid=2, name="q", dataset="a", tracks=[entry("t1", "n", "a1", "A")])])
     with pytest.raises(normalize.StoppedRun):
         normalize.normalize_dataset_with_quarantine(spark, recs, lake, "a", target, stop_after="tracks")
+    assert target.read("artists").isEmpty()
     once = dict(normalize.normalize_dataset_with_quarantine(spark, recs, lake, "a", target).collect())
     again = dict(normalize.normalize_dataset_with_quarantine(spark, recs, lake, "a", target).collect())
     assert once == again == {"clean": 3, "quarantine": 1, "artists": 1, "tracks": 1,
@@ -263,15 +264,118 @@ def test_incremental_clean_resumes_from_its_mark(spark, scratch, small_root):
     n_first = first.count()
     assert n_first > 0
     assert etl_jobs.incremental_clean_since(spark, small_root, state_dir=scratch).count() == 0
-    assert spark.read.parquet(f"{scratch}/clean").count() == n_first
+    from trackbase.plans.commits import CommittedTables
+    assert CommittedTables(spark, scratch).read("clean", "playlist_id int").count() == n_first
+
+
+def test_incremental_mark_covers_records_without_tracks(spark, scratch):
+    import datetime as dt
+    from trackbase.plans import etl_jobs
+    late = dt.datetime(2026, 12, 1)
+    records(spark, [dict(pid=1, landed_at=dt.datetime(2026, 10, 1), tracks=[entry("t1")]),
+                    dict(pid=2, landed_at=late, tracks=None)]).write.parquet(f"{scratch}/playlist_records.parquet")
+    assert etl_jobs.incremental_clean_since(spark, scratch, state_dir=f"{scratch}/state").count() == 1
+    from trackbase.plans.commits import CommittedTables
+    marks = CommittedTables(spark, f"{scratch}/state").read("marks", "mark timestamp")
+    assert [r.mark for r in marks.collect()] == [late]
+
+
+def test_incremental_run_stopped_before_its_commit_is_repeated_whole(spark, scratch, small_root, monkeypatch):
+    from trackbase.plans import etl_jobs
+    from trackbase.plans.commits import CommittedTables
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CommittedTables, "commit", stop)
+        with pytest.raises(InterruptedError):
+            etl_jobs.incremental_clean_since(spark, small_root, state_dir=scratch)
+    n = etl_jobs.incremental_clean_since(spark, small_root, state_dir=scratch).count()
+    assert n > 0 and CommittedTables(spark, scratch).read("clean", "playlist_id int").count() == n
+
+
+def test_stopped_catalog_merge_is_repeated_whole(spark, scratch, monkeypatch):
+    from trackbase.plans.catalog_merge import PlaylistCatalog
+    from trackbase.plans.commits import CommittedTables
+    catalog = PlaylistCatalog(spark, scratch)
+    catalog.merge(records(spark, [dict(pid=1, modified_at=10, tracks=[entry("t1", artist="a1")])]))
+    delivery = records(spark, [dict(pid=1, modified_at=20, dataset="b", tracks=[entry("t2", artist="a1")])])
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CommittedTables, "commit", stop)
+        with pytest.raises(InterruptedError):
+            catalog.merge(delivery)
+    assert [r.track_id for r in catalog.read("edges").collect()] == ["t1"]
+    got = {r.table_name: tuple(r)[1:] for r in catalog.merge(delivery).collect()}
+    assert got == {"playlists": (0, 1, 1), "edges": (1, 0, 1), "tracks": (1, 0, 2), "artists": (0, 0, 1)}
+    assert [r.track_id for r in catalog.read("edges").collect()] == ["t2"]
+
+
+def test_loads_append_to_a_lasting_target(spark, scratch):
+    from trackbase.plans import etl_jobs
+    target = f"{scratch}/target"
+    records(spark, [
+        dict(pid=1, name="p", dataset="a", tracks=[entry("t1", "n", "a1", "A")]),
+        dict(pid=2, name="q", dataset="b", tracks=[entry("t2", "m", "a2", "B")]),
+        dict(pid=3, name="r", dataset="c", tracks=[entry("t1", "n", "a3", "C")]),
+        dict(pid=4, name="s", dataset="d", tracks=[entry(None, "n", "a4", "D")]),
+    ]).write.parquet(f"{scratch}/playlist_records.parquet")
+    jobs = [etl_jobs.load_artists, etl_jobs.load_playlists, etl_jobs.load_tracks, etl_jobs.load_edges]
+    with pytest.raises(constraints.ConstraintViolation, match="foreign key"):
+        etl_jobs.load_tracks(spark, scratch, "a", target)
+    assert [job(spark, scratch, "a", target).count() for job in jobs] == [1, 1, 1, 1]
+    assert [job(spark, scratch, "b", target).count() for job in jobs] == [2, 2, 2, 2]
+    for job in jobs:
+        with pytest.raises(constraints.ConstraintViolation, match="already loaded"):
+            job(spark, scratch, "a", target)
+    with pytest.raises(constraints.ConstraintViolation, match="already loaded"):
+        etl_jobs.load_tracks(spark, scratch, "c", target)
+    with pytest.raises(constraints.ConstraintViolation, match="not null"):
+        etl_jobs.load_edges(spark, scratch, "d", target)
+    assert SparkTarget(spark, target).read("tracks").count() == 2
+
+
+def test_rerun_of_all_datasets_clears_corrected_quarantine_rows(spark, scratch):
+    lake = Lake(spark, scratch)
+    target = SparkTarget(spark, f"{scratch}/target", key_columns=["dataset"])
+
+    def run(track):
+        recs = records(spark, [dict(pid=1, name="p", dataset="a", tracks=[entry(track, "n", "a1", "A")])])
+        return {r.table_name: r.n_rows for r in normalize.normalize_all_datasets(spark, recs, lake, target).collect()}
+
+    assert run(None)["quarantine"] == 1
+    assert run("t1") == {"clean": 1, "quarantine": 0, "artists": 1, "tracks": 1, "playlists": 1, "edges": 1}
+
+
+def test_curated_deliveries_load_whole_or_not_at_all(spark, scratch):
+    from trackbase.plans import etl_jobs
+    row = lambda track, artist, name="n": (track, name, artist, "A")
+    spark.createDataFrame([
+        (1, "a", "p", [row("t1", "a1")]), (2, "b", "q", [row("t2", "a2", None)]),
+        (3, "c", "r", [row("t2", "a2"), row("t1", "a1")]), (4, "d", "s", [row("t2", "a2")]), (5, "e", "t", None),
+    ], "playlist_id long, dataset string, title string, tracks array<struct<track_uri: string, track_name: string, "
+       "artist_uri: string, artist_name: string>>").write.parquet(f"{scratch}/curated_playlists.parquet")
+    assert [tuple(r) for r in etl_jobs.append_deliveries_to_target(spark, scratch).collect()] == [
+        ("a", "loaded", 1, 1, 1, 1), ("b", "null value", 1, 1, 1, 1), ("c", "duplicate key", 1, 1, 1, 1),
+        ("d", "loaded", 2, 2, 2, 2), ("e", "loaded", 2, 2, 2, 2)]
+
+
+def test_statements_follow_the_database():
+    from trackbase.plans.sinks import jdbc_ddl
+    assert all("VARCHAR" not in s for s in jdbc_ddl("jdbc:postgresql://db/music").values())
+    assert "TEXT" not in jdbc_ddl(derby_memory_url())["tracks"]
 
 
 def test_repeated_catalog_merge_changes_nothing(spark, scratch, odd_root):
     from trackbase.plans.catalog_merge import PlaylistCatalog
     from trackbase.sources.tables import playlist_records
     recs = playlist_records(spark, odd_root)
-    catalog = PlaylistCatalog(spark, scratch, n_buckets=8)
-    catalog.build(recs.where("dataset <> 'first-10'"))
+    catalog = PlaylistCatalog(spark, scratch)
+    catalog.merge(recs.where("dataset <> 'first-10'"))
     first = {r.table_name: r for r in catalog.merge(recs.where("dataset = 'first-10'")).collect()}
     again = {r.table_name: r for r in catalog.merge(recs.where("dataset = 'first-10'")).collect()}
     assert first["playlists"].n_inserted > 0
@@ -281,8 +385,8 @@ def test_repeated_catalog_merge_changes_nothing(spark, scratch, odd_root):
 
 def test_later_version_replaces_and_older_is_ignored(spark, scratch):
     from trackbase.plans.catalog_merge import PlaylistCatalog
-    catalog = PlaylistCatalog(spark, scratch, n_buckets=4)
-    catalog.build(records(spark, [dict(pid=1, modified_at=10, tracks=[entry("t1", artist="a1")]),
+    catalog = PlaylistCatalog(spark, scratch)
+    catalog.merge(records(spark, [dict(pid=1, modified_at=10, tracks=[entry("t1", artist="a1")]),
                                   dict(pid=2, modified_at=10, tracks=[entry("t2", artist="a1")])]))
     got = {r.table_name: tuple(r)[1:] for r in catalog.merge(records(spark, [
         dict(pid=1, modified_at=20, dataset="b", tracks=[entry("t3", artist="a2")]),

@@ -12,15 +12,15 @@ def pick_one_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> Data
     Per key it keeps the smallest whole payload among the rows whose payload
     columns are all non-null, or the smallest row overall when none is
     complete.  The payload columns always come together from one input row.
-    ``min`` over a struct is a partial aggregate, so a hot key is combined on
-    the map side before the shuffle, and the choice does not depend on the
-    partitioning.
+    Repeated rows go first, in a hash aggregate that combines a hot key on the
+    map side, so ``min`` over a struct sorts only the few variants of each key.
+    The choice does not depend on the partitioning.
     """
     incomplete = F.lit(False)
     for c in payload:
         incomplete = incomplete | F.col(c).isNull()
     packed = F.struct(incomplete.alias("_incomplete"), *[F.col(c) for c in payload])
-    return (df.groupBy(*keys).agg(F.min(packed).alias("_v"))
+    return (df.select(*keys, *payload).distinct().groupBy(*keys).agg(F.min(packed).alias("_v"))
             .select(*keys, *[F.col("_v")[c].alias(c) for c in payload]))
 
 

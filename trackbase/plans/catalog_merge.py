@@ -1,131 +1,93 @@
 """A persistent playlist catalog that takes each new delivery as an upsert.
 
 Instead of dropping and reloading the target for every dataset, the catalog
-keeps the latest version of every playlist.  Playlists and edges are stored
-partitioned by a hash bucket of ``pid``; a merge rewrites only the buckets
-of the playlists it changes.  Tracks and artists are insert-only and only
-receive their new ids.  Merging the same delivery twice changes nothing,
-because a version replaces the stored one only when it is strictly later.
+logs playlist versions.  A merge writes only the versions that win over the
+stored ones, and the tracks and artists they bring along, and shows all of it in
+one commit; no earlier file is touched.  The latest version of a playlist is
+the current one and holds its edges.  Merging the same delivery twice changes
+nothing, and neither does a merge that stops before its commit.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackbase.functions.records import version_rank_key
+from trackbase.plans.commits import CommittedTables
 
-N_BUCKETS = 64
+VERSION = ("pid long, name string, dataset string, slice_path string, modified_at long, landed_at timestamp, "
+           "vkey struct<m: long, l: long, s: string, n: int, nn: boolean, name: string, f: long>, "
+           "track_ids array<string>, artist_ids array<string>")
 
 
-def _bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("pid"), F.lit(n_buckets)).cast("int")
+def latest(versions: DataFrame) -> DataFrame:
+    """The version with the smallest order key of each pid."""
+    columns = [c for c in versions.columns if c != "pid"]
+    return (versions.groupBy("pid").agg(F.min_by(F.struct(*columns), "vkey").alias("v"))
+            .select("pid", "v.*"))
 
 
-def _versions(records: DataFrame) -> DataFrame:
+def versions_of(records: DataFrame) -> DataFrame:
     """Latest version per pid with its order key and distinct tracks and artists."""
-    per_record = records.where(F.col("pid").isNotNull()).select(
+    return latest(records.where(F.col("pid").isNotNull()).select(
         "pid", "name", "dataset", "slice_path", "modified_at", "landed_at",
         version_rank_key().alias("vkey"),
         F.array_distinct(F.filter("tracks.track_uri", lambda x: x.isNotNull())).alias("track_ids"),
-        F.array_distinct(F.filter("tracks.artist_uri", lambda x: x.isNotNull())).alias("artist_ids"))
-    packed = F.struct("name", "dataset", "slice_path", "modified_at", "landed_at", "vkey",
-                      "track_ids", "artist_ids")
-    return (per_record.groupBy("pid").agg(F.min_by(packed, F.col("vkey")).alias("v"))
-            .select("pid", "v.*"))
+        F.array_distinct(F.filter("tracks.artist_uri", lambda x: x.isNotNull())).alias("artist_ids")))
 
 
 class PlaylistCatalog:
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = N_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.n_buckets = n_buckets
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = CommittedTables(spark, root)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def _stage(self, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/_stage/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _overwrite_buckets(self, name: str, df: DataFrame) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pid_bucket").parquet(self.path(name)))
-
-    def build(self, records: DataFrame) -> None:
-        """Create the catalog from records: the latest version of each playlist."""
-        versions = _versions(records).withColumn("pid_bucket", _bucket(self.n_buckets))
-        versions = self._stage(versions)
-        versions.drop("track_ids", "artist_ids").write.mode("errorifexists") \
-            .partitionBy("pid_bucket").parquet(self.path("playlists"))
-        versions.select("pid", F.explode("track_ids").alias("track_id"), "pid_bucket") \
-            .write.mode("errorifexists").partitionBy("pid_bucket").parquet(self.path("edges"))
-        versions.select(F.explode("track_ids").alias("id")).distinct() \
-            .write.mode("errorifexists").parquet(self.path("tracks"))
-        versions.select(F.explode("artist_ids").alias("id")).distinct() \
-            .write.mode("errorifexists").parquet(self.path("artists"))
+        """``playlists``, ``edges``, ``tracks`` or ``artists`` as they are now."""
+        if name in ("tracks", "artists"):
+            return self.tables.read(name, "id string")
+        current = latest(self.tables.read("versions", VERSION))
+        if name == "edges":
+            return current.select("pid", F.explode("track_ids").alias("track_id"))
+        return current.drop("track_ids", "artist_ids")
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Upsert the latest versions in ``records``; returns per-table change counts."""
-        incoming = self._stage(_versions(records).withColumn("pid_bucket", _bucket(self.n_buckets)))
-        touched = incoming.select("pid_bucket").distinct()
-        current = self.read("playlists").join(touched, "pid_bucket", "left_semi")
-        cur_key = current.select("pid", F.col("vkey").alias("cur_vkey"))
-        decided = incoming.join(cur_key, "pid", "left").withColumn(
-            "action", F.when(F.col("cur_vkey").isNull(), F.lit("insert"))
-            .when(F.col("vkey") < F.col("cur_vkey"), F.lit("replace")))
-        applied = self._stage(decided.where(F.col("action").isNotNull()).drop("cur_vkey"))
-        changed_buckets = applied.select("pid_bucket").distinct()
-
-        old_edges = self.read("edges").join(changed_buckets, "pid_bucket", "left_semi")
-        new_edges_applied = applied.select("pid", F.explode("track_ids").alias("track_id"),
-                                           "pid_bucket")
-        kept_playlists = (current.join(changed_buckets, "pid_bucket", "left_semi")
-                          .join(applied.select("pid"), "pid", "left_anti"))
-        playlists_cols = [c for c in current.columns]
-        new_playlists = kept_playlists.select(*playlists_cols).unionByName(
-            applied.select(*playlists_cols))
-        kept_edges = old_edges.join(applied.select("pid"), "pid", "left_anti")
-        new_edges = kept_edges.unionByName(new_edges_applied.select(*kept_edges.columns))
-        edges_added = new_edges_applied.join(old_edges, ["pid", "track_id"], "left_anti")
-
-        new_tracks = (applied.select(F.explode("track_ids").alias("id")).distinct()
-                      .join(self.read("tracks"), "id", "left_anti"))
-        new_artists = (applied.select(F.explode("artist_ids").alias("id")).distinct()
-                       .join(self.read("artists"), "id", "left_anti"))
-
-        counts = {
-            "playlists": (applied.where(F.col("action") == "insert").count(),
-                          applied.where(F.col("action") == "replace").count()),
-            "edges": (self._stage(edges_added).count(), 0),
-        }
-        staged_tracks = self._stage(new_tracks)
-        staged_artists = self._stage(new_artists)
-        counts["tracks"] = (staged_tracks.count(), 0)
-        counts["artists"] = (staged_artists.count(), 0)
-        staged_playlists = self._stage(new_playlists)
-        staged_edges = self._stage(new_edges)
-        self._overwrite_buckets("playlists", staged_playlists)
-        self._overwrite_buckets("edges", staged_edges)
-        staged_tracks.write.mode("append").parquet(self.path("tracks"))
-        staged_artists.write.mode("append").parquet(self.path("artists"))
-
-        rows = []
-        for name in ["artists", "tracks", "playlists", "edges"]:
-            rows.append((name, counts[name][0], counts[name][1], self.read(name).count()))
-        return self.spark.createDataFrame(
-            rows, "table_name string, n_inserted bigint, n_replaced bigint, n_rows bigint")
+        incoming = versions_of(records)
+        stored = latest(self.tables.read("versions", VERSION).select("pid", "vkey", "track_ids")).select(
+            "pid", F.col("vkey").alias("old_key"), F.col("track_ids").alias("old_tracks"))
+        won = (incoming.join(stored, "pid", "left").where("old_key is null or vkey < old_key")
+               .withColumn("replaces", F.col("old_key").isNotNull())
+               .withColumn("new_edges", F.size(F.array_except("track_ids", F.coalesce(
+                   "old_tracks", F.expr("cast(array() as array<string>)"))))).drop("old_key", "old_tracks"))
+        folders = {"versions": self.tables.write(won)}
+        applied = self.tables.open(folders["versions"])
+        for name, ids in (("tracks", "track_ids"), ("artists", "artist_ids")):
+            new = applied.select(F.explode(ids).alias("id")).distinct().join(self.read(name), "id", "left_anti")
+            folders[name] = self.tables.write(new)
+        self.tables.commit(folders)
+
+        now = latest(self.tables.read("versions", VERSION).select("pid", "vkey", F.size("track_ids").alias("n")))
+        zero, one = F.lit(0), F.lit(1)
+        report = changes("playlists", applied.select((~F.col("replaces")).cast("int"), F.col("replaces").cast("int"), zero),
+                         now.select(zero, zero, one))
+        report = report.unionAll(changes("edges", applied.select("new_edges", zero, zero), now.select(zero, zero, "n")))
+        for name in ("tracks", "artists"):
+            new = self.tables.open(folders[name], schema="id string")
+            report = report.unionAll(changes(name, new.select(one, zero, zero), self.read(name).select(zero, zero, one)))
+        return report
+
+
+def changes(table: str, applied: DataFrame, held: DataFrame) -> DataFrame:
+    """``table_name, n_inserted, n_replaced, n_rows``: sums over rows of these three numbers."""
+    columns = ["n_inserted", "n_replaced", "n_rows"]
+    return (applied.unionAll(held).toDF(*columns)
+            .agg(*(F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in columns))
+            .select(F.lit(table).alias("table_name"), *columns))
 
 
 def merge_dataset_into_catalog(spark: SparkSession, records: DataFrame, root: str,
                                dataset: str) -> DataFrame:
     """Build the catalog from every dataset but ``dataset``, then merge ``dataset`` into it."""
     catalog = PlaylistCatalog(spark, root)
-    catalog.build(records.where(F.col("dataset") != F.lit(dataset)))
+    catalog.merge(records.where(F.col("dataset") != F.lit(dataset)))
     return catalog.merge(records.where(F.col("dataset") == F.lit(dataset)))

@@ -8,29 +8,35 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
+from trackbase.operators.constraints import ConstraintViolation
 from trackbase.plans import normalize
+from trackbase.plans.commits import CommittedTables
 from trackbase.plans.lake import Lake
-from trackbase.plans.loads import load_table
+from trackbase.plans.loads import load_tables
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
                                    write_partitioned)
 from trackbase.session import work_dir
 from trackbase.sources.tables import playlist_records, run_requests
 
 DEFAULT_DATASET = "first-10"
+INCREMENT_COLUMNS = ["slice_path", "playlist_id", "playlist_name", "track_id", "track_name", "artist_id",
+                     "artist_name", "dataset"]
 
 
-def _lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(spark, work_dir(spark, name))
+def _lake(spark: SparkSession, name: str, root: str | None = None) -> Lake:
+    return Lake(spark, root or work_dir(spark, name))
 
 
-def _target(spark: SparkSession, lake: Lake, key_columns: list[str] | None = None) -> SparkTarget:
-    return SparkTarget(spark, f"{lake.root}/target", key_columns=key_columns)
+def _target(spark: SparkSession, lake: Lake, key_columns: list[str] | None = None,
+            root: str | None = None) -> SparkTarget:
+    return SparkTarget(spark, root or f"{lake.root}/target", key_columns=key_columns)
 
 
 # -- the clean transform ---------------------------------------------------------------
@@ -95,55 +101,91 @@ def extract_edges(spark: SparkSession, root: str) -> DataFrame:
 
 # -- loads into the target ---------------------------------------------------------------
 
-def _load_chain(spark: SparkSession, root: str, dataset: str, names: list[str]) -> SparkTarget:
-    lake = _lake(spark, "load")
-    records = playlist_records(spark, root)
-    lake.write_clean_partition(clean_rows(records.where(F.col("dataset") == F.lit(dataset))),
-                               dataset)
-    tables = dedupe.extract_targets(lake.read_clean(dataset))
-    target = _target(spark, lake)
-    target.reset()
-    for name in names:
-        load_table(target, name, lake.stage(name, tables[name]))
-    return target
+def _load(spark: SparkSession, root: str, dataset: str, name: str, parents: list[str],
+          target_root: str | None) -> DataFrame:
+    """Append one table of a dataset to the target at ``target_root``, which holds its parents.
+
+    Without ``target_root`` the target is new, so the parents are loaded along.
+    """
+    clean = clean_rows(playlist_records(spark, root).where(F.col("dataset") == F.lit(dataset)))
+    tables = dedupe.extract_targets(clean)
+    target = SparkTarget(spark, target_root or work_dir(spark, f"load_{name}"))
+    load_tables(target, {n: tables[n] for n in ([] if target_root else parents) + [name]})
+    return target.read(name)
 
 
-def load_artists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
-    """Load the distinct artists of one dataset into a freshly created target."""
-    return _load_chain(spark, root, dataset, ["artists"]).read("artists")
+def load_artists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                 target_root: str | None = None) -> DataFrame:
+    """Append the distinct artists of one dataset to the target; refuses nulls and known keys."""
+    return _load(spark, root, dataset, "artists", [], target_root)
 
 
-def load_playlists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
-    """Load the distinct playlists of one dataset into a freshly created target."""
-    return _load_chain(spark, root, dataset, ["playlists"]).read("playlists")
+def load_playlists(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                   target_root: str | None = None) -> DataFrame:
+    """Append the distinct playlists of one dataset to the target; refuses nulls and known keys."""
+    return _load(spark, root, dataset, "playlists", [], target_root)
 
 
-def load_tracks(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
-    """Artists first, then tracks, each checked against what is already loaded."""
-    return _load_chain(spark, root, dataset, ["artists", "tracks"]).read("tracks")
+def load_tracks(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                target_root: str | None = None) -> DataFrame:
+    """Append the distinct tracks of one dataset to the target, which must know their artists."""
+    return _load(spark, root, dataset, "tracks", ["artists"], target_root)
 
 
-def load_edges(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
-    """Artists, playlists and tracks first, then the distinct playlist-track pairs."""
-    return _load_chain(spark, root, dataset,
-                       ["artists", "playlists", "tracks", "edges"]).read("edges")
+def load_edges(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+               target_root: str | None = None) -> DataFrame:
+    """Append the distinct playlist-track pairs to the target, which must know both ends."""
+    return _load(spark, root, dataset, "edges", ["artists", "playlists", "tracks"], target_root)
+
+
+def append_deliveries_to_target(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Append the curated deliveries to one lasting target, each whole or not at all.
+
+    Deliveries take turns in the order of their names, as each is judged by what
+    was loaded before it; the names and the report are all that the driver holds.
+    Returns ``dataset, status`` and the target's row counts after each turn.
+    """
+    entries = spark.read.parquet(f"{root}/curated_playlists.parquet").select(
+        "dataset", "playlist_id", F.col("title").alias("playlist_name"), F.explode("tracks").alias("e")).select(
+        "dataset", F.col("playlist_id").cast("int"), "playlist_name", F.col("e.track_uri").alias("track_id"),
+        "e.track_name", F.col("e.artist_uri").alias("artist_id"), "e.artist_name")
+    names = spark.read.parquet(f"{root}/curated_playlists.parquet").select("dataset").distinct().orderBy("dataset")
+    target = SparkTarget(spark, target_root or work_dir(spark, "deliveries"))
+    report, held = [], {r["table_name"]: r["n_rows"] for r in table_counts(target).collect()}
+    for (name,) in names.collect():
+        rows = entries.where(F.col("dataset") == F.lit(name))
+        status = "null value"
+        if rows.where(normalize.quarantine_reason().isNotNull()).isEmpty():
+            try:
+                load_tables(target, dedupe.extract_targets(rows))
+                status = "loaded"
+                held = {r["table_name"]: r["n_rows"] for r in table_counts(target).collect()}
+            except ConstraintViolation as refused:
+                if any(v.check != "primary key already loaded" for v in refused.violations):
+                    raise
+                status = "duplicate key"
+        report.append((name, status, *(held[t] for t in ("artists", "tracks", "playlists", "edges"))))
+    return spark.createDataFrame(report, "dataset string, status string, n_artists bigint, n_tracks bigint, "
+                                         "n_playlists bigint, n_edges bigint")
 
 
 # -- whole runs --------------------------------------------------------------------------
 
-def normalize_dataset(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
+def normalize_dataset(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                      lake_root: str | None = None, target_root: str | None = None) -> DataFrame:
     """One dataset to its clean partition and four checked targets; refuses invalid data."""
-    lake = _lake(spark, "normalize")
+    lake = _lake(spark, "normalize", lake_root)
     return normalize.normalize_dataset(spark, playlist_records(spark, root), lake, dataset,
-                                       _target(spark, lake))
+                                       _target(spark, lake, root=target_root))
 
 
 def normalize_dataset_with_quarantine(spark: SparkSession, root: str,
-                                      dataset: str = DEFAULT_DATASET) -> DataFrame:
+                                      dataset: str = DEFAULT_DATASET, lake_root: str | None = None,
+                                      target_root: str | None = None) -> DataFrame:
     """One dataset to the four targets, setting aside entries with a null value."""
-    lake = _lake(spark, "normalize_q")
+    lake = _lake(spark, "normalize_q", lake_root)
     return normalize.normalize_dataset_with_quarantine(
-        spark, playlist_records(spark, root), lake, dataset, _target(spark, lake))
+        spark, playlist_records(spark, root), lake, dataset, _target(spark, lake, root=target_root))
 
 
 def rerun_normalize_after_failure(spark: SparkSession, root: str,
@@ -161,11 +203,12 @@ def rerun_normalize_after_failure(spark: SparkSession, root: str,
     return normalize.normalize_dataset_with_quarantine(spark, records, lake, dataset, target)
 
 
-def normalize_all_datasets(spark: SparkSession, root: str) -> DataFrame:
+def normalize_all_datasets(spark: SparkSession, root: str, lake_root: str | None = None,
+                           target_root: str | None = None) -> DataFrame:
     """Every dataset in one run, into targets keyed by dataset."""
-    lake = _lake(spark, "normalize_all")
+    lake = _lake(spark, "normalize_all", lake_root)
     return normalize.normalize_all_datasets(spark, playlist_records(spark, root), lake,
-                                            _target(spark, lake, key_columns=["dataset"]))
+                                            _target(spark, lake, ["dataset"], target_root))
 
 
 def load_readiness(spark: SparkSession, root: str) -> DataFrame:
@@ -199,23 +242,24 @@ def incremental_clean_since(spark: SparkSession, root: str,
                             state_dir: str | None = None) -> DataFrame:
     """Clean only records landed strictly after the stored mark, then advance the mark.
 
-    The mark lives in ``<state_dir>/marks`` (``since`` is used while none is
-    stored).  Rows are appended to ``<state_dir>/clean`` partitioned by dataset;
-    the new mark is stored only after that write commits, so a crash in
-    between reprocesses rather than loses files.  Returns the rows processed.
+    Clean rows and marks are tables under ``state_dir`` that change in one
+    commit, so a run that stops earlier leaves neither and is simply repeated.
+    ``since`` is used while no mark is stored.  The new mark is the latest
+    landing time of all records read, with or without entries.  Returns the
+    rows processed.
     """
-    from trackbase.plans.increments import advance_mark, read_mark
-    state_dir = state_dir or work_dir(spark, "incremental")
-    mark = read_mark(spark, state_dir, since)
-    records = playlist_records(spark, root).where(F.col("landed_at") > F.lit(mark))
-    rows = clean_rows(records, extra=["slice_path", "landed_at"])
-    staged_path = f"{state_dir}/batches/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    rows.write.mode("errorifexists").parquet(staged_path)
-    batch = spark.read.parquet(staged_path)
-    batch.drop("landed_at").write.mode("append").partitionBy("dataset").parquet(f"{state_dir}/clean")
-    advance_mark(spark, state_dir, batch)
-    return batch.select("slice_path", "playlist_id", "playlist_name", "track_id", "track_name",
-                        "artist_id", "artist_name", "dataset")
+    tables = CommittedTables(spark, state_dir or work_dir(spark, "incremental"))
+    mark = tables.read("marks", "mark timestamp").agg(F.max("mark")).first()[0] or since
+    landed = playlist_records(spark, root).where(F.col("landed_at") > F.lit(mark))
+    newest = landed.agg(F.max("landed_at").alias("mark")).first()[0]
+    rows = clean_rows(landed.where(F.col("landed_at") <= F.lit(newest)), extra=["slice_path"])
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    if newest is None:
+        return spark.createDataFrame([], schema).select(*INCREMENT_COLUMNS)
+    folder = tables.write(rows, ["dataset"])
+    marks = tables.write(spark.createDataFrame([(newest,)], "mark timestamp"))
+    tables.commit({"clean": folder, "marks": marks})
+    return tables.open(folder, schema=schema).select(*INCREMENT_COLUMNS)
 
 
 # -- checks and quarantine -------------------------------------------------------------
@@ -282,7 +326,8 @@ def process_run_requests(spark: SparkSession, root: str, lake_root: str | None =
     requests = (run_requests(spark, root)
                 .orderBy("requested_at", "request_id")
                 .select("request_id", "dataset", "overwrite").collect())
-    known = {r["dataset"] for r in records.select("dataset").distinct().collect()}
+    asked = spark.createDataFrame([(r["dataset"],) for r in requests], "dataset string")
+    known = {r["dataset"] for r in records.select("dataset").join(asked, "dataset", "left_semi").distinct().collect()}
     lake = Lake(spark, lake_root) if lake_root else _lake(spark, "requests")
     target = _target(spark, lake)
     report = []
@@ -312,21 +357,20 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     must reject on its primary key with the counts unchanged; the counts are
     read back.
     """
-    lake = _lake(spark, "jdbc")
     records = playlist_records(spark, root)
     clean = clean_rows(records.where(F.col("dataset") == F.lit(dataset)))
     accepted, _ = normalize.split_quarantine(clean)
-    staged = lake.stage_all(dedupe.extract_targets(accepted))
     target = JdbcTarget(spark, url or derby_memory_url(), num_partitions=4, batch_size=2000)
-    target.reset()
-    for name in ["artists", "playlists", "tracks", "edges"]:
-        target.append(name, staged[name])
+    folders = target.stage(dedupe.extract_targets(accepted))
+    staged = target.staged(folders)
+    target.replace(folders)
     loaded = table_counts(target, ["artists", "tracks", "playlists", "edges"]).collect()
     if staged["artists"].limit(1).count():
         try:
             target.append("artists", staged["artists"])
-        except Exception:
-            pass
+        except Exception as exc:
+            if not re.search("duplicate key|unique constraint|primary key", str(exc), re.IGNORECASE):
+                raise
         else:
             raise RuntimeError("the database accepted artists twice; its primary key is missing")
     after = table_counts(target, ["artists", "tracks", "playlists", "edges"])
@@ -335,7 +379,6 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     return after
 
 
-
 def merge_dataset_into_catalog(spark: SparkSession, root: str,
                                dataset: str = DEFAULT_DATASET) -> DataFrame:
     """Upsert one delivery into a catalog built from all the other deliveries."""

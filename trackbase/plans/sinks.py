@@ -1,19 +1,23 @@
 """Writers: partitioned Parquet, catalog tables and JDBC databases.
 
 Target tables are written through a small ``Target`` interface with two
-implementations: Spark catalog tables stored as Parquet (``SparkTarget``) and
+implementations: Parquet folders that change together (``SparkTarget``) and
 a relational database reached over JDBC that enforces the constraints itself
-(``JdbcTarget``).  Both are only ever appended to after a reset, parents
-before children.
+(``JdbcTarget``).  Rows are staged, checked, and then replace a target's content
+or are appended to it.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackbase.plans.commits import CommittedTables
+from trackbase.session import work_dir
+
 TARGET_ORDER = ["artists", "playlists", "tracks", "edges"]
 TARGET_COLUMNS = {
     "artists": ["id", "name"],
@@ -55,46 +59,49 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     writer.save()
 
 
+def write_together(write, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """``write`` every table at once, as concurrent Spark jobs; returns where each went."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class SparkTarget:
-    """Target tables as Parquet-backed tables of one catalog database."""
+    """Target tables as Parquet folders under one location, which change together."""
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None,
-                 key_columns: list[str] | None = None):
+    def __init__(self, spark: SparkSession, location: str, key_columns: list[str] | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.database = database or f"trackbase_{uuid.uuid4().hex[:10]}"
         self.key_columns = key_columns or []
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
-                  f"LOCATION '{self.location}/_db'")
+        self.tables = CommittedTables(spark, location)
 
-    def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+    def schema(self, name: str) -> str:
+        number = {("playlists", "id"), ("edges", "playlist_id")}
+        return ", ".join(f"{c} {'int' if (name, c) in number else 'string'}"
+                         for c in self.key_columns + TARGET_COLUMNS[name])
 
-    def reset(self) -> None:
-        """Drop the four tables, children first, and create them empty."""
-        for name in reversed(TARGET_ORDER):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        types = {"id": "STRING", "name": "STRING", "artist_id": "STRING",
-                 "track_id": "STRING", "playlist_id": "INT", "dataset": "STRING"}
-        for name in TARGET_ORDER:
-            cols = self.key_columns + TARGET_COLUMNS[name]
-            if name == "playlists":
-                ddl = ", ".join(f"`{c}` {'INT' if c == 'id' else types[c]}" for c in cols)
-            else:
-                ddl = ", ".join(f"`{c}` {types[c]}" for c in cols)
-            path = f"{self.location}/{name}-{uuid.uuid4().hex[:8]}"
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet "
-                           f"LOCATION '{path}'")
-
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+    def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write tables next to the current ones without showing them yet; returns their folders."""
+        def write(name: str, df: DataFrame) -> str:
+            return self.tables.write(df.select(*self.key_columns, *TARGET_COLUMNS[name]))
+
+        return write_together(write, tables)
+
+    def staged(self, folders: dict[str, str]) -> dict[str, DataFrame]:
+        return {name: self.tables.open(folder, schema=self.schema(name)) for name, folder in folders.items()}
+
+    def replace(self, folders: dict[str, str]) -> None:
+        """Make staged tables the target's content, all at once and without copying them."""
+        self.tables.commit(folders, replace=True)
 
     def append(self, name: str, df: DataFrame) -> None:
-        cols = self.key_columns + TARGET_COLUMNS[name]
-        df.select(*cols).write.mode("append").insertInto(f"{self.database}.{name}")
+        self.append_staged(self.stage({name: df}))
+
+    def append_staged(self, folders: dict[str, str]) -> None:
+        """Add staged rows to their tables, all at once."""
+        self.tables.commit(folders)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        return self.tables.read(name, self.schema(name))
 
 
 def derby_memory_url(name: str | None = None) -> str:
@@ -106,20 +113,23 @@ def derby_memory_url(name: str | None = None) -> str:
     return f"jdbc:derby:memory:{name or 'trackbase_' + uuid.uuid4().hex[:10]};create=true"
 
 
-# DDL of the target model; quoted lower-case names so Spark's name-matched
-# inserts find the columns.
-JDBC_DDL = {
-    "artists": 'CREATE TABLE artists ("id" VARCHAR(512) NOT NULL PRIMARY KEY, '
-               '"name" VARCHAR(8000) NOT NULL)',
-    "playlists": 'CREATE TABLE playlists ("id" INTEGER NOT NULL PRIMARY KEY, '
-                 '"name" VARCHAR(8000) NOT NULL)',
-    "tracks": 'CREATE TABLE tracks ("id" VARCHAR(512) NOT NULL PRIMARY KEY, '
-              '"name" VARCHAR(8000) NOT NULL, '
-              '"artist_id" VARCHAR(512) NOT NULL REFERENCES artists ("id"))',
-    "edges": 'CREATE TABLE edges ("track_id" VARCHAR(512) NOT NULL REFERENCES tracks ("id"), '
-             '"playlist_id" INTEGER NOT NULL REFERENCES playlists ("id"), '
-             'PRIMARY KEY ("track_id", "playlist_id"))',
-}
+def jdbc_ddl(url: str) -> dict[str, str]:
+    """Statements that create the target model in the database behind ``url``.
+
+    Names are quoted in lower case so that Spark's inserts, matched by name,
+    find the columns.  Text has no length limit, except in Derby, which can
+    only index text of a declared length and gets its longest.
+    """
+    text = "VARCHAR(32672)" if url.startswith("jdbc:derby:") else "TEXT"
+    return {
+        "artists": f'CREATE TABLE artists ("id" {text} NOT NULL PRIMARY KEY, "name" {text} NOT NULL)',
+        "playlists": f'CREATE TABLE playlists ("id" INTEGER NOT NULL PRIMARY KEY, "name" {text} NOT NULL)',
+        "tracks": f'CREATE TABLE tracks ("id" {text} NOT NULL PRIMARY KEY, "name" {text} NOT NULL, '
+                  f'"artist_id" {text} NOT NULL REFERENCES artists ("id"))',
+        "edges": f'CREATE TABLE edges ("track_id" {text} NOT NULL REFERENCES tracks ("id"), '
+                 '"playlist_id" INTEGER NOT NULL REFERENCES playlists ("id"), '
+                 'PRIMARY KEY ("track_id", "playlist_id"))',
+    }
 
 
 class JdbcTarget:
@@ -139,8 +149,8 @@ class JdbcTarget:
         Uses the reader's ``sessionInitStatement``, which runs a statement right
         after the connection opens, followed by a one-row probe query.
         """
-        reader = (self.spark.read.format("jdbc").option("url", self.url)
-                  .option("query", "SELECT 1 AS one FROM SYSIBM.SYSDUMMY1")
+        probe = "SELECT 1 AS one" + " FROM SYSIBM.SYSDUMMY1" * self.url.startswith("jdbc:derby:")
+        reader = (self.spark.read.format("jdbc").option("url", self.url).option("query", probe)
                   .option("sessionInitStatement", statement))
         for k, v in self.properties.items():
             reader = reader.option(k, v)
@@ -150,8 +160,10 @@ class JdbcTarget:
         try:
             self.read(name).limit(0).collect()
             return True
-        except Exception:
-            return False
+        except Exception as exc:
+            if "does not exist" in str(exc):
+                return False
+            raise
 
     def reset(self) -> None:
         """Drop the four tables, children first, then create them parents first."""
@@ -159,7 +171,29 @@ class JdbcTarget:
             if self._table_exists(name):
                 self.execute(f"DROP TABLE {name}")
         for name in TARGET_ORDER:
-            self.execute(JDBC_DDL[name])
+            self.execute(jdbc_ddl(self.url)[name])
+
+    def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write tables to the checkpoint folder, so that checks and inserts read the same rows."""
+        def write(name: str, df: DataFrame) -> str:
+            path = work_dir(self.spark, f"staged-{name}")
+            df.select(*TARGET_COLUMNS[name]).write.parquet(path)
+            return path
+
+        return write_together(write, tables)
+
+    def staged(self, folders: dict[str, str]) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(path) for name, path in folders.items()}
+
+    def replace(self, folders: dict[str, str]) -> None:
+        """Recreate the four tables and insert staged rows, parents first.
+
+        The inserts of many tasks can't share a transaction: a run that stops
+        part-way leaves a partly loaded database, which the next run replaces.
+        """
+        self.reset()
+        for name, rows in sorted(self.staged(folders).items(), key=lambda item: TARGET_ORDER.index(item[0])):
+            self.append(name, rows)
 
     def append(self, name: str, df: DataFrame) -> None:
         write_jdbc(df.select(*TARGET_COLUMNS[name]), self.url, name, self.properties,
@@ -172,23 +206,6 @@ class JdbcTarget:
         return reader.load()
 
 
-def refresh_tables(tables: dict[str, DataFrame], target, stop_after: str | None = None) -> DataFrame:
-    """Full refresh: drop the four target tables (children first), recreate them and
-    append ``tables`` parents first (artists, playlists, tracks, edges).
-
-    Check the tables before calling this; a failure part-way leaves a partly
-    loaded target that the next refresh replaces.  ``stop_after`` stops right
-    after loading the named table, as a crash would.  Returns ``table_name,
-    n_rows`` read back from the target.
-    """
-    target.reset()
-    for name in TARGET_ORDER:
-        target.append(name, tables[name])
-        if stop_after == name:
-            raise InterruptedError(f"stopped after loading {name}")
-    return table_counts(target)
-
-
 def table_counts(target, names: list[str] | None = None) -> DataFrame:
     """``table_name, n_rows`` for the target tables, read back from the target."""
     names = names or TARGET_ORDER

@@ -208,7 +208,7 @@ def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
         state.remove()
         yield pd.DataFrame({"day": [day], "n_records": [count], "is_final": [True]})
         return
-    watermark = state.getCurrentWatermarkMs()
+    watermark = state.getCurrentWatermarkMs() + 1000 * (state.getCurrentWatermarkMs() > 0)
     counted = 0
     for batch in batches:
         ms = batch["modified_at"].astype("int64") * 1000
@@ -233,7 +233,9 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     whatever the session time zone.
 
     The watermark of a micro-batch is the greatest edit time of all earlier
-    batches minus ``delay``; a record below it is dropped.  A day's counter is
+    batches minus ``delay``; a record below it is dropped.  Spark also drops what
+    lies exactly on its watermark, so it is told one second more, the unit of edit
+    times.  A day's counter is
     kept in state until the watermark passes the day's end, then emitted as
     final and removed, so state holds only the days still open.  Every change
     of a counter is logged with ``is_final``, so the table shows closed days
@@ -241,7 +243,7 @@ def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str
     """
     timed = (records.where(F.col("modified_at").isNotNull())
              .withColumn("event_time", F.timestamp_seconds("modified_at"))
-             .withWatermark("event_time", delay)
+             .withWatermark("event_time", f"{delay} 1 second")
              .withColumn("day", F.date_from_unix_date(F.floor(F.col("modified_at") / 86400).cast("int"))))
     counts = timed.select("day", "modified_at", "event_time").groupBy("day").applyInPandasWithState(
         _count_day, "day date, n_records long, is_final boolean", "n long", "update",
