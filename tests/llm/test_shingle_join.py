@@ -76,6 +76,14 @@ def test_one_document_of_a_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 4]
 
 
+def test_missing_and_repeated_ids_group_nothing(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    docs = spark.createDataFrame([(None, texts[0], None, 1), (None, texts[1], None, 2), (7, texts[2], None, 3),
+                                  (7, texts[3], None, 4), (7, texts[3] + " end", None, 5)], SCHEMA)
+    kept = [r.text.removesuffix(" end") for r in shingle_join.drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == texts
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shingle_join.near_duplicates(docs).count() == 0

@@ -301,14 +301,16 @@ def without_bounded(pairs: DataFrame, compared: DataFrame, percent: int) -> Data
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 75) -> DataFrame:
-    """``id, text_key, n_shingles, node, component_id``, one row per row of ``docs``.
+    """``id, text_key, n_shingles, node, component, component_id``, one row per row of ``docs``.
 
     A document's set holds its distinct shingles of ``width`` words (tokens
     between ASCII white space, A-Z lower-cased); a shorter text is one shingle,
     and null, empty and blank texts have none and link with nothing.  Documents
     link when their sets' Jaccard similarity is at least ``percent`` / 100, and
     ``component_id`` is the smallest id that links reach (null only where no
-    member has an id).  Repeated rows are members like any other.
+    member has an id).  Ids may be missing or repeated, so only ``component`` tells
+    components apart; it is null without shingles.  Repeated rows are members like
+    any other.
     """
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"),
@@ -333,9 +335,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = rows.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = members.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     return (members.where("n_shingles > 0").join(names, "component")
-            .select("id", "text_key", "n_shingles", "node", "component_id")
+            .select("id", "text_key", "n_shingles", "node", "component", "component_id")
             .unionAll(members.where("n_shingles = 0").select(
-                "id", "text_key", "n_shingles", "node", F.col("id").alias("component_id"))))
+                "id", "text_key", "n_shingles", "node", F.lit(None).cast("long").alias("component"),
+                F.col("id").alias("component_id"))))
 
 
 def spark_arrow(own: DataFrame) -> pa.DataType:
@@ -345,7 +348,7 @@ def spark_arrow(own: DataFrame) -> pa.DataType:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of near duplicates (the smallest id), and all without shingles."""
     found = near_duplicates(docs, id_col, text_col)
-    first = found.where("n_shingles > 0").groupBy("component_id").agg(
+    first = found.where("n_shingles > 0").groupBy("component").agg(
         F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_key")).alias("k")).select("k.id", "k.text_key")
     keys = first.unionAll(found.where("n_shingles = 0").select("id", "text_key"))
     return keep_documents(docs, keys, id_col, text_col)
