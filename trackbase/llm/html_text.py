@@ -28,6 +28,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
         "th": ({"td", "th"}, {"table", "tr"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
         **{t: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")}}
+#: What can stand in a head; any other start tag, and text, ends one that is still open.
+HEAD = set("title meta link style script base noscript template".split())
 SHIELDS = {"table", "td", "th", "li", "body"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -68,6 +70,8 @@ class Renderer(HTMLParser):
         self.flows, self.tables, self.lists = [Flow()], [], []
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self.end_head()
         if tag in ENDS:
             self.end_implied(*ENDS[tag])
         elif tag in SPACED or tag in LINED:
@@ -109,9 +113,15 @@ class Renderer(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.flows[-1].add(data, any(tag == "pre" for tag, _ in self.open[-3:]))
 
+    def end_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.end_through("head")
+
     def edge(self, tag):
         nested = tag in ("ul", "ol") and len(self.lists) > 0
         if tag in SPACED or tag in LINED:
