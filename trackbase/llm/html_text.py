@@ -66,7 +66,8 @@ class Flow:
 class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        #: Open elements: tag, whether it is hidden, and whether its blanks are kept.
+        self.open: list[tuple[str, bool, bool]] = []
         self.flows, self.tables, self.lists = [Flow()], [], []
 
     def handle_starttag(self, tag, attrs):
@@ -84,7 +85,7 @@ class Renderer(HTMLParser):
             if not hidden and tag in ("br", "hr"):
                 flow.end_line(min(flow.breaks + 1, 2) if tag == "br" else 2)
             return
-        self.open.append((tag, hidden))
+        self.open.append((tag, hidden, tag == "pre" or bool(self.open and self.open[-1][2])))
         if hidden:
             return
         self.edge(tag)
@@ -105,7 +106,7 @@ class Renderer(HTMLParser):
             self.flows.append(Flow())
 
     def handle_endtag(self, tag):
-        for tag_open, _ in reversed(self.open):
+        for tag_open, *_ in reversed(self.open):
             if tag_open == tag:
                 self.end_through(tag)
                 return
@@ -116,7 +117,7 @@ class Renderer(HTMLParser):
         if data.strip(" \t\n\r\f"):
             self.end_head()
         if not (self.open and self.open[-1][1]):
-            self.flows[-1].add(data, any(tag == "pre" for tag, _ in self.open[-3:]))
+            self.flows[-1].add(data, bool(self.open and self.open[-1][2]))
 
     def end_head(self):
         if self.open and self.open[-1][0] == "head":
@@ -137,7 +138,7 @@ class Renderer(HTMLParser):
 
     def end_through(self, tag):
         while self.open:
-            last, hidden = self.open.pop()
+            last, hidden, _ = self.open.pop()
             if not hidden:
                 self.leave(last)
             if last == tag:
