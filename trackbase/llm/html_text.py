@@ -33,7 +33,7 @@ HEAD = set("title meta link style script base noscript template".split())
 SHIELDS = {"table", "td", "th", "li", "body"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-#: A table with a longer cell, or one of several lines, is page layout: its cells follow each other.
+#: Columns grow no wider than this; what follows a longer cell in its row begins below it.
 WIDEST_CELL = 80
 
 
@@ -158,11 +158,36 @@ class Renderer(HTMLParser):
 
 
 def table_lines(rows: list[list[str]]) -> list[str]:
-    """Rows with each column padded to its widest cell."""
-    if any(len(cell) > WIDEST_CELL or "\n" in cell for row in rows for cell in row):
+    """Rows with every cell at its column's place, on as many lines as it has.
+
+    A table of one column is page layout: its cells just follow each other.
+    """
+    if max(map(len, rows), default=0) < 2:
         return [cell for row in rows for cell in row if cell]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(widths[i]) for i, cell in enumerate(row)).rstrip() for row in rows]
+    table = [[cell.split("\n") for cell in row] for row in rows]
+    widths = [0] * max(map(len, table))
+    for row in table:
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], *(len(line) for line in cell if len(line) <= WIDEST_CELL), 0)
+    return [line for row in table for line in row_lines(row, widths)]
+
+
+def row_lines(row: list[list[str]], widths: list[int]) -> list[str]:
+    lines: list[list[str]] = []
+    ends: list[int] = []
+    top = place = 0
+    for cell, width in zip(row, widths):
+        for at, text in enumerate(cell, top):
+            if at == len(lines):
+                lines.append([])
+                ends.append(0)
+            if text:
+                lines[at] += [" " * (place - ends[at]), text]
+                ends[at] = place + len(text)
+        if any(len(text) > width for text in cell):
+            top = len(lines)
+        place += width + 2
+    return ["".join(line).rstrip() for line in lines]
 
 
 def render(html: str | None) -> str:
