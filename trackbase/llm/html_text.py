@@ -18,11 +18,14 @@ from pyspark.sql.types import StringType
 from trackbase.llm.common import table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-INVISIBLE = set("head script style template noscript title datalist svg math iframe object video audio canvas".split())
+INVISIBLE = set("""head script style template noscript title datalist iframe object video audio canvas
+    annotation annotation-xml desc defs metadata""".split())
 #: Blocks with an empty line around them, and blocks that just begin a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre figure ul ol dl table hr".split())
 LINED = set("""html body div section article header footer main nav aside address form fieldset li dt dd tr caption
     details summary figcaption legend option center""".split())
+#: Parts of diagrams and formulas with a line of their own; unlike blocks, they end no paragraph.
+PLACED = {"text", "mtr"}
 #: What a start tag ends when it is still open, and the elements that shield it.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
@@ -85,10 +88,15 @@ class Renderer(HTMLParser):
             if not hidden and tag in ("br", "hr"):
                 flow.end_line(min(flow.breaks + 1, 2) if tag == "br" else 2)
             return
+        parent = self.open[-1][0] if self.open else ""
         self.open.append((tag, hidden, tag == "pre" or bool(self.open and self.open[-1][2])))
         if hidden:
             return
         self.edge(tag)
+        if parent in ("mfrac", "mtr"):
+            flow.space = True
+        elif tag == "tspan" and "x" in attrs:
+            flow.end_line(1)
         if tag in ("ul", "ol"):
             self.lists.append(0 if tag == "ol" else None)
         elif tag == "li":
@@ -127,6 +135,8 @@ class Renderer(HTMLParser):
         nested = tag in ("ul", "ol") and len(self.lists) > 0
         if tag in SPACED or tag in LINED:
             self.flows[-1].end_line(2 if tag in SPACED and not nested else 1)
+        elif tag in PLACED:
+            self.flows[-1].end_line(1)
 
     def end_implied(self, ended, shields):
         for at in range(len(self.open) - 1, -1, -1):
