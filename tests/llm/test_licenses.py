@@ -4,7 +4,7 @@ from trackbase.llm import licenses
 
 SCHEMA = "word string, text string, doc_id long, block int"
 TEXTS = ["The MIT license. Mit\n--License and the apache LICENSE, general public license", "summit license mit licenses",
-         None, "", "x " * 50000 + "mit license", "Licensed under CC BY-NC 4.0.\nother", "É mit license é",
+         None, "", "x " * 50000 + "mit license", "\n" * 50000 + "licensed under\ncc by 4.0", "Licensed under CC BY-NC 4.0.\nother", "É mit license é",
          "licensed under cc by", "Released today under the  MIT-license!", "general  public license general public license",
          "Redistribution and use, in source and binary forms: with modification are permitted or without"]
 
@@ -38,5 +38,19 @@ def test_phrases_and_notices_equal_a_direct_search(spark):
         assert [(n.block, n.label) for n in r.notices] == contained(text), r.id
 
 
+def test_wrapped_notices_are_found(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without{}modification, are permitted provided that the"
+           "{}following conditions are met:")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public{}License, v. 2.0. If a copy of the MPL was not"
+           "{}distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.")
+    breaks = ["\n", "\r\n", "\n * ", "\n# "]
+    texts = [notice.format(b, b) for notice in (bsd, mpl) for b in breaks]
+    texts += [bsd.format(b, b) for b in ("\n\n", "\r\n\r\n", "\n *\n * ")]
+    texts += ['"Fahren Sie mit."\nLicensed under the Apache License, Version 2.0']
+    docs = spark.createDataFrame([("w", text, i, None) for i, text in enumerate(texts)], SCHEMA)
+    found = {r.id: [n.label for n in r.notices] for r in licenses.find_notices(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [["bsd"]] * 4 + [["mpl"]] * 4 + [[]] * 3 + [["apache"]]
+
+
 def test_empty_table(spark):
     assert licenses.find_notices(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -1,10 +1,11 @@
 """License notices in documents, found by an exact set-similarity join.
 
-Every block of text (a line or sentence) is compared with notice templates as
-sets of words.  The words of the templates are ordered by how many documents
-hold them, rarest first; a block can only contain enough of a template when the
-rarest few words of both meet, early enough to leave room for the rest.  Nearly
-all documents hold no such word and are done after one regular expression.
+Every block of text (a sentence or paragraph, however its lines are wrapped) is
+compared with notice templates as sets of words.  The words of the templates are
+ordered by how many documents hold them, rarest first; a block can only contain
+enough of a template when the rarest few words of both meet, early enough to
+leave room for the rest.  Nearly all documents hold no such word and are done
+after one regular expression.
 """
 
 from __future__ import annotations
@@ -36,7 +37,11 @@ TEMPLATES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc0", "dedicated to the public domain under CC0 1.0 Universal"),
 ]
-BLOCK_END = r"[\n\r]+|(?<=[.!?;])[ \t]+"
+SIGN = r"[\x00-\x09\x0B\x0C\x0E-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+BREAK = r"(?:\r\n?+|\n)"
+#: Blocks end after sentences (quotes and brackets may close them) and at lines without words, such as
+#: the empty lines of a comment.
+BLOCK_END = rf"[.!?;](?:{SIGN}{{0,9}}+{BREAK}|[ \t]+)|{BREAK}(?:{SIGN}*+{BREAK})++"
 
 
 def words(text: Column) -> Column:
