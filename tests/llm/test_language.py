@@ -1,3 +1,5 @@
+import zlib
+
 from trackbase.llm import language
 
 PAGES = "page_id long, url string, html string, declared string"
@@ -19,6 +21,17 @@ def test_evidence_is_fused(spark):
     assert all(0 < r.probability <= 1 for r in got)
 
 
+def test_rare_languages_keep_all_their_texts(spark):
+    rows = [("en", f"the cat number {i}") for i in range(3000)] + [("is", f"kötturinn{i} og") for i in range(5)]
+    rows += [("fo", "ketta og hundur")] * 40
+    texts = spark.createDataFrame(rows, "lang string, text string")
+    languages, model = language.word_model(texts, max_rows=10)
+    assert languages == ["en", "fo", "is"]
+    at = [zlib.crc32(f"kötturinn{i}".encode()) % language.BUCKETS for i in range(5)]
+    assert (model[2, at] > model[2].min()).all()
+    assert language.word_model(texts, max_rows=10, least_rows=1)[0] == languages
+
+
 def test_without_examples_or_pages(spark):
     none = spark.createDataFrame([], "lang string, text string")
     pages = spark.createDataFrame([(1, "http://a.b/", "<p>x", None)], PAGES)

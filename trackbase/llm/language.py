@@ -22,17 +22,28 @@ from trackbase.llm.quality import WORDS
 from trackbase.session import materialize
 
 BUCKETS = 1 << 16
+#: Places that texts are dealt to by their hash; a sample takes the first ones.
+PLACES = 1_000_000_000
 #: Words of evidence that a text counts for at most, as neighbouring words aren't independent.
 TEXT_WEIGHT = 20
 #: Pages that a group's parent counts for in its smoothed distribution.
 PRIOR_PAGES = 5.0
 
 
-def word_model(texts: DataFrame, max_rows: int = 10_000) -> tuple[list[str], np.ndarray]:
-    """Languages, and log probabilities of hashed words, from about ``max_rows`` rows of ``texts(lang, text)``."""
-    known = texts.where("lang is not null and text is not null")
-    share = min(1.0, max_rows / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+def word_model(texts: DataFrame, max_rows: int = 10_000, least_rows: int = 1_000) -> tuple[list[str], np.ndarray]:
+    """Languages, and log probabilities of hashed words, from a sample of ``texts(lang, text)``.
+
+    The sample holds about ``max_rows`` texts, and more where a language would
+    have fewer than ``least_rows``: a rarer one keeps all its texts.
+    """
+    known = texts.where("lang is not null and text is not null").withColumn(
+        "place", F.pmod(F.xxhash64("text"), F.lit(PLACES)))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    share = max_rows / max(sum(r.n for r in sizes), 1)
+    # The first place is always taken, so many copies of one text can't all be left out.
+    ends = [(r.lang, max(r.first + 1, int(min(1.0, max(share, least_rows / r.n)) * PLACES))) for r in sizes]
+    ends = texts.sparkSession.createDataFrame(ends, "lang string, end long")
+    chosen = known.join(F.broadcast(ends), "lang").where("place < end")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{WORD}+"), F.lit(0)))
     rows = (chosen.select("lang", words.alias("word")).groupBy("lang", (F.crc32("word") % BUCKETS).alias("bucket"))
             .count().collect())
