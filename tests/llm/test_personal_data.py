@@ -47,6 +47,18 @@ def test_contexts_of_seeds_reveal_other_identifiers(spark):
     assert found[51] == [] and len(found[3]) == 1
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    # Made-up addresses and account names: only the first context holds addresses, the second shares accounts
+    # with it, and the third shares accounts with the second alone.
+    texts = [f"please write to user{i}@mail.example or not" for i in range(12)]
+    texts += [f"please write to account_{i} soon" for i in range(6)]
+    texts += [f"signed in as account_{i} today" for i in range(12)]
+    texts += [f"profile page of account_{i} here" for i in range(6, 13)] + ["it weighs about 1234567 grams"]
+    docs = spark.createDataFrame([(None, text, i, 1) for i, text in enumerate(texts)], SCHEMA)
+    found = {r.id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [[0]] * 12 + [[4]] * 25 + [[]]
+
+
 def test_list_and_empty_table(spark):
     spans = F.expr("array(struct(1 as start, 3 as kind, 9 as end), struct(4 as start, 0 as kind, 5 as end))")
     assert spark.range(1).select(personal_data.listed(spans)).first()[0] == "phone:1:9,email:4:5"

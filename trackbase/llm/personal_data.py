@@ -81,17 +81,29 @@ def trusted_patterns(mentions: DataFrame, rounds: int = 3, least_seeds: int = 5,
 
     ``mentions(pattern, instance, seed)``.  A pattern scores the mean of its
     distinct instances, an instance that is no seed the mean of its patterns;
-    scores start from the seeds and pass back and forth ``rounds`` times.
+    scores start from the seeds and pass back and forth ``rounds`` times.  One
+    with enough seeds and ``score`` is trusted, and the instances it introduces
+    that score as much are seeds from then on, until no pattern is added.
     """
     edges = materialize(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "context-edges")
-    instances = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("worth"))
-    for _ in range(rounds):
-        patterns = (edges.join(instances, "instance").groupBy("pattern")
-                    .agg(F.avg("worth").alias("worth"), F.sum(F.col("seed").cast("long")).alias("seeds")))
-        patterns = materialize(patterns, "context-patterns")
-        instances = (edges.join(patterns.select("pattern", "worth"), "pattern").groupBy("instance")
-                     .agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("worth")).alias("worth")))
-    return patterns.where((F.col("worth") >= score) & (F.col("seeds") >= least_seeds)).select("pattern")
+    known = 0
+    while True:
+        instances = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("worth"))
+        for _ in range(rounds):
+            patterns = (edges.join(instances, "instance").groupBy("pattern")
+                        .agg(F.avg("worth").alias("worth"), F.sum(F.col("seed").cast("long")).alias("seeds")))
+            patterns = materialize(patterns, "context-patterns")
+            instances = (edges.join(patterns.select("pattern", "worth"), "pattern").groupBy("instance")
+                         .agg(F.when(F.max("seed"), 1.0).otherwise(F.avg("worth")).alias("worth")))
+        trusted = patterns.where((F.col("worth") >= score) & (F.col("seeds") >= least_seeds)).select("pattern")
+        count = trusted.count()
+        if count == known:
+            return trusted
+        known = count
+        found = (edges.join(trusted, "pattern").select("instance").distinct()
+                 .join(instances.where(F.col("worth") >= score), "instance", "left_semi"))
+        edges = materialize(edges.join(found.withColumn("found", F.lit(True)), "instance", "left").select(
+            "pattern", "instance", (F.col("seed") | F.coalesce("found", F.lit(False))).alias("seed")), "context-edges")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **bootstrap) -> DataFrame:
