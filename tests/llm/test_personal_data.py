@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -63,3 +64,24 @@ def test_list_and_empty_table(spark):
     spans = F.expr("array(struct(1 as start, 3 as kind, 9 as end), struct(4 as start, 0 as kind, 5 as end))")
     assert spark.range(1).select(personal_data.listed(spans)).first()[0] == "phone:1:9,email:4:5"
     assert personal_data.find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_registered_columns_equal_plain_patterns(spark, scratch):
+    docs = spark.createDataFrame([("", t, i, 1) for i, t in enumerate(TEXTS)], SCHEMA)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for row in personal_data.document_personal_data(spark, scratch).collect():
+        spans = expected(TEXTS[row.doc_id])
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(k == n for _, k, _ in spans) for n in range(4)]
+        listed = ",".join(f"{personal_data.KINDS[k]}:{start}:{end}" for start, k, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_hidden_seeds_come_back_by_their_context(spark):
+    # Made-up handles: a third of the addresses lose their @ and can only be known by the words before them.
+    texts = [f"{('reach me under', 'my login is', 'send it to')[i % 3]} person{i}{'@' if i % 9 < 6 else '-at-'}mail.example thanks"
+             for i in range(90)] + [f"item number {i}00{i}77 costs little" for i in range(40)]
+    docs = spark.createDataFrame([("", t, i, 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    hidden = [i for i in range(90) if i % 9 >= 6]
+    assert sum(found[i] == [4] for i in hidden) / len(hidden) >= 0.9
+    assert not any(found[i] for i in range(90, 130))

@@ -136,10 +136,14 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])), ",")
 
 
+def number_of(kind: int) -> Column:
+    """How many spans of a kind a row has."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document, over the whole table."""
     found = find_personal_data(table(spark, root, "documents"))
     fixed = F.filter("spans", lambda s: s["kind"] < KINDS.index("context"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(fixed), 256).alias("base_sha256"),
+    return found.select(F.col("id").alias("doc_id"), *map(number_of, range(4)), F.sha2(listed(fixed), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
