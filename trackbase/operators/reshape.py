@@ -36,7 +36,7 @@ def flatten_playlists(records: DataFrame) -> DataFrame:
 
 
 def relationalize(records: DataFrame, array_col: str = "tracks",
-                  key_col: str = "record_key", checkpoint: bool = True) -> dict[str, DataFrame]:
+                  key_col: str = "record_key") -> dict[str, DataFrame]:
     """Split nested records into a parent table and a child table for one array column.
 
     The parent (``root``) keeps every record with its scalar columns and a
@@ -44,15 +44,15 @@ def relationalize(records: DataFrame, array_col: str = "tracks",
     array element with the same key, the 0-based ``idx`` and the element's
     fields.  Identical repeated records get distinct keys.
 
-    The keyed records are written once to the shared checkpoint folder, so
-    both tables see the very same keys whenever they are evaluated (a
-    generated id is not stable across re-evaluation).
+    Records read from files bring the key along (``sources.tables.with_row_keys``),
+    and each table then reads only its own columns.  Others are written once to the
+    shared checkpoint folder, so that both tables see the very same keys.
     """
-    keyed = records.withColumn(key_col, F.monotonically_increasing_id())
-    if checkpoint:
-        keyed = materialize(keyed, "relationalize")
+    keyed = records
+    if key_col not in records.columns:
+        keyed = materialize(records.withColumn(key_col, F.monotonically_increasing_id()), "relationalize")
     element = records.schema[array_col].dataType
-    scalar_cols = [f.name for f in records.schema.fields if f.name != array_col]
+    scalar_cols = [f.name for f in records.schema.fields if f.name not in (array_col, key_col)]
     root = keyed.select(key_col, *scalar_cols)
     child = keyed.select(key_col, F.posexplode(array_col).alias("idx", "_e"))
     fields = element.elementType.fieldNames() if isinstance(element.elementType, T.StructType) else []

@@ -23,7 +23,7 @@ from trackbase.plans.loads import load_tables
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
                                    write_partitioned)
 from trackbase.session import work_dir
-from trackbase.sources.tables import playlist_records, run_requests
+from trackbase.sources.tables import playlist_records, run_requests, with_row_keys
 
 DEFAULT_DATASET = "first-10"
 INCREMENT_COLUMNS = ["slice_path", "playlist_id", "playlist_name", "track_id", "track_name", "artist_id",
@@ -60,17 +60,17 @@ def flatten_all_datasets(spark: SparkSession, root: str) -> DataFrame:
 
 def relationalize_root(spark: SparkSession, root: str) -> DataFrame:
     """Parent table of the split: each record's scalar fields and its ``record_key``."""
-    return reshape.relationalize(playlist_records(spark, root))["root"]
+    return reshape.relationalize(with_row_keys(playlist_records(spark, root)))["root"]
 
 
 def relationalize_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Child table of the split: one row per element of each record's tracks array."""
-    return reshape.relationalize(playlist_records(spark, root))["root_tracks"]
+    return reshape.relationalize(with_row_keys(playlist_records(spark, root)))["root_tracks"]
 
 
 def join_parent_child(spark: SparkSession, root: str) -> DataFrame:
     """Split the records, then join parent and child back on ``record_key``."""
-    parts = reshape.relationalize(playlist_records(spark, root))
+    parts = reshape.relationalize(with_row_keys(playlist_records(spark, root)))
     parent = parts["root"].select("record_key", "pid", "name", "dataset")
     child = parts["root_tracks"].select("record_key", "idx", "track_uri", "track_name",
                                         "artist_uri", "artist_name")

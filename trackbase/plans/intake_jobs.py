@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackbase.operators import nested
 from trackbase.plans import normalize
 from trackbase.plans.lake import Lake
 from trackbase.plans.sinks import SparkTarget
@@ -66,3 +68,19 @@ def read_json_slices(spark: SparkSession, root: str) -> DataFrame:
 def validate_slice_files(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: readable slice or not, playlist count, declared size check."""
     return slices.validate_slice_files(slice_files(spark, root))
+
+
+def relationalize_slices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the documents of all valid slice files into flat tables, one per array at any depth.
+
+    Every field counts, also ones that no schema knows.  The tables are written as
+    Parquet under ``out``, each in a folder of its name.  Returns the rows and values of each column.
+    """
+    files = slice_files(spark, root).where(slices.is_valid_slice(slices.parse_body("body")))
+    documents = files.select("path", F.parse_json(slices.strip_bom("body")).alias("document"))
+    folder = out or work_dir(spark, "relationalize")
+    written = {}
+    for name, table in nested.relationalize(documents, "path", "document").items():
+        table.write.parquet(f"{folder}/{name}")
+        written[name] = spark.read.parquet(f"{folder}/{name}")
+    return nested.value_counts(written)
