@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackbase.functions.records import clean_rows, n_entries
 from trackbase.operators import nested
 from trackbase.plans import normalize
 from trackbase.plans.lake import Lake
 from trackbase.plans.sinks import SparkTarget
 from trackbase.session import work_dir
 from trackbase.sources import archive, slices
-from trackbase.sources.tables import archive_members, slice_files
+from trackbase.sources import zip_files as deliveries
+from trackbase.sources.tables import archive_members, slice_files, zip_files, zip_manifest
 
 
 def select_archive_slices(spark: SparkSession, root: str, limit: int = 3) -> DataFrame:
@@ -84,3 +86,48 @@ def relationalize_slices(spark: SparkSession, root: str, out: str | None = None)
         table.write.parquet(f"{folder}/{name}")
         written[name] = spark.read.parquet(f"{folder}/{name}")
     return nested.value_counts(written)
+
+
+#: Bytes of landed files that one task reads.
+READ_BYTES = 64 << 20
+
+
+def zip_archive_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of the delivered ZIP files, compared with what the sender lists."""
+    return deliveries.compare_with_manifest(zip_files(spark, root), zip_manifest(spark, root))
+
+
+def landing_path(archive_name: str, member: str) -> str:
+    """``raw/dataset=<archive without folder and .zip>/<member without data/>``."""
+    dataset = archive_name.rsplit("/", 1)[-1].removesuffix(".zip")
+    return f"raw/dataset={dataset}/{member.removeprefix('data/')}"
+
+
+def load_zip_deliveries(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """From delivered ZIP files to raw files and clean partitions, one dataset per archive.
+
+    An archive lands whole or not at all.  Loading it again replaces its clean
+    partition; other datasets' partitions stay.  Returns one row per landed slice
+    with its playlists and clean rows (null if it is no playlist slice), and one row
+    with the dataset alone for each archive that is damaged.
+    """
+    lake = Lake(spark, lake_root or work_dir(spark, "zip_deliveries"))
+    report = work_dir(spark, "landed-slices")
+    deliveries.land_slices(zip_files(spark, root), lake.root, landing_path).write.parquet(report)
+    path = F.concat(F.lit("raw/dataset="), archive.dataset_of_archive(), F.lit("/"), F.expr("substring(member_name, 6)"))
+    landed = spark.read.parquet(report).withColumn("dataset", archive.dataset_of_archive()).withColumn("path", path)
+    whole = landed.where("member_name is not null")
+
+    total = whole.agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
+    tasks = total // READ_BYTES + spark.sparkContext.defaultParallelism
+    files = archive.read_landed_members(whole.repartition(int(tasks), "path"), lake.root)
+    parsed = files.select("path", "dataset", slices.parse_body("body").alias("parsed"))
+    records = slices.explode_playlists(parsed, ["path", "dataset"])
+    lake.clear_clean(whole.select("dataset").distinct())
+    lake.write_clean(clean_rows(records))
+
+    rows = records.groupBy("path").agg(F.sum(n_entries()).alias("n_rows"))
+    counts = parsed.where(slices.is_valid_slice(F.col("parsed"))).select("path", F.size("parsed.playlists").alias("n_playlists"))
+    counts = counts.join(rows, "path", "left").select(
+        "path", "n_playlists", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_clean_rows"))
+    return landed.join(counts, "path", "left").select("dataset", "path", "size_bytes", "n_playlists", "n_clean_rows")

@@ -34,6 +34,16 @@ def archive_members(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_members")
 
 
+def zip_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered ZIP files, each whole in one row."""
+    return read_table(spark, root, "zip_files")
+
+
+def zip_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """What the senders list as packed into their ZIP files."""
+    return read_table(spark, root, "zip_manifest")
+
+
 def run_requests(spark: SparkSession, root: str) -> DataFrame:
     """Triggers of the normalisation run."""
     return read_table(spark, root, "run_requests")
