@@ -538,3 +538,16 @@ def test_raw_table_takes_any_key_and_skips_files_with_more_than_a_slice(spark, s
         fh.write("{}")  # a second document, made up for the test
     name = catalog.register_raw_table(spark, raw)
     assert catalog.raw_table_report(spark, name, raw).collect() == [("a", 2, 1, 1)]
+
+
+def test_datasets_get_as_many_files_as_their_size_needs(spark, scratch):
+    rows = spark.range(40000, numPartitions=8).selectExpr("id", "sha2(cast(id as string), 256) as text", "if(id % 100 < 5, id % 5, 9) as dataset")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    try:
+        write_partitioned(rows, f"{scratch}/clean")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {d: len([f for f in os.listdir(f"{scratch}/clean/{d}") if f.endswith(".parquet")])
+             for d in os.listdir(f"{scratch}/clean") if d.startswith("dataset=")}
+    assert files.pop("dataset=9") > 1
+    assert files == {f"dataset={i}": 1 for i in range(5)}

@@ -308,7 +308,7 @@ def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
         any_flag = any_flag | F.col(c)
     folder = work_dir(spark, "quarantine")
     bad = flagged.where(any_flag)
-    bad.write.mode("errorifexists").partitionBy("dataset").parquet(f"{folder}/quarantine")
+    bad.hint("rebalance", "dataset").write.mode("errorifexists").partitionBy("dataset").parquet(f"{folder}/quarantine")
     # read back with the written schema, so dataset folders such as 00302 stay text
     written = spark.read.schema(bad.schema).parquet(f"{folder}/quarantine")
     return written.select("slice_path", "dataset", "pid", *FLAG_COLUMNS)

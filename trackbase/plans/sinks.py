@@ -32,11 +32,12 @@ def write_partitioned(df: DataFrame, path: str, by: str = "dataset",
     """Overwrite Parquet partitioned by ``by``.
 
     ``dynamic`` replaces only the partitions present in ``df``; ``static``
-    replaces the whole folder, deleting every other partition.
+    replaces the whole folder, deleting every other partition.  Rows are dealt
+    out by partition first, so that the number of files follows the size of each.
     """
     if overwrite not in ("dynamic", "static"):
         raise ValueError(f"overwrite must be 'dynamic' or 'static', not {overwrite!r}")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    (df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", overwrite)
      .partitionBy(by).parquet(path))
 
 
