@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
 from trackbase.operators.constraints import ConstraintViolation
-from trackbase.plans import normalize
+from trackbase.plans import normalize, postgres
 from trackbase.plans.commits import CommittedTables
 from trackbase.plans.lake import Lake
 from trackbase.plans.loads import load_tables
@@ -379,6 +379,13 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     return after
 
 
+def export_targets_for_postgres(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                                out: str | None = None) -> DataFrame:
+    """The four tables of one dataset as PostgreSQL load files under ``out``, with the script that loads them."""
+    records = playlist_records(spark, root).where(F.col("dataset") == F.lit(dataset))
+    return postgres.export_targets(spark, clean_rows(records), out or work_dir(spark, "postgres"))
+
+
 def merge_dataset_into_catalog(spark: SparkSession, root: str,
                                dataset: str = DEFAULT_DATASET) -> DataFrame:
     """Upsert one delivery into a catalog built from all the other deliveries."""
