@@ -18,6 +18,7 @@ from trackbase.operators import dedupe, reshape
 from trackbase.operators.constraints import ConstraintViolation
 from trackbase.plans import normalize, postgres
 from trackbase.plans.commits import CommittedTables
+from trackbase.plans.delivery_catalog import DeliveryCatalog
 from trackbase.plans.lake import Lake
 from trackbase.plans.loads import load_tables
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
@@ -391,3 +392,15 @@ def merge_dataset_into_catalog(spark: SparkSession, root: str,
     """Upsert one delivery into a catalog built from all the other deliveries."""
     from trackbase.plans.catalog_merge import merge_dataset_into_catalog as merge
     return merge(spark, playlist_records(spark, root), work_dir(spark, "catalog"), dataset)
+
+
+def withdraw_dataset_from_catalog(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
+                                  catalog_root: str | None = None) -> DataFrame:
+    """Take one delivery back out of a catalog of all deliveries; what changes and what stays, per table.
+
+    Without ``catalog_root`` the catalog is built first.
+    """
+    catalog = DeliveryCatalog(spark, catalog_root or work_dir(spark, "catalog"))
+    if not catalog_root:
+        catalog.add(playlist_records(spark, root))
+    return catalog.withdraw(dataset)
