@@ -8,13 +8,14 @@ in steps that each move only what the next one needs:
 2. The other sets are ordered by rising shingle frequency, and the shingles in
    the prefix of each form index lists.  Two sets can only link when they
    meet in such a list.
-3. Each set is first compared with one leader of its lists.  What is similar to
-   the same leader is linked through it, so a group of thousands of near copies
-   takes as many comparisons as it has members.
+3. Each set is first compared with one leader of its lists: the set with the
+   smallest share of shingles of its own, which is the text that the others are
+   copies of.  What is similar to the same leader is linked through it, so a group
+   of thousands of near copies takes as many comparisons as it has members.
 4. The lists that still hold several components are searched in full.  Their
    entries lie in blocks by position, and a set skips every block too far from
-   its own size to reach the threshold.  Its overlap with a common leader
-   bounds that with the leader's other followers, which skips most of them.
+   its own size to reach the threshold.  What is known of its overlap with a leader
+   bounds that with the leader's followers, which skips most of them.
 """
 
 from __future__ import annotations
@@ -239,7 +240,8 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     entries = materialize(sets.select(
         "node", "size", F.posexplode(F.slice("shingles", F.lit(1), F.col("prefix"))).alias("at", "shingle"),
-        "alone").select("node", "size", "shingle", (F.col("size") - F.col("alone") - F.col("at")).alias("rest")),
+        "alone").select("node", "size", "shingle", (F.col("size") - F.col("alone") - F.col("at")).alias("rest"),
+                        (F.col("alone") / F.col("size")).alias("own")),
         "index-lists")
     close = F.expr(f"100 * least(size, other) >= {percent} * greatest(size, other)")
     found, grouped, compared = None, None, None
@@ -248,7 +250,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
                  entries.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")))
         lists = named.groupBy("shingle").agg(
             F.min("component").alias("first"), F.max("component").alias("last"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component", "size")).alias("lead"))
+            F.min(F.struct("own", F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component", "size")).alias("lead"))
         open_lists = named.join(lists.where("first < last"), "shingle")
         if turn == LEADER_ROUNDS:
             break
@@ -260,42 +262,42 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         found = new.where("linked").select("a", "b") if found is None else found.unionAll(
             new.where("linked").select("a", "b"))
         grouped = materialize(components(found), "leader-components")
-    rest = materialize(
-        open_lists.select("shingle", "node", "size", "rest", "component").join(sets.select(
-            "node", "alone", "shingles"), "node").withColumn("earlier", F.expr(
-                "slice(shingles, 1, cast(size - alone - rest as int))")).drop("alone", "shingles"), "open-lists")
+    rest = materialize(open_lists.select("shingle", "node", "size", "rest", "component"), "open-lists")
 
     def side(name: str, blocks: Column) -> DataFrame:
         return rest.select("shingle", blocks.alias("block"), F.col("node").alias(name), *(
-            F.col(c).alias(f"{c}_{name}") for c in ("size", "rest", "component", "earlier")))
+            F.col(c).alias(f"{c}_{name}") for c in ("size", "rest", "component")))
 
-    # A pair is taken in the first list that both sets are in, so it is made once.
     pairs = (side("a", block(F.col("rest")))
              .join(side("b", F.explode(F.sequence(block(F.ceil(F.col("size") * percent / 100)), block(F.col("size"))))),
                    ["shingle", "block"])
              .where("component_a <> component_b and (size_a < size_b or (size_a = size_b and a < b))")
              .where(f"(100 + {percent}) * least(rest_a, rest_b) >= {percent} * (size_a + size_b)")
-             .where("not arrays_overlap(earlier_a, earlier_b)").select("a", "b"))
+             .select("a", "b").distinct())
     pairs = without_bounded(pairs, compared, percent)
     more = overlaps(pairs, sets, percent).where("linked").select("a", "b")
     return components(found.unionAll(more))
 
 
 def without_bounded(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs that a common leader doesn't rule out.
+    """Pairs that the answers for a common leader don't rule out.
 
-    Jaccard distance is a metric: two sets whose distances to one leader differ
-    by more than the allowed distance are further apart than that.
+    What two sets share beyond their leader's shingles must lie in the few shingles
+    in which either differs from it.  So their overlap is at most that of one set
+    with the leader, plus the number of shingles that the other one has added.
     """
-    distance = compared.select("a", "b", (1 - F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common")))
-                               .alias("d"))
-    far = distance.groupBy("a").agg(F.map_from_entries(F.collect_set(F.struct("b", "d"))).alias("leaders"))
-    left = far.select("a", F.col("leaders").alias("leaders_a"))
-    right = far.select(F.col("a").alias("b"), F.col("leaders").alias("leaders_b"))
-    allowed = 1 - percent / 100 + 1e-9
+    known = compared.groupBy("a").agg(F.map_from_entries(F.collect_set(F.struct("b", "common"))).alias("shared"),
+                                      F.first("size_a").alias("size"))
+    left = known.select("a", F.col("shared").alias("shared_a"), F.col("size").alias("n_a"))
+    right = known.select(F.col("a").alias("b"), F.col("shared").alias("shared_b"), F.col("size").alias("n_b"))
+
+    def too_few(leader: Column) -> Column:
+        own, other = F.col("shared_a")[leader], F.try_element_at("shared_b", leader)
+        most = F.least(own + F.col("n_b") - other, other + F.col("n_a") - own)
+        return (100 + percent) * most < percent * (F.col("n_a") + F.col("n_b"))
+
     return (pairs.join(left, "a", "left").join(right, "b", "left")
-            .where(F.coalesce(~F.exists(F.map_keys("leaders_a"), lambda k: F.abs(
-                F.col("leaders_a")[k] - F.try_element_at("leaders_b", k)) > allowed), F.lit(True)))
+            .where(~F.coalesce(F.exists(F.map_keys("shared_a"), lambda k: F.coalesce(too_few(k), F.lit(False))), F.lit(False)))
             .select("a", "b"))
 
 
