@@ -149,7 +149,8 @@ def near_words(counts: DataFrame) -> DataFrame:
                      (F.col("task.lister") == F.col("own")).alias("lists")))
     buckets = int(4 * counts.count() // BUCKET + 2 * counts.sparkSession.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64(*keys, "asker", "lister"), F.lit(buckets))
-    found = dealt.withColumn("bucket", bucket).drop("start").groupBy("bucket").applyInArrow(compare, NEAR_DDL)
+    # Little to read but much to compare: dealt out by number, the buckets aren't merged for their size.
+    found = dealt.withColumn("bucket", bucket).drop("start").repartition(buckets, "bucket").groupBy("bucket").applyInArrow(compare, NEAR_DDL)
     best = F.min(F.struct((-F.col("best_n")).alias("order"), "best")).alias("b")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
         "word", "n_near", (-F.col("b.order")).alias("best_n"), "b.best")
