@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
 from trackbase.operators.constraints import ConstraintViolation
-from trackbase.plans import normalize, postgres
+from trackbase.plans import database_changes, normalize, postgres
 from trackbase.plans.commits import CommittedTables
 from trackbase.plans.delivery_catalog import DeliveryCatalog
 from trackbase.plans.lake import Lake
 from trackbase.plans.loads import load_tables
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
                                    write_partitioned)
-from trackbase.session import work_dir
+from trackbase.session import materialize, work_dir
 from trackbase.sources.tables import playlist_records, run_requests, with_row_keys
 
 DEFAULT_DATASET = "first-10"
@@ -380,6 +380,25 @@ def write_targets_jdbc(spark: SparkSession, root: str, dataset: str = DEFAULT_DA
     return after
 
 
+def update_database_in_place(spark: SparkSession, root: str,
+                             since: dt.datetime = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc),
+                             url: str | None = None) -> DataFrame:
+    """Load the tables as they stood at ``since`` into a database, then bring it up to date by row changes.
+
+    All changes take effect in one transaction.  Without ``url`` an in-memory Derby
+    database is used, which only a local-mode session can share with its tasks.
+    Returns the changes.
+    """
+    records = playlist_records(spark, root)
+    target = JdbcTarget(spark, url or derby_memory_url(), num_partitions=4, batch_size=2000)
+    loaded = target.stage(database_changes.current_tables(records.where(F.col("landed_at") <= F.lit(since))))
+    target.replace(loaded)
+    old, new = target.staged(loaded), target.staged(target.stage(database_changes.current_tables(records)))
+    changes = {name: materialize(database_changes.table_changes(name, old[name], new[name]), f"changes-{name}") for name in old}
+    target.apply(changes)
+    return database_changes.listed(changes)
+
+
 def export_targets_for_postgres(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
                                 out: str | None = None) -> DataFrame:
     """The four tables of one dataset as PostgreSQL load files under ``out``, with the script that loads them."""

@@ -10,7 +10,9 @@ or are appended to it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,14 +116,18 @@ def derby_memory_url(name: str | None = None) -> str:
     return f"jdbc:derby:memory:{name or 'trackbase_' + uuid.uuid4().hex[:10]};create=true"
 
 
+def text_type(url: str) -> str:
+    """Text has no length limit, except in Derby, which can only index text of a declared length."""
+    return "VARCHAR(32672)" if url.startswith("jdbc:derby:") else "TEXT"
+
+
 def jdbc_ddl(url: str) -> dict[str, str]:
     """Statements that create the target model in the database behind ``url``.
 
     Names are quoted in lower case so that Spark's inserts, matched by name,
-    find the columns.  Text has no length limit, except in Derby, which can
-    only index text of a declared length and gets its longest.
+    find the columns.
     """
-    text = "VARCHAR(32672)" if url.startswith("jdbc:derby:") else "TEXT"
+    text = text_type(url)
     return {
         "artists": f'CREATE TABLE artists ("id" {text} NOT NULL PRIMARY KEY, "name" {text} NOT NULL)',
         "playlists": f'CREATE TABLE playlists ("id" INTEGER NOT NULL PRIMARY KEY, "name" {text} NOT NULL)',
@@ -133,6 +139,28 @@ def jdbc_ddl(url: str) -> dict[str, str]:
     }
 
 
+def insert(table: str, source: str, change: str | None = None) -> str:
+    """SQL that adds the rows of ``source``, or those of one kind of change."""
+    columns = ", ".join(f'"{c}"' for c in TARGET_COLUMNS[table])
+    return f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source}" + (f" WHERE \"change\" = '{change}'" if change else "")
+
+
+def _changed(table: str, source: str, change: str) -> str:
+    keys = TARGET_COLUMNS[table] if table == "edges" else ["id"]
+    return f"FROM {source} s WHERE s.\"change\" = '{change}'" + "".join(f' AND s."{k}" = {table}."{k}"' for k in keys)
+
+
+def updates(table: str, source: str) -> list[str]:
+    """SQL that gives each changed row its new values."""
+    values = [c for c in TARGET_COLUMNS[table] if c != "id"]
+    match = _changed(table, source, "update")
+    return [f"UPDATE {table} SET " + ", ".join(f'"{c}" = (SELECT s."{c}" {match})' for c in values) + f" WHERE EXISTS (SELECT 1 {match})"]
+
+
+def delete(table: str, source: str) -> str:
+    return f"DELETE FROM {table} WHERE EXISTS (SELECT 1 {_changed(table, source, 'delete')})"
+
+
 class JdbcTarget:
     """Target tables in a relational database that enforces the constraints."""
 
@@ -144,18 +172,23 @@ class JdbcTarget:
         self.num_partitions = num_partitions
         self.batch_size = batch_size
 
-    def execute(self, statement: str) -> None:
-        """Run one DDL statement on a fresh database session.
-
-        Uses the reader's ``sessionInitStatement``, which runs a statement right
-        after the connection opens, followed by a one-row probe query.
-        """
-        probe = "SELECT 1 AS one" + " FROM SYSIBM.SYSDUMMY1" * self.url.startswith("jdbc:derby:")
-        reader = (self.spark.read.format("jdbc").option("url", self.url).option("query", probe)
-                  .option("sessionInitStatement", statement))
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        reader.load().collect()
+    def transaction(self, *statements: str) -> None:
+        """Run statements on one connection of the driver; all of them take effect, or none."""
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": TARGET_ORDER[0]}))
+        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+        finally:
+            connection.close()
 
     def _table_exists(self, name: str) -> bool:
         try:
@@ -166,13 +199,14 @@ class JdbcTarget:
                 return False
             raise
 
+    def create(self) -> None:
+        """Create those of the four tables that the database lacks, parents first."""
+        self.transaction(*(jdbc_ddl(self.url)[name] for name in TARGET_ORDER if not self._table_exists(name)))
+
     def reset(self) -> None:
-        """Drop the four tables, children first, then create them parents first."""
-        for name in ["edges", "tracks", "playlists", "artists"]:
-            if self._table_exists(name):
-                self.execute(f"DROP TABLE {name}")
-        for name in TARGET_ORDER:
-            self.execute(jdbc_ddl(self.url)[name])
+        """Drop the four tables, children first, and create them parents first, in one transaction."""
+        self.transaction(*(f"DROP TABLE {name}" for name in ["edges", "tracks", "playlists", "artists"] if self._table_exists(name)),
+                         *(jdbc_ddl(self.url)[name] for name in TARGET_ORDER))
 
     def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write tables to the checkpoint folder, so that checks and inserts read the same rows."""
@@ -186,15 +220,49 @@ class JdbcTarget:
     def staged(self, folders: dict[str, str]) -> dict[str, DataFrame]:
         return {name: self.spark.read.parquet(path) for name, path in folders.items()}
 
+    @contextmanager
+    def beside(self, tables: dict[str, DataFrame]) -> Iterator[dict[str, str]]:
+        """Fill new tables without constraints from many tasks; gives their names and drops them afterwards."""
+        text, token = text_type(self.url), uuid.uuid4().hex[:10]
+        names = {name: f"{name}_{token}" for name in tables}
+        kinds = {"int": "INTEGER", "string": text}
+        made = []
+        try:
+            for name, rows in tables.items():
+                columns = ", ".join(f'"{c}" {kinds[kind]}' for c, kind in rows.dtypes)
+                self.transaction(f"CREATE TABLE {names[name]} ({columns})")
+                made.append(names[name])
+                write_jdbc(rows, self.url, names[name], self.properties, self.num_partitions, self.batch_size)
+            yield names
+        finally:
+            for name in made:
+                self.transaction(f"DROP TABLE {name}")
+
     def replace(self, folders: dict[str, str]) -> None:
-        """Recreate the four tables and insert staged rows, parents first.
+        """Make staged rows the content of the four tables.
+
+        Many tasks fill tables beside them; one transaction then swaps the rows, so
+        readers and a run that stops at any point find the old content or the new.
+        """
+        self.create()
+        with self.beside(self.staged(folders)) as new:
+            self.transaction(*(f"DELETE FROM {name}" for name in ["edges", "tracks", "playlists", "artists"]),
+                             *(insert(name, new[name]) for name in TARGET_ORDER if name in new))
+
+    def apply(self, changes: dict[str, DataFrame]) -> None:
+        """Insert, update and delete rows of the four tables, all in one transaction.
 
-        The inserts of many tasks can't share a transaction: a run that stops
-        part-way leaves a partly loaded database, which the next run replaces.
+        ``changes`` has each table's columns and ``change`` (insert, update or delete).
+        Parents are added before their children and removed after them.
         """
-        self.reset()
-        for name, rows in sorted(self.staged(folders).items(), key=lambda item: TARGET_ORDER.index(item[0])):
-            self.append(name, rows)
+        columns = {name: [F.coalesce(F.col(c), F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in rows.dtypes]
+                   for name, rows in changes.items()}  # the values of deleted rows, which not every database takes as null
+        with self.beside({name: rows.select(*columns[name]) for name, rows in changes.items()}) as new:
+            parents = [name for name in TARGET_ORDER if name != "edges"]
+            self.transaction(
+                *(s for name in parents for s in (insert(name, new[name], "insert"), *updates(name, new[name]))),
+                delete("edges", new["edges"]), insert("edges", new["edges"], "insert"),
+                *(delete(name, new[name]) for name in reversed(parents)))
 
     def append(self, name: str, df: DataFrame) -> None:
         write_jdbc(df.select(*TARGET_COLUMNS[name]), self.url, name, self.properties,
