@@ -551,3 +551,19 @@ def test_datasets_get_as_many_files_as_their_size_needs(spark, scratch):
              for d in os.listdir(f"{scratch}/clean") if d.startswith("dataset=")}
     assert files.pop("dataset=9") > 1
     assert files == {f"dataset={i}": 1 for i in range(5)}
+
+
+def test_one_schema_fits_all_slices(spark, scratch):
+    from trackbase.functions.variants import json_type
+    raw = f"{scratch}/raw"
+    write_slice(raw, "a", "a.json", {"playlists": [{"pid": 1, "x": 1, "n": None, "a b`": True, "l": [{"q": 1}], "o": {"k": 1}}]})
+    write_slice(raw, "b", "b.json", {"playlists": [{"pid": "2", "x": 1.5, "l": [], "o": [1]}], "version": "v1"})
+    # a broken delivery made up for the test: it must not count for the schema
+    write_slice(raw, "b", "c.json", {"playlists": "none", "other": 1})
+    schema = catalog.infer_slice_schema(slices.read_landed_files(spark, raw))
+    assert json_type(schema) == schema
+    assert schema.simpleString() == ("struct<playlists:array<struct<a b`:boolean,l:array<struct<q:bigint>>,n:string,o:string,"
+                                     "pid:string,x:double>>,version:string>")
+    name = catalog.register_raw_table(spark, raw)
+    rows = catalog.raw_records(spark, name, raw).select("dataset", "pid", "x", "o").collect()
+    assert sorted(map(tuple, rows)) == [("a", "1", 1.0, '{"k": 1}'), ("b", "2", 1.5, "[1]")]

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackbase.functions.variants import described_type
+
 OBJECT, ARRAY = "map<string,variant>", "array<variant>"
 
 
@@ -39,13 +41,7 @@ def shape_of(rows: DataFrame, value: Column) -> Shape:
     One pass, and one more for each place that holds different kinds of values.
     """
     text = rows.select(F.schema_of_variant_agg(value)).first()[0]
-    return _shape(rows, value, T.DataType.fromDDL(_as_struct(text)))
-
-
-def _as_struct(schema: str) -> str:
-    """Spark's description of a variant as a data type: OBJECT is STRUCT, but in quoted names."""
-    parts = schema.split("`")
-    return "`".join(p if i % 2 else p.replace("OBJECT<", "STRUCT<") for i, p in enumerate(parts))
+    return _shape(rows, value, described_type(text))
 
 
 def _shape(rows: DataFrame, value: Column, kind: T.DataType) -> Shape:
@@ -61,9 +57,9 @@ def _shape(rows: DataFrame, value: Column, kind: T.DataType) -> Shape:
         is_object, is_array)), F.bool_or(is_scalar)).first()
     out = Shape(scalar="string" if scalars else None)
     if objects.startswith("OBJECT"):
-        out.members = _shape(rows, F.when(is_object, value), T.DataType.fromDDL(_as_struct(objects))).members
+        out.members = _shape(rows, F.when(is_object, value), described_type(objects)).members
     if arrays.startswith("ARRAY"):
-        out.elements = _elements(rows, value, T.DataType.fromDDL(_as_struct(arrays)).elementType)
+        out.elements = _elements(rows, value, described_type(arrays).elementType)
     return out
 
 
