@@ -567,3 +567,23 @@ def test_one_schema_fits_all_slices(spark, scratch):
     name = catalog.register_raw_table(spark, raw)
     rows = catalog.raw_records(spark, name, raw).select("dataset", "pid", "x", "o").collect()
     assert sorted(map(tuple, rows)) == [("a", "1", 1.0, '{"k": 1}'), ("b", "2", 1.5, "[1]")]
+
+
+def test_deliveries_are_judged_by_those_accepted_before(spark, scratch):
+    from trackbase.plans.loads import append_deliveries
+    columns = ("dataset string, playlist_id int, playlist_name string, track_id string, track_name string, "
+               "artist_id string, artist_name string")
+    row = lambda d, p, t, a, name="n": (d, p, "p", t, name, a, "x")
+    rows = [row("b", 1, "t1", "a1"), row("c", 2, "t2", "a1"), row("d", 3, "t2", "a2"), row("e", 4, "t4", "a4", None),
+            row("f", 5, "t4", "a4"), row("f", 5, "t5", "a4"), row("f", 5, "t5", "a4"), row("g", 1, "t9", "a9")]
+    entries = spark.createDataFrame(rows, columns)
+    names = spark.createDataFrame([(n,) for n in "gfedcba"], "dataset string")
+    target = SparkTarget(spark, scratch)
+    got = [tuple(r) for r in append_deliveries(target, entries, names).collect()]
+    assert got == [("a", "loaded", 0, 0, 0, 0), ("b", "loaded", 1, 1, 1, 1), ("c", "duplicate key", 1, 1, 1, 1),
+                   ("d", "loaded", 2, 2, 2, 2), ("e", "null value", 2, 2, 2, 2), ("f", "loaded", 3, 4, 3, 4),
+                   ("g", "duplicate key", 3, 4, 3, 4)]
+    assert {n: target.read(n).count() for n in ("artists", "tracks", "playlists", "edges")} == {
+        "artists": 3, "tracks": 4, "playlists": 3, "edges": 4}
+    again = append_deliveries(target, entries, names).collect()
+    assert {r.status for r in again if r.dataset in "bdf"} == {"duplicate key"} and target.read("edges").count() == 4

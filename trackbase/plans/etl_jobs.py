@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
-from trackbase.operators.constraints import ConstraintViolation
 from trackbase.plans import database_changes, normalize, postgres
 from trackbase.plans.commits import CommittedTables
 from trackbase.plans.delivery_catalog import DeliveryCatalog
 from trackbase.plans.lake import Lake
-from trackbase.plans.loads import load_tables
+from trackbase.plans.loads import append_deliveries, load_tables
 from trackbase.plans.sinks import (JdbcTarget, SparkTarget, derby_memory_url, table_counts,
                                    write_partitioned)
 from trackbase.session import materialize, work_dir
@@ -142,32 +141,14 @@ def load_edges(spark: SparkSession, root: str, dataset: str = DEFAULT_DATASET,
 def append_deliveries_to_target(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Append the curated deliveries to one lasting target, each whole or not at all.
 
-    Deliveries take turns in the order of their names, as each is judged by what
-    was loaded before it; the names and the report are all that the driver holds.
     Returns ``dataset, status`` and the target's row counts after each turn.
     """
-    entries = spark.read.parquet(f"{root}/curated_playlists.parquet").select(
+    playlists = spark.read.parquet(f"{root}/curated_playlists.parquet")
+    entries = playlists.select(
         "dataset", "playlist_id", F.col("title").alias("playlist_name"), F.explode("tracks").alias("e")).select(
         "dataset", F.col("playlist_id").cast("int"), "playlist_name", F.col("e.track_uri").alias("track_id"),
         "e.track_name", F.col("e.artist_uri").alias("artist_id"), "e.artist_name")
-    names = spark.read.parquet(f"{root}/curated_playlists.parquet").select("dataset").distinct().orderBy("dataset")
-    target = SparkTarget(spark, target_root or work_dir(spark, "deliveries"))
-    report, held = [], {r["table_name"]: r["n_rows"] for r in table_counts(target).collect()}
-    for (name,) in names.collect():
-        rows = entries.where(F.col("dataset") == F.lit(name))
-        status = "null value"
-        if rows.where(normalize.quarantine_reason().isNotNull()).isEmpty():
-            try:
-                load_tables(target, dedupe.extract_targets(rows))
-                status = "loaded"
-                held = {r["table_name"]: r["n_rows"] for r in table_counts(target).collect()}
-            except ConstraintViolation as refused:
-                if any(v.check != "primary key already loaded" for v in refused.violations):
-                    raise
-                status = "duplicate key"
-        report.append((name, status, *(held[t] for t in ("artists", "tracks", "playlists", "edges"))))
-    return spark.createDataFrame(report, "dataset string, status string, n_artists bigint, n_tracks bigint, "
-                                         "n_playlists bigint, n_edges bigint")
+    return append_deliveries(SparkTarget(spark, target_root or work_dir(spark, "deliveries")), entries, playlists)
 
 
 # -- whole runs --------------------------------------------------------------------------
