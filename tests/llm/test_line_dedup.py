@@ -18,7 +18,7 @@ def distance(a, b):
 
 def brute_force(rows, edits, min_chars):
     places = [((d is None, d or 0, n, at), line) for n, (_, t, d, _) in enumerate(rows)
-              for at, line in enumerate((t or "").split("\n")) if t is not None and line.strip(" ")]
+              for at, line in enumerate((t or "").split("\n")) if t is not None and line.strip(" \t\r\x0b\x0c")]
     distinct = sorted({line for _, line in places})
     group = {line: line for line in distinct}
 
@@ -48,6 +48,7 @@ def test_repeated_lines_equal_a_brute_force_comparison(spark):
         return line
 
     rows = [(None, "\n".join(changed(rng.choice(base)) for _ in range(rng.randrange(1, 6))), i, 1) for i in range(70)]
+    rows += [(None, "one\r\n\r\n\t\n\r\n\t\ntwo\r\n" + " " * 9 + "\n" + " " * 9, 190 + i, 1) for i in range(3)]
     rows += [(None, None, 200, None), (None, "", 201, 1), (None, "long one " * 9000, 202, 1), (None, "long one " * 9000, None, 1)]
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     got = line_dedup.repeated_lines(docs, edits=2, min_chars=6).collect()

@@ -17,6 +17,11 @@ from trackbase.operators.graph import components
 from trackbase.session import materialize
 
 
+def has_text(line: Column) -> Column:
+    """Whether a line holds more than ASCII white space."""
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def segment_start(length: Column, segment: int, edits: int) -> Column:
     """0-based start of a segment; the later ones take the remainder."""
     k = edits + 1
@@ -68,13 +73,13 @@ def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: s
     group of near copies isn't compared pair by pair.
     """
     lines = (docs.select(F.explode(F.split(text_col, "\n")).alias("line")).withColumn("n", F.length("line"))
-             .where(F.col("n") >= max(min_chars, edits + 1)))
+             .where((F.col("n") >= max(min_chars, edits + 1)) & has_text(F.col("line"))))
     key, line, n = F.xxhash64("line"), F.col("line"), F.col("n")
     owned = materialize(lines.select(key.alias("a"), F.explode(segment_keys(line, n, edits)).alias("part")).distinct(),
                         "line-segments")
     leaders = owned.groupBy("part").agg(F.min("a").alias("leader"), F.count("*").alias("members"))
-    asked = probe_keys(lines, edits).distinct()
-    met = materialize(asked.join(leaders, "part").where("b <> leader or members > 1"), "line-probes")
+    # Most probes meet nothing, so repeated ones are only taken out of those that do.
+    met = materialize(probe_keys(lines, edits).join(leaders, "part").where("b <> leader or members > 1").distinct(), "line-probes")
     wanted = met.select("b").unionAll(met.select("leader")).unionAll(
         owned.join(met.select("part").distinct(), "part", "left_semi").select("a")).distinct().toDF("key")
     texts = materialize(lines.select(key.alias("key"), "line").join(wanted, "key", "left_semi").distinct(), "line-texts")
@@ -110,7 +115,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_col:
     characters.  Blank lines never repeat.  Null text has no lines; rows that
     repeat an id are told apart, and null ids come last.
     """
-    keyed = F.when(F.trim("line") != "", F.xxhash64("line"))
+    keyed = F.when(has_text(F.col("line")), F.xxhash64("line"))
     lines = materialize(lines_of(docs, id_col, text_col).select("row", "id", "at", keyed.alias("key")), "lines")
     groups = materialize(components(line_links(docs, edits, min_chars, text_col)), "line-groups")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "at")
