@@ -21,11 +21,10 @@ class CommittedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame) -> str:
         """Write ``df`` to a new folder, unseen until it is committed; returns the folder's name."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows = df.hint("rebalance", *partition_by) if partition_by else df
-        rows.write.partitionBy(*(partition_by or [])).parquet(f"{self.root}/{folder}")
+        df.write.parquet(f"{self.root}/{folder}")
         return folder
 
     def open(self, *folders: str, schema: str | None = None) -> DataFrame:

@@ -238,7 +238,7 @@ def incremental_clean_since(spark: SparkSession, root: str,
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
     if newest is None:
         return spark.createDataFrame([], schema).select(*INCREMENT_COLUMNS)
-    folder = tables.write(rows, ["dataset"])
+    folder = tables.write(rows.hint("rebalance", "dataset"))
     marks = tables.write(spark.createDataFrame([(newest,)], "mark timestamp"))
     tables.commit({"clean": folder, "marks": marks})
     return tables.open(folder, schema=schema).select(*INCREMENT_COLUMNS)

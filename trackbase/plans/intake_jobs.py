@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import clean_rows, n_entries
+from trackbase.functions.records import clean_rows, entries, n_entries, playlist_id
 from trackbase.operators import nested
 from trackbase.plans import normalize
+from trackbase.plans.commits import CommittedTables
 from trackbase.plans.lake import Lake
 from trackbase.plans.sinks import SparkTarget
 from trackbase.session import work_dir
-from trackbase.sources import archive, slices
+from trackbase.sources import archive, cut_slices, slices
 from trackbase.sources import zip_files as deliveries
 from trackbase.sources.tables import archive_members, slice_files, zip_files, zip_manifest
 
@@ -131,3 +132,30 @@ def load_zip_deliveries(spark: SparkSession, root: str, lake_root: str | None =
     counts = counts.join(rows, "path", "left").select(
         "path", "n_playlists", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_clean_rows"))
     return landed.join(counts, "path", "left").select("dataset", "path", "size_bytes", "n_playlists", "n_clean_rows")
+
+
+RECOVERED = ("path string, dataset string, slice_pos int, entry_pos int, playlist_id int, playlist_name string, track_id string, "
+             "track_name string, artist_id string, artist_name string")
+
+
+def recover_cut_slices(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Clean the playlists that are still whole in slice files cut off during transfer.
+
+    Clean rows and the list of cut files (``recovered``: path and number of whole
+    playlists) are tables under ``state_dir`` that change in one commit; files on the
+    list are passed over, so a second run adds nothing.  Returns the rows added.
+    """
+    tables = CommittedTables(spark, state_dir or work_dir(spark, "recovered"))
+    files = slice_files(spark, root).select("path", "dataset", "body")
+    new = files.join(tables.read("recovered", "path string, n_playlists int"), "path", "left_anti")
+    cut = cut_slices.cut_files(new).join(files.select("path", "dataset"), "path")
+    objects = slices.explode_playlists(cut, ["path", "dataset"])
+    rows = entries(objects, ["path", "dataset", "slice_pos", "pid", "name"], ["track_uri", "track_name", "artist_uri", "artist_name"])
+    folders = {
+        "clean": tables.write(rows.select(
+            "path", "dataset", "slice_pos", F.col("idx").alias("entry_pos"), playlist_id("pid").alias("playlist_id"),
+            F.col("name").alias("playlist_name"), F.col("track_uri").alias("track_id"), "track_name",
+            F.col("artist_uri").alias("artist_id"), "artist_name")),
+        "recovered": tables.write(cut.select("path", F.expr("int(size(filter(parsed.playlists, p -> p like '{%')))").alias("n_playlists")))}
+    tables.commit(folders)
+    return tables.open(folders["clean"], schema=RECOVERED)
