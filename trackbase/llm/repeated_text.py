@@ -17,7 +17,6 @@ earlier: in a document with a smaller id, or further up in the same one.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +43,7 @@ PHRASE = np.dtype([("id", "<i8"), ("version", "<i4"), ("at", "<u4"), ("low", "u1
 #: States of a phrase: not compared yet, repeated as a whole, or sharing its key with other phrases.
 NEW, REPEATED, OPEN = range(3)
 MULTIPLIER = 0x9E3779B97F4A7C15
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 FRAGMENT = pa.schema([("bucket", pa.int64()), ("phrases", pa.binary()), ("texts", pa.binary())])
 FRAGMENT_DDL = "bucket long, phrases binary, texts binary"
@@ -77,9 +77,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@functools.cache
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(size, m, np.uint64)) for m in (MULTIPLIER, pow(MULTIPLIER, -1, 2**64)))
+    """The multiplier's powers and their inverses, computed once per task."""
+    if size not in POWERS:
+        POWERS[size] = tuple(np.cumprod(np.full(size, m, np.uint64)) for m in (MULTIPLIER, pow(MULTIPLIER, -1, 2**64)))
+    return POWERS[size]
 
 
 def parsed(data: np.ndarray, ends: np.ndarray, first: int, last: int):
