@@ -139,6 +139,10 @@ def jdbc_ddl(url: str) -> dict[str, str]:
     }
 
 
+def key_columns(table: str) -> list[str]:
+    return TARGET_COLUMNS[table] if table == "edges" else ["id"]
+
+
 def insert(table: str, source: str, change: str | None = None) -> str:
     """SQL that adds the rows of ``source``, or those of one kind of change."""
     columns = ", ".join(f'"{c}"' for c in TARGET_COLUMNS[table])
@@ -146,8 +150,8 @@ def insert(table: str, source: str, change: str | None = None) -> str:
 
 
 def _changed(table: str, source: str, change: str) -> str:
-    keys = TARGET_COLUMNS[table] if table == "edges" else ["id"]
-    return f"FROM {source} s WHERE s.\"change\" = '{change}'" + "".join(f' AND s."{k}" = {table}."{k}"' for k in keys)
+    return f"FROM {source} s WHERE s.\"change\" = '{change}'" + "".join(
+        f' AND s."{k}" = {table}."{k}"' for k in key_columns(table))
 
 
 def updates(table: str, source: str) -> list[str]:
@@ -259,6 +263,8 @@ class JdbcTarget:
                    for name, rows in changes.items()}  # the values of deleted rows, which not every database takes as null
         with self.beside({name: rows.select(*columns[name]) for name, rows in changes.items()}) as new:
             parents = [name for name in TARGET_ORDER if name != "edges"]
+            self.transaction(*(f"CREATE INDEX {new[name]}_key ON {new[name]} ({', '.join(f'"{k}"' for k in key_columns(name))})"
+                               for name in TARGET_ORDER))
             self.transaction(
                 *(s for name in parents for s in (insert(name, new[name], "insert"), *updates(name, new[name]))),
                 delete("edges", new["edges"]), insert("edges", new["edges"], "insert"),
