@@ -2,13 +2,19 @@
 
 The parser keeps a stack of open elements, closes those whose end tags may be
 left out, and writes text into flows: one for the page and one for each table
-cell.  Every page is handled on its own where it lies.
+cell.  It also knows where each kind of element is open, so no tag searches
+the stack and the time stays in proportion to the page's length.  Every page
+is handled on its own where it lies.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +40,17 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 #: What can stand in a head; any other start tag, and text, ends one that is still open.
 HEAD = set("title meta link style script base noscript template".split())
 SHIELDS = {"table", "td", "th", "li", "body"}
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Parts of a table, whose end tags also end the cell that they stand in.
+TABLE_PARTS = set("tr table tbody thead tfoot body html".split())
+STYLES = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
+NUMBER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 #: Columns grow no wider than this; what follows a longer cell in its row begins below it.
 WIDEST_CELL = 80
+#: Lists and tables inside more than this many others are indented and aligned no further.
+DEEPEST = 20
+#: A cell spans at most this many columns; cells from above hold no places beyond them.
+MOST_COLUMNS = 1000
 
 
 class Flow:
@@ -66,12 +79,46 @@ class Flow:
         return "".join(self.parts)
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element; what holds for its content is inherited from its parent."""
+
+    tag: str
+    #: Neither it nor its content is laid out.
+    gone: bool = False
+    #: Laid out, but its text can't be seen; an element inside may be visible again.
+    unseen: bool = False
+    #: Blanks are kept.
+    kept: bool = False
+    #: A closed ``details`` element: its first summary is all that shows.
+    closed: bool = False
+    #: What it opened: a list, a table or a cell.
+    opened: str = ""
+
+
+@dataclass(slots=True)
+class Cell:
+    text: str
+    columns: int
+    rows: int
+
+
+def number(text: str | None, default: int) -> int:
+    found = NUMBER.match(text or "")
+    return int(found[1]) if found else default
+
+
 class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether it is hidden, and whether its blanks are kept.
-        self.open: list[tuple[str, bool, bool]] = []
-        self.flows, self.tables, self.lists = [Flow()], [], []
+        self.open: list[Element] = [Element("")]
+        #: Where the open elements of each tag are in ``open``.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.flows, self.tables, self.lists, self.spans = [Flow()], [], [], []
+
+    def last(self, tags) -> int:
+        """Place of the innermost open element with one of these tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def handle_starttag(self, tag, attrs):
         if tag not in HEAD:
@@ -81,55 +128,73 @@ class Renderer(HTMLParser):
         elif tag in SPACED or tag in LINED:
             self.end_implied({"p"}, SHIELDS)
         attrs = dict(attrs)
-        hidden = bool(self.open and self.open[-1][1]) or tag in INVISIBLE or "hidden" in attrs or bool(
-            HIDING.search(attrs.get("style") or ""))
+        parent = self.open[-1]
+        away = parent.gone
+        if parent.closed and tag == "summary" and parent.opened != "summary":
+            away, parent.opened = False, "summary"
+        elif parent.closed:
+            away = True
+        style = dict(STYLES.findall(attrs["style"].lower())) if attrs.get("style") else {}
+        gone = (away or tag in INVISIBLE or "hidden" in attrs or style.get("display") == "none"
+                or tag == "dialog" and "open" not in attrs)
         flow = self.flows[-1]
         if tag in VOID:
-            if not hidden and tag in ("br", "hr"):
+            if not gone and tag in ("br", "hr"):
                 flow.end_line(min(flow.breaks + 1, 2) if tag == "br" else 2)
             return
-        parent = self.open[-1][0] if self.open else ""
-        self.open.append((tag, hidden, tag == "pre" or bool(self.open and self.open[-1][2])))
-        if hidden:
+        unseen = style["visibility"] in ("hidden", "collapse") if "visibility" in style else parent.unseen
+        element = Element(tag, gone, unseen, tag == "pre" or parent.kept, tag == "details" and "open" not in attrs)
+        self.places[tag].append(len(self.open))
+        self.open.append(element)
+        if tag in ("td", "th") and not away and self.in_table():
+            # A hidden cell keeps its place, so that the others stay under their headings.
+            element.opened = "cell"
+            if not self.tables[-1]:
+                self.tables[-1].append([])
+            self.flows.append(Flow())
+            self.spans.append((min(max(number(attrs.get("colspan"), 1), 1), MOST_COLUMNS), number(attrs.get("rowspan"), 1)))
+        if gone:
             return
         self.edge(tag)
-        if parent in ("mfrac", "mtr"):
+        if parent.tag in ("mfrac", "mtr"):
             flow.space = True
         elif tag == "tspan" and "x" in attrs:
             flow.end_line(1)
         if tag in ("ul", "ol"):
-            self.lists.append(0 if tag == "ol" else None)
+            element.opened = "list"
+            self.lists.append(number(attrs.get("start"), 1) if tag == "ol" else None)
         elif tag == "li":
-            number = self.lists[-1] if self.lists else None
-            if number is not None:
-                self.lists[-1] = number + 1
-            flow.lead = "  " * max(len(self.lists) - 1, 0) + ("- " if number is None else f"{number + 1}. ")
-        elif tag == "table":
+            mark = "- "
+            if self.lists and self.lists[-1] is not None:
+                item = number(attrs.get("value"), self.lists[-1])
+                self.lists[-1] = item + 1
+                mark = f"{item}. "
+            flow.lead = "" if unseen else "  " * min(max(len(self.lists) - 1, 0), DEEPEST) + mark
+        elif tag == "table" and len(self.tables) < DEEPEST:
+            element.opened = "table"
             self.tables.append([])
-        elif tag == "tr" and self.tables:
+        elif tag == "tr" and self.in_table():
             self.tables[-1].append([])
-        elif tag in ("td", "th") and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
-            self.flows.append(Flow())
 
     def handle_endtag(self, tag):
-        for tag_open, *_ in reversed(self.open):
-            if tag_open == tag:
-                self.end_through(tag)
-                return
-            if tag_open in ("td", "th") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        at = self.last((tag,))
+        if at and (tag in TABLE_PARTS or at >= self.last(("td", "th"))):
+            self.end_from(at)
 
     def handle_data(self, data):
         if data.strip(" \t\n\r\f"):
             self.end_head()
-        if not (self.open and self.open[-1][1]):
-            self.flows[-1].add(data, bool(self.open and self.open[-1][2]))
+        inside = self.open[-1]
+        if not (inside.gone or inside.unseen or inside.closed):
+            self.flows[-1].add(data, inside.kept)
+
+    def in_table(self) -> bool:
+        """Whether the innermost open table is one whose cells are aligned."""
+        return self.open[self.last(("table",))].opened == "table"
 
     def end_head(self):
-        if self.open and self.open[-1][0] == "head":
-            self.end_through("head")
+        if self.open[-1].tag == "head":
+            self.end_from(len(self.open) - 1)
 
     def edge(self, tag):
         nested = tag in ("ul", "ol") and len(self.lists) > 0
@@ -139,54 +204,82 @@ class Renderer(HTMLParser):
             self.flows[-1].end_line(1)
 
     def end_implied(self, ended, shields):
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in shields:
-                return
-            if self.open[at][0] in ended:
-                self.end_through(self.open[at][0])
-                return self.end_implied(ended, shields)
-
-    def end_through(self, tag):
-        while self.open:
-            last, hidden, _ = self.open.pop()
-            if not hidden:
-                self.leave(last)
-            if last == tag:
-                return
-
-    def leave(self, tag):
-        if tag in ("td", "th") and self.tables and len(self.flows) > 1:
-            self.tables[-1][-1].append(self.flows.pop().text())
-        elif tag == "table" and self.tables:
-            rows = [row for row in self.tables.pop() if any(row)]
-            for line in table_lines(rows):
+        while (at := self.last(ended)) and at > self.last(shields):
+            self.end_from(at)
+
+    def end_from(self, at):
+        """End the open element at this place and all inside it."""
+        while len(self.open) > at:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            self.leave(element)
+
+    def leave(self, element):
+        if element.opened == "cell":
+            self.tables[-1][-1].append(Cell(self.flows.pop().text(), *self.spans.pop()))
+        if element.gone:
+            return
+        if element.opened == "table":
+            for line in table_lines(self.tables.pop()):
                 self.flows[-1].add(line, kept=True)
                 self.flows[-1].end_line(1)
-        if tag in ("ul", "ol") and self.lists:
+        elif element.opened == "list":
             self.lists.pop()
-        self.edge(tag)
-
-
-def table_lines(rows: list[list[str]]) -> list[str]:
+        elif element.tag == "li":
+            self.flows[-1].lead = ""
+        elif element.tag in ("td", "th") and element.opened != "cell":
+            self.flows[-1].end_line(1)
+        self.edge(element.tag)
+
+
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """Every cell with its column, past those that cells from rows above reach into."""
+    out = []
+    above: list[tuple[int, int, int]] = []
+    for at, row in enumerate(rows):
+        above = sorted(a for a in above if a[2] > at)
+        column, taken, line, begun = 0, iter(above), [], []
+        start, end, _ = next(taken, (MOST_COLUMNS, 0, 0))
+        for cell in row:
+            while start <= column < MOST_COLUMNS:
+                column = max(column, end)
+                start, end, _ = next(taken, (MOST_COLUMNS, 0, 0))
+            line.append((column, cell))
+            if cell.rows != 1 and column < MOST_COLUMNS:
+                begun.append((column, column + cell.columns, at + cell.rows if cell.rows > 0 else len(rows)))
+            column += cell.columns
+        above += begun
+        out.append(line)
+    return out
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
     """Rows with every cell at its column's place, on as many lines as it has.
 
-    A table of one column is page layout: its cells just follow each other.
+    Columns in which no text begins take no room.  A table of one column is
+    page layout: its cells just follow each other.
     """
-    if max(map(len, rows), default=0) < 2:
-        return [cell for row in rows for cell in row if cell]
-    table = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [0] * max(map(len, table))
-    for row in table:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *(len(line) for line in cell if len(line) <= WIDEST_CELL), 0)
-    return [line for row in table for line in row_lines(row, widths)]
-
-
-def row_lines(row: list[list[str]], widths: list[int]) -> list[str]:
+    table = [[(column, cell) for column, cell in row if cell.text] for row in placed(rows)]
+    columns = sorted({column for row in table for column, _ in row})
+    if len(columns) < 2:
+        return [cell.text for row in table for _, cell in row]
+    grid = [[(bisect_left(columns, column), bisect_left(columns, column + cell.columns), cell.text.split("\n"))
+             for column, cell in row] for row in table if row]
+    widths = [0] * len(columns)
+    for row in grid:
+        for first, end, cell in row:
+            if end == first + 1:
+                widths[first] = max(widths[first], *(len(line) for line in cell if len(line) <= WIDEST_CELL), 0)
+    places = [0, *accumulate(width + 2 for width in widths)]
+    return [line for row in grid for line in row_lines([(places[first], places[end] - 2, cell) for first, end, cell in row])]
+
+
+def row_lines(row: list[tuple[int, int, list[str]]]) -> list[str]:
+    """The lines of one row, whose cells have a first and a last place on them."""
     lines: list[list[str]] = []
     ends: list[int] = []
-    top = place = 0
-    for cell, width in zip(row, widths):
+    top = 0
+    for place, end, cell in row:
         for at, text in enumerate(cell, top):
             if at == len(lines):
                 lines.append([])
@@ -194,9 +287,8 @@ def row_lines(row: list[list[str]], widths: list[int]) -> list[str]:
             if text:
                 lines[at] += [" " * (place - ends[at]), text]
                 ends[at] = place + len(text)
-        if any(len(text) > width for text in cell):
+        if any(place + len(text) > end for text in cell):
             top = len(lines)
-        place += width + 2
     return ["".join(line).rstrip() for line in lines]
 
 
@@ -205,12 +297,12 @@ def render(html: str | None) -> str:
 
     Null and empty pages have none.  Stray end tags are ignored, open elements
     end with the page, and a tag that the page breaks off in counts as text.
+    A hidden table cell leaves its place empty.
     """
     renderer = Renderer()
     renderer.feed(html or "")
     renderer.close()
-    while renderer.open:
-        renderer.end_through(renderer.open[-1][0])
+    renderer.end_from(1)
     return renderer.flows[0].text()
 
 
