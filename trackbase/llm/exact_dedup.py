@@ -3,9 +3,9 @@
 Every text is cut into chunks at places that its own characters decide, and a
 document becomes a recipe: the ordered list of its chunks' identifiers.  Texts
 are equal when their recipes are, so grouping and joining move a few bytes per
-chunk instead of the text.  Identifiers are verified: the chunks of all
-documents with equal recipes are deduplicated by content, and an identifier
-standing for two different chunks makes the run start over with other hashes.
+chunk and never the text.  Identifiers are verified: all chunks are
+deduplicated by identifier and SHA-256 digest, and an identifier that stands
+for two different chunks makes the run start over with other hashes.
 """
 
 from __future__ import annotations
@@ -50,17 +50,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows = materialize(docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
             text_key(F.col(text_col)).alias("text_key"), F.sha2(text, 256).alias("text_sha256"),
-            F.transform(chunks, lambda c: identifier(c, attempt)).alias("recipe")), "recipes")
-        groups = materialize(rows.groupBy("recipe").agg(
-            F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("keeper"),
-            F.count("*").alias("group_size")), "recipe-groups")
-        repeated = groups.filter("group_size > 1").select("recipe")
-        pieces = (docs.select(F.transform(chunks, lambda c: F.struct(
-                      identifier(c, attempt).alias("identifier"), c.alias("chunk"))).alias("pieces"))
-                  .join(repeated, F.col("pieces.identifier") == F.col("recipe"), "left_semi")
-                  .select(F.inline("pieces")).distinct())
-        if pieces.groupBy("identifier").count().filter("count > 1").isEmpty():
+            F.transform(chunks, lambda c: F.struct(identifier(c, attempt).alias("identifier"),
+                                                   F.unhex(F.sha2(c, 256)).alias("digest"))).alias("chunks")), "recipes")
+        distinct = rows.select(F.inline("chunks")).distinct()
+        if distinct.groupBy("identifier").count().filter("count > 1").isEmpty():
             break
+    rows = rows.withColumn("recipe", F.col("chunks.identifier")).drop("chunks")
+    groups = materialize(rows.groupBy("recipe").agg(
+        F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row")).alias("keeper"),
+        F.count("*").alias("group_size")), "recipe-groups")
     return rows.join(groups, "recipe").select(
         "id", "text_key", "text_sha256", F.col("keeper.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keeper.row")).alias("kept"))
