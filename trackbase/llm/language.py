@@ -3,7 +3,8 @@
 A word model gives each language's likelihood of the visible text.  Grouped sums
 of those posteriors then tell how languages are spread over declared markup
 languages, address suffixes and hosts; a host with few pages borrows from its
-domain and that from the whole crawl.
+domain and that from the whole crawl.  A page's own posterior is taken out of
+these sums first, so that it can't confirm itself.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ def word_model(texts: DataFrame, max_rows: int = 10_000, least_rows: int = 1_000
     ends = texts.sparkSession.createDataFrame(ends, "lang string, end long")
     chosen = known.join(F.broadcast(ends), "lang").where("place < end")
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"{WORD}+"), F.lit(0)))
-    rows = (chosen.select("lang", words.alias("word")).groupBy("lang", (F.crc32("word") % BUCKETS).alias("bucket"))
-            .count().collect())
-    languages = sorted({r[0] for r in rows}) or ["und"]
+    found = (chosen.select("lang", words.alias("word")).groupBy("lang", (F.crc32("word") % BUCKETS).alias("bucket")).count()
+             .groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("cells")).orderBy("lang").toArrow())
+    languages = found["lang"].to_pylist() or ["und"]
     counts = np.full((len(languages), BUCKETS), 0.1)
-    for lang, bucket, n in rows:
-        counts[languages.index(lang), bucket] += n
+    for row, cells in zip(counts, found["cells"]):
+        row[cells.values.field("bucket").to_numpy()] += cells.values.field("count").to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -76,20 +77,17 @@ def normalized(logs: Column) -> Column:
     return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
 
 
-def spread(rows: DataFrame, keys: list[str], name: str, n: int, parent: DataFrame | None = None) -> DataFrame:
-    """``keys, name``: the languages' shares within each group, smoothed by the parent's shares."""
-    sums = rows.groupBy(*keys).agg(F.array(*(F.sum(F.col("posterior")[i]) for i in range(n))).alias("sums"))
-    if parent is None:
-        above = F.array(*[F.lit(1 / n)] * n)
-    else:
-        above_name = parent.columns[-1]
-        shared = parent.columns[:-1]
-        sums = sums.join(parent, shared) if shared else sums.join(F.broadcast(parent))
-        above = F.col(above_name)
-    total = F.aggregate("sums", F.lit(0.0), lambda a, b: a + b)
-    share = F.transform(F.arrays_zip(F.col("sums").alias("s"), above.alias("p")),
-                        lambda x: (x["s"] + PRIOR_PAGES * x["p"]) / (total + PRIOR_PAGES))
-    return materialize(sums.select(*keys, share.alias(name)), f"language-{name}")
+def spread(rows: DataFrame, keys: list[str], name: str, n: int) -> DataFrame:
+    """``keys`` and a struct ``name``: the sums of a group's posteriors by language, and its number of pages."""
+    sums = F.array(*(F.sum(F.col("posterior")[i]) for i in range(n)))
+    return rows.groupBy(*keys).agg(F.struct(sums.alias("sums"), F.count("*").alias("pages")).alias(name))
+
+
+def shares_of_others(group: str, above: Column) -> Column:
+    """The languages' shares among a group's other pages, smoothed by the shares ``above`` it."""
+    others = F.col(f"{group}.pages") - 1 + PRIOR_PAGES
+    return F.transform(F.arrays_zip(F.col(f"{group}.sums").alias("s"), F.col("posterior").alias("own"), above.alias("p")),
+                       lambda x: (F.greatest(x["s"] - x["own"], F.lit(0.0)) + PRIOR_PAGES * x["p"]) / others)
 
 
 def identify_languages(pages: DataFrame, texts: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -110,17 +108,21 @@ def identify_languages(pages: DataFrame, texts: DataFrame, id_col: str = "page_i
         F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"), F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
         text_evidence(pages.sparkSession, model)(F.col(html_col)).alias("logs")).withColumn("posterior", normalized(F.col("logs"))),
         "language-evidence")
-    everywhere = spread(rows, [], "overall", n)
-    by_domain = spread(rows, ["domain"], "by_domain", n, everywhere)
-    by_host = spread(rows, ["domain", "host"], "by_host", n, by_domain)
-    by_suffix = spread(rows, ["suffix"], "by_suffix", n, everywhere)
-    by_declared = spread(rows, ["declared"], "by_declared", n, everywhere)
-    score = F.transform(F.arrays_zip("logs", "overall", "by_host", "by_suffix", "by_declared"), lambda e: (
-        e["logs"] + F.log(e["by_host"]) + F.log(e["by_suffix"]) + F.log(e["by_declared"]) - 2 * F.log(e["overall"])))
+    everywhere = spread(rows, [], "crawl", n)
+    by_host = materialize(spread(rows, ["domain", "host"], "by_host", n), "language-hosts")
+    by_domain = by_host.groupBy("domain").agg(F.struct(
+        F.array(*(F.sum(F.col("by_host.sums")[i]) for i in range(n))).alias("sums"), F.sum("by_host.pages").alias("pages")).alias("by_domain"))
+    joined = (rows.join(by_host.join(by_domain, "domain"), ["domain", "host"]).join(spread(rows, ["suffix"], "by_suffix", n), "suffix")
+              .join(spread(rows, ["declared"], "by_declared", n), "declared").join(F.broadcast(everywhere)))
+    shares = (joined.withColumn("overall", shares_of_others("crawl", F.array(*[F.lit(1 / n)] * n)))
+              .withColumn("host_shares", shares_of_others("by_host", shares_of_others("by_domain", F.col("overall"))))
+              .withColumn("suffix_shares", shares_of_others("by_suffix", F.col("overall")))
+              .withColumn("declared_shares", shares_of_others("by_declared", F.col("overall"))))
+    score = F.transform(F.arrays_zip("logs", "overall", "host_shares", "suffix_shares", "declared_shares"), lambda e: (
+        e["logs"] + F.log(e["host_shares"]) + F.log(e["suffix_shares"]) + F.log(e["declared_shares"]) - 2 * F.log(e["overall"])))
     names = F.array(*map(F.lit, languages))
     best = lambda p: names[(F.array_position(p, F.array_max(p)) - 1).cast("int")]
-    return (rows.join(by_host, ["domain", "host"]).join(by_suffix, "suffix").join(by_declared, "declared")
-            .join(F.broadcast(everywhere)).withColumn("fused", normalized(score))
+    return (shares.withColumn("fused", normalized(score))
             .select("id", F.nullif("declared", F.lit("")).alias("declared"), best(F.col("posterior")).alias("text_language"),
                     best(F.col("fused")).alias("language"), F.array_max("fused").alias("probability")))
 
