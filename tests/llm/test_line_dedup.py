@@ -57,6 +57,20 @@ def test_repeated_lines_equal_a_brute_force_comparison(spark):
     assert {r.id: r.n_lines for r in got}[200] == 0
 
 
+def test_lines_around_a_common_segment_meet_in_their_rest(spark):
+    """Near copies are found among many lines that share a third of their text and are no copies."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(120):
+        own = "".join(rng.choices("abcdefgh", k=12))
+        rows.append((None, "common" + own, 2 * i, 1))
+        at = rng.randrange(17)
+        line = "common" + own
+        rows.append((None, line[:at] + rng.choice(["", "x", "yz"]) + line[at + rng.randrange(3):], 2 * i + 1, 1))
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA), edits=2, min_chars=6).collect()
+    assert {r.id: r.repeated for r in got} == {rows[n][2]: v for n, v in brute_force(rows, 2, 6).items()}
+
+
 def test_lines_are_removed_and_empty_tables_work(spark):
     text = spark.range(1).select(line_dedup.without_lines(F.lit("a\nb\nc"), F.array(F.lit(1)))).first()[0]
     assert text == "a\nc"

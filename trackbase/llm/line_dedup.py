@@ -3,12 +3,16 @@
 Equal lines are found by hash.  For near copies, each distinct line is cut into
 one segment more than the edits allowed, so a copy still holds one of them
 unchanged: the segments form an index by length, and every line probes it with
-the few substrings where such a segment can lie.  What meets is verified by
-Spark's banded edit distance, which gives up beyond the threshold.
+the few substrings where such a segment can lie.  Where a segment is common to
+lines of several groups, the rest of each line is cut and probed once more.  What
+meets is verified by Spark's banded edit distance, which gives up beyond the
+threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,33 +33,46 @@ def segment_start(length: Column, segment: int, edits: int) -> Column:
     return (segment * short + F.greatest(F.lit(0), F.lit(segment - k) + length - k * short)).cast("int")
 
 
-def segment_keys(line: Column, n: Column, edits: int) -> Column:
-    """Keys of the own segments of a line of ``n`` characters."""
-    return F.array(*(F.xxhash64(n, F.lit(i), F.substring(
-        line, segment_start(n, i, edits) + 1, segment_start(n, i + 1, edits) - segment_start(n, i, edits)))
-        for i in range(edits + 1)))
+def own_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """``part, rest`` for each segment of ``lines(line, n)``, next to their other columns.
+
+    ``part`` is the segment's key, ``rest`` the line without it; ``n`` is the line's length.
+    """
+    line, n = F.col("line"), F.col("n")
+    kept = [c for c in lines.columns if c not in ("line", "n")]
+    cut = [(segment_start(n, i, edits), segment_start(n, i + 1, edits)) for i in range(edits + 1)]
+    parts = F.array(*(F.struct(F.xxhash64(n, F.lit(i), F.substring(line, start + 1, end - start)).alias("part"),
+                               start.alias("start"), (end - start).alias("size")) for i, (start, end) in enumerate(cut)))
+    return lines.select(*kept, "line", F.inline(parts)).select(*kept, "part", without(line, F.col("start"), F.col("size")).alias("rest"))
+
 
+def without(line: Column, start: Column, size: Column) -> Column:
+    """A line without the ``size`` characters that follow the first ``start``."""
+    return F.concat(F.substring(line, F.lit(1), start), F.substring(line, start + size + 1, F.length(line)))
 
-def probe_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``b, part``: keys of the substrings where an equally long or shorter line has a segment.
 
-    ``lines`` has the columns ``line`` and ``n``, its length.  With ``less``
-    characters fewer in the indexed line, segment ``i`` can have moved by at
-    most ``i`` edits before it and what is left after it.  The places are rows,
-    not one expression each, which keeps the generated code small enough for
-    the JVM to compile.
+def probes(lines: DataFrame, edits: int) -> DataFrame:
+    """``part, rest`` for each substring where an equally long or shorter line has a segment.
+
+    ``lines`` is as in ``own_segments``.  With ``less`` characters fewer in the
+    indexed line, segment ``i`` can have moved by at most ``i`` edits before it
+    and what is left after it.  The places are rows, not one expression each,
+    which keeps the generated code small enough for the JVM to compile.
     """
     k = edits + 1
+    kept = [c for c in lines.columns if c not in ("line", "n")]
     places = [F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
               for less in range(k) for i in range(k)
               for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)]
-    at = (lines.select(F.xxhash64("line").alias("b"), "line", "n", F.explode(F.array(*places)).alias("place"))
-          .select("b", "line", "n", "place.i", "place.shift", (F.col("n") - F.col("place.less")).alias("length"))
+    at = (lines.select(*kept, "line", "n", F.explode(F.array(*places)).alias("place"))
+          .select(*kept, "line", "n", "place.i", "place.shift", (F.col("n") - F.col("place.less")).alias("length"))
           .withColumn("longer", F.col("length") % k)
           .withColumn("start", F.expr(f"int(i * (length div {k}) + greatest(0, i - {k} + longer) + shift)"))
           .withColumn("size", F.expr(f"int(length div {k}) + int(i >= {k} - longer)")))
-    return (at.where("start >= 0 and start + size <= n")
-            .select("b", F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("part")))
+    start, size = F.col("start"), F.col("size")
+    return (at.where("length >= 0 and start >= 0 and start + size <= n")
+            .select(*kept, F.xxhash64("length", "i", F.substring("line", start + 1, size)).alias("part"),
+                    without(F.col("line"), start, size).alias("rest")))
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -70,16 +87,18 @@ def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: s
     Lines have at least ``min_chars`` characters and are named by their hash.
     Each is first compared with one leader per segment it meets; segments whose
     lines are all in one group by then need no more comparisons, so a large
-    group of near copies isn't compared pair by pair.
+    group of near copies isn't compared pair by pair.  Lines of different groups
+    around a common segment are near copies only if what is left of them is, so
+    they have to meet in a segment of that as well.
     """
     lines = (docs.select(F.explode(F.split(text_col, "\n")).alias("line")).withColumn("n", F.length("line"))
              .where((F.col("n") >= max(min_chars, edits + 1)) & has_text(F.col("line"))))
-    key, line, n = F.xxhash64("line"), F.col("line"), F.col("n")
-    owned = materialize(lines.select(key.alias("a"), F.explode(segment_keys(line, n, edits)).alias("part")).distinct(),
-                        "line-segments")
+    key = F.xxhash64("line")
+    owned = materialize(own_segments(lines.select(key.alias("a"), "line", "n"), edits).select("a", "part").distinct(), "line-segments")
     leaders = owned.groupBy("part").agg(F.min("a").alias("leader"), F.count("*").alias("members"))
     # Most probes meet nothing, so repeated ones are only taken out of those that do.
-    met = materialize(probe_keys(lines, edits).join(leaders, "part").where("b <> leader or members > 1").distinct(), "line-probes")
+    met = materialize(probes(lines.select(key.alias("b"), "line", "n"), edits).select("b", "part").join(leaders, "part")
+                      .where("b <> leader or members > 1").distinct(), "line-probes")
     wanted = met.select("b").unionAll(met.select("leader")).unionAll(
         owned.join(met.select("part").distinct(), "part", "left_semi").select("a")).distinct().toDF("key")
     texts = materialize(lines.select(key.alias("key"), "line").join(wanted, "key", "left_semi").distinct(), "line-texts")
@@ -100,7 +119,17 @@ def line_links(docs: DataFrame, edits: int = 2, min_chars: int = 20, text_col: s
     two = grouped(met, "b")
     several = (one.select("part", F.col("group_a").alias("g")).unionAll(two.select("part", "group_b"))
                .groupBy("part").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("part"))
-    rest = one.join(several, "part", "left_semi").join(two, "part").where("group_a <> group_b").select("a", "b")
+    several = materialize(several, "line-common-parts")
+
+    def again(cut: Callable[[DataFrame, int], DataFrame], rows: DataFrame, name: str) -> DataFrame:
+        """``name, group, outer, part``: lines around common segments ``outer``, by the segments of their rest."""
+        rows = rows.join(several, "part", "left_semi")
+        known = texts.join(rows.select(F.col(name).alias("key")).distinct(), "key", "left_semi")
+        rests = cut(known.select(F.col("key").alias(name), "line", F.length("line").alias("n")), edits).join(rows, ["part", name])
+        named = rests.select(name, f"group_{name}", F.col("part").alias("outer"), F.col("rest").alias("line"), F.length("rest").alias("n"))
+        return cut(named, edits).select(name, f"group_{name}", "outer", "part").distinct()
+
+    rest = again(own_segments, one, "a").join(again(probes, two, "b"), ["outer", "part"]).where("group_a <> group_b").select("a", "b")
     return found.unionAll(close(rest))
 
 
