@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackbase.operators import graph, popularity, profiling, similarity, sketches
+from trackbase.operators import communities, graph, popularity, profiling, similarity, sketches
 from trackbase.sources.tables import playlist_records
 
 UTC = dt.timezone.utc
@@ -159,6 +159,12 @@ def artist_co_playlist_graph(spark: SparkSession, root: str) -> DataFrame:
     return popularity.artist_co_playlist_graph(_records(spark, root), 10)
 
 
+def artist_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Artists grouped by the playlists that they share: scenes and genres that the data doesn't name."""
+    artists, links = communities.artist_links(spark.read.parquet(f"{root}/curated_playlists.parquet"))
+    return communities.communities(artists, links).select(F.col("node").alias("artist_id"), "community")
+
+
 def similar_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten most co-occurring tracks of each of the 100 most common tracks."""
     return popularity.similar_tracks(_records(spark, root), 100, 10)
