@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackbase.functions.records import INT_MAX, INT_MIN, clean_rows, entries, has_entries
 from trackbase.operators import dedupe, reshape
-from trackbase.plans import database_changes, normalize, postgres
+from trackbase.plans import database_changes, normalize, postgres, recordings
 from trackbase.plans.commits import CommittedTables
 from trackbase.plans.delivery_catalog import DeliveryCatalog
 from trackbase.plans.lake import Lake
@@ -404,3 +404,9 @@ def withdraw_dataset_from_catalog(spark: SparkSession, root: str, dataset: str =
     if not catalog_root:
         catalog.add(playlist_records(spark, root))
     return catalog.withdraw(dataset)
+
+
+def load_merged_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """All deliveries in the four target tables with one track per recording; which tracks became which."""
+    lake = _lake(spark, "merged_recordings")
+    return recordings.load_merged_recordings(playlist_records(spark, root), lake, _target(spark, lake))
