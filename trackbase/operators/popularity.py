@@ -2,8 +2,8 @@
 
 Pairs are only ever generated after pruning: items below the support
 threshold are removed first (the a-priori property: a pair cannot be more
-frequent than either of its items), so the self-join on ``pid`` sees only the
-items that can take part in an answer.
+frequent than either of its items), so only items that can take part in an
+answer are paired.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackbase.functions.records import distinct_track_sets, entries, n_rows
+from trackbase.functions.records import broadcast_if_small, dense_index, distinct_track_sets, entries, n_rows
+from trackbase.session import materialize
 
 def ranked_top_k(df: DataFrame, order: list[F.Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``rank``.
@@ -43,21 +44,35 @@ def artist_popularity_top_k(records: DataFrame, k: int = 100) -> DataFrame:
         .select("rank", "artist_id", "n_playlists", "n_entries")
 
 
+PAIRS_PER_TASK = 2_000_000
+
+
 def frequent_pairs(sets: DataFrame, group: str, item: str, min_support: int) -> DataFrame:
     """Unordered item pairs occurring together in at least ``min_support`` groups.
 
     ``sets`` holds distinct (group, item) rows.  Items below the threshold are
-    dropped before the self-join; the pair counts are pre-aggregated on the
-    map side.  Returns ``item_a < item_b`` (binary order) with ``n``.
+    dropped, the others numbered.  Every group then sends each of its items, with the
+    numbers of its more frequent ones, to the task that counts all pairs of that item, so
+    a pair is moved as one number and counted where it arrives.  An item
+    in very many groups has few more frequent ones beside it.  The number of tasks
+    follows the number of pairs, which bounds the memory of each.
+    Returns ``item_a < item_b`` (binary order) with ``n``.
     """
-    sets = sets.persist()
+    sets = materialize(sets, "pair-sets")
     support = sets.groupBy(item).agg(n_rows().alias("_s")).where(F.col("_s") >= min_support)
-    kept = sets.join(support.select(item), item, "left_semi").persist()
-    a = kept.select(F.col(group), F.col(item).alias("a"))
-    b = kept.select(F.col(group), F.col(item).alias("b"))
-    return (a.join(b, group).where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(n_rows().alias("n"))
-            .where(F.col("n") >= min_support))
+    index = materialize(dense_index(support, item, "_i").join(support, item), "pair-items")
+    by_support = F.array_sort(F.collect_list(F.struct((-F.col("_s")).alias("s"), F.col("_i").alias("i"))))
+    baskets = materialize(sets.join(index, item).groupBy(group).agg(by_support.alias("v"))
+                          .select(F.col("v.i").alias("items")), "pair-baskets")
+    size = F.size("items").cast("long")
+    n_pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    beside = (baskets.select("items", F.posexplode("items").alias("at", "b")).where("at > 0")
+              .select("b", F.slice("items", F.lit(1), F.col("at")).alias("others")))
+    counts = (beside.repartition(int(n_pairs // PAIRS_PER_TASK) + 1, "b").select("b", F.explode("others").alias("a"))
+              .groupBy("b", "a").agg(n_rows().alias("n")).where(F.col("n") >= min_support))
+    first, second = (index.select(F.col("_i").alias(number), F.col(item).alias(name)) for number, name in (("a", "x"), ("b", "y")))
+    return (counts.join(first, "a").join(second, "b")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "n"))
 
 
 def track_cooccurrence(records: DataFrame, min_playlists: int = 20) -> DataFrame:
@@ -82,7 +97,7 @@ def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataF
     popularity = sets.groupBy("track").agg(n_rows().alias("n"))
     seeds = popularity.orderBy(F.desc("n"), F.asc("track")).limit(n_seeds) \
         .select(F.col("track").alias("seed"))
-    seeded = sets.join(_small(seeds, n_seeds), sets["track"] == seeds["seed"]).select("pid", "seed")
+    seeded = sets.join(broadcast_if_small(seeds, n_seeds), sets["track"] == seeds["seed"]).select("pid", "seed")
     co = (seeded.join(sets, "pid").where(F.col("track") != F.col("seed"))
           .groupBy("seed", "track").agg(n_rows().alias("n_playlists")))
     w = Window.partitionBy("seed").orderBy(F.desc("n_playlists"), F.asc("track"))
@@ -91,14 +106,6 @@ def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataF
                     F.col("track").alias("other_track_id"), "n_playlists"))
 
 
-BROADCAST_ROWS = 2_000_000
-
-
-def _small(df: DataFrame, n_rows_bound: int) -> DataFrame:
-    """Broadcast ``df`` when its row count bound is under ``BROADCAST_ROWS``, else leave it to AQE."""
-    return F.broadcast(df) if n_rows_bound <= BROADCAST_ROWS else df
-
-
 def popularity_baseline_recommendations(records: DataFrame, k: int = 100) -> DataFrame:
     """For every playlist, the ``k`` most popular tracks it does not contain yet.
 
@@ -118,12 +125,12 @@ def popularity_baseline_recommendations(records: DataFrame, k: int = 100) -> Dat
     top = ranked_top_k(popularity, [F.desc("n"), F.asc("track")], k + max_size) \
         .select(F.col("rank").alias("pop_rank"), F.col("track").alias("track_id"))
     n_top = top.count()
-    own = (sets.join(_small(top, n_top), sets["track"] == top["track_id"])
+    own = (sets.join(broadcast_if_small(top, n_top), sets["track"] == top["track_id"])
            .groupBy("pid").agg(F.collect_list("pop_rank").alias("own")))
     slots = latest.join(own, "pid", "left").select(
         "pid", F.coalesce("own", F.array().cast("array<int>")).alias("own"))
     free = F.filter(F.sequence(F.lit(1), F.least(F.lit(k) + F.size("own"), F.lit(n_top))),
                     lambda r: ~F.array_contains(F.col("own"), r))
     picked = slots.select("pid", F.posexplode(F.slice(free, 1, k)).alias("i", "pop_rank"))
-    return (picked.join(_small(top, n_top), "pop_rank")
+    return (picked.join(broadcast_if_small(top, n_top), "pop_rank")
             .select("pid", (F.col("i") + 1).cast("int").alias("rank"), "track_id"))
