@@ -5,6 +5,7 @@ import json
 import os
 
 import pandas as pd
+import pytest
 
 from tests.fixtures import GOLDEN_SLICE
 from trackbase.streaming import jobs, sources
@@ -133,3 +134,22 @@ def test_change_log_compaction_keeps_the_current_rows(spark, scratch):
     assert sorted((r.k, r.v) for r in snapshot.collect()) == [("a", 2), ("b", 4), ("c", 3)]
     assert sorted(tuple(r) for r in current_rows(spark, f"{scratch}/t", ["k"], upto=1).collect()) == [
         ("a", 2), ("b", 1)]
+
+
+def _micro_batches(checkpoint):
+    return len([f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")])
+
+
+def test_daily_counts_do_not_depend_on_files_per_micro_batch(spark, scratch):
+    # the third file's edits of days 100 and 150 are late, the fourth's of day 175 is not
+    for i, days in enumerate([[100, 101], [200], [100, 150, 180], [175, 260], [220, 240]]):
+        _land_records(spark, f"{scratch}/landing", f"f{i}", [dict(pid=d, modified_at=d * DAY) for d in days], 1_000 * (i + 1))
+    found = []
+    for n in (None, 2):
+        stream = sources.record_stream(spark, f"{scratch}/landing", n)
+        jobs.run_until_done([jobs.start_daily_edit_counts(stream, f"{scratch}/t{n}", f"{scratch}/c{n}", once=True)])
+        found.append({((r.day - dt.date(1970, 1, 1)).days, r.n_records, r.is_final)
+                      for r in jobs.read_current(spark, f"{scratch}/t{n}", ["day"]).collect()})
+    assert _micro_batches(f"{scratch}/cNone/daily_edit_counts") == 1
+    assert found[0] == found[1] == {(100, 1, True), (101, 1, True), (200, 1, True), (180, 1, True), (175, 1, True),
+                                    (260, 1, False), (240, 1, False)}

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,9 +17,6 @@ from trackbase.functions.records import n_entries, playlist_id, version_rank_key
 from trackbase.sources.slices import explode_playlists, is_valid_slice, parse_body
 from trackbase.streaming.sinks import change_log_writer, current_rows
 
-DAY_MS = 86_400_000
-
-
 CLEAN_SLICE_SCHEMA = ("path string, dataset string, playlist_id int, playlist_name string, "
                       "track_id string, track_name string, artist_id string, artist_name string")
 
@@ -199,57 +196,52 @@ def read_progress(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/batch_id={last}")
 
 
-def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-day counter: drops records under the watermark, emits updates, closes the day."""
-    (day,) = key
-    if state.hasTimedOut:
-        (count,) = state.get
-        state.remove()
-        yield pd.DataFrame({"day": [day], "n_records": [count], "is_final": [True]})
-        return
-    watermark = state.getCurrentWatermarkMs() + 1000 * (state.getCurrentWatermarkMs() > 0)
-    counted = 0
-    for batch in batches:
-        ms = batch["modified_at"].astype("int64") * 1000
-        counted += int((ms >= watermark).sum()) if watermark > 0 else len(batch)
-    if counted == 0 and not state.exists:
-        return
-    (before,) = state.get if state.exists else (0,)
-    state.update((before + counted,))
-    day_end = int(pd.Timestamp(day).tz_localize("UTC").value // 1_000_000) + DAY_MS
-    state.setTimeoutTimestamp(max(day_end, watermark + 1))
-    if counted:
-        yield pd.DataFrame({"day": [day], "n_records": [before + counted], "is_final": [False]})
-
-
 def start_daily_edit_counts(records: DataFrame, table_root: str, checkpoint: str,
                             delay: str = "30 days", once: bool = False,
                             compact_every: int = 20,
                             partitions: int | None = None) -> StreamingQuery:
     """Edits per UTC day of ``modified_at``, dropping records that arrive under the watermark.
 
-    The day is derived from epoch seconds directly, so it is the UTC day
-    whatever the session time zone.
-
-    The watermark of a micro-batch is the greatest edit time of all earlier
-    batches minus ``delay``; a record below it is dropped.  Spark also drops what
-    lies exactly on its watermark, so it is told one second more, the unit of edit
-    times.  A day's counter is
-    kept in state until the watermark passes the day's end, then emitted as
-    final and removed, so state holds only the days still open.  Every change
-    of a counter is logged with ``is_final``, so the table shows closed days
-    (``is_final`` true, emitted once) and the running counts of open ones.
+    Files arrive in order of landing time, then path.  The watermark of a file is the
+    greatest edit time of all earlier files minus ``delay``; a record below it is
+    dropped.  It is worked out per file, so the counts don't depend on how many files
+    a micro-batch takes.  A day's counter is kept in ``_open`` until the watermark
+    passes the day's end, then logged as final and dropped, so only
+    days still open are carried on.  Every change of a counter is logged with
+    ``is_final``, so the table shows closed days (``is_final`` true, emitted
+    once) and the running counts of open ones.
     """
-    timed = (records.where(F.col("modified_at").isNotNull())
-             .withColumn("event_time", F.timestamp_seconds("modified_at"))
-             .withWatermark("event_time", f"{delay} 1 second")
-             .withColumn("day", F.date_from_unix_date(F.floor(F.col("modified_at") / 86400).cast("int"))))
-    counts = timed.select("day", "modified_at", "event_time").groupBy("day").applyInPandasWithState(
-        _count_day, "day date, n_records long, is_final boolean", "n long", "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start(counts, "daily_edit_counts", checkpoint, "update", once,
-                  sink=change_log_writer(table_root, ["day"], compact_every), partitions=partitions)
+    spark = records.sparkSession
+    root = table_root.rstrip("/")
+    allowed = int(pd.Timedelta(delay).total_seconds())
+    log = change_log_writer(root, ["day"], compact_every)
+    edits = records.where(F.col("modified_at").isNotNull()).select("landed_at", "slice_path", "modified_at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = _previous_snapshot(spark, f"{root}/_open", batch_id)
+        if before is None:
+            before = spark.createDataFrame([], "day date, n_records long, is_changed boolean, is_final boolean, newest long")
+        newest = before.agg(F.max("newest")).first()[0]
+        files = batch.groupBy("landed_at", "slice_path").agg(F.max("modified_at").alias("newest"))
+        earlier = Window.orderBy("landed_at", "slice_path").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+        marks = files.select("landed_at", "slice_path",
+                             F.greatest(F.lit(newest).cast("long"), F.max("newest").over(earlier)).alias("seen"))
+        counted = (batch.join(marks, ["landed_at", "slice_path"])
+                   .where(F.col("seen").isNull() | (F.col("modified_at") >= F.col("seen") - allowed)))
+        day = F.date_from_unix_date(F.floor(F.col("modified_at") / 86400).cast("int"))
+        days = (counted.groupBy(day.alias("day")).agg(F.count("*").alias("n_records")).withColumn("is_changed", F.lit(True))
+                .unionByName(before.where("day is not null and not is_final").select("day", "n_records", F.lit(False).alias("is_changed")))
+                .groupBy("day").agg(F.sum("n_records").alias("n_records"), F.max("is_changed").alias("is_changed")))
+        reached = files.agg(F.greatest(F.lit(newest).cast("long"), F.max("newest")).alias("newest"))
+        closed = (F.unix_date("day").cast("long") + 1) * 86400 <= F.col("newest") - allowed
+        mark = reached.select(F.lit(None).cast("date").alias("day"), F.lit(0).cast("long").alias("n_records"),
+                              F.lit(False).alias("is_changed"), F.lit(False).alias("is_final"), "newest")
+        (days.crossJoin(reached).select("day", "n_records", "is_changed", F.coalesce(closed, F.lit(False)).alias("is_final"), "newest")
+         .unionByName(mark).write.mode("overwrite").parquet(f"{root}/_open/batch_id={batch_id}"))
+        log(spark.read.parquet(f"{root}/_open/batch_id={batch_id}").where("day is not null and (is_changed or is_final)")
+            .select("day", "n_records", "is_final"), batch_id)
+
+    return _start(edits, "daily_edit_counts", checkpoint, "append", once, sink=write, partitions=partitions)
 
 
 def run_until_done(queries: list[StreamingQuery]) -> None:
