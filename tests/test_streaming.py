@@ -140,6 +140,19 @@ def _micro_batches(checkpoint):
     return len([f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")])
 
 
+def test_small_slices_share_a_micro_batch_and_a_large_one_still_passes(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/raw/dataset=1")
+    for i in range(4):
+        with open(f"{scratch}/raw/dataset=1/s{i}.json", "w", encoding="utf-8") as fh:
+            json.dump(GOLDEN_SLICE, fh)
+    for limit, expected in ((sources.BATCH_BYTES, 1), (1, 4)):
+        monkeypatch.setattr(sources, "BATCH_BYTES", limit)
+        files = sources.slice_file_stream(spark, f"{scratch}/raw")
+        jobs.run_until_done(jobs.start_clean_slices(files, f"{scratch}/out{limit}", f"{scratch}/c{limit}", once=True))
+        assert _micro_batches(f"{scratch}/c{limit}/clean_slices") == expected
+        assert jobs.read_clean_slices(spark, f"{scratch}/out{limit}").count() == 20
+
+
 def test_daily_counts_do_not_depend_on_files_per_micro_batch(spark, scratch):
     # the third file's edits of days 100 and 150 are late, the fourth's of day 175 is not
     for i, days in enumerate([[100, 101], [200], [100, 150, 180], [175, 260], [220, 240]]):
