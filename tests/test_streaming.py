@@ -140,6 +140,14 @@ def _micro_batches(checkpoint):
     return len([f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")])
 
 
+@pytest.mark.parametrize("start, name", [(jobs.start_latest_playlists, "latest_playlists")])
+def test_small_record_files_share_a_micro_batch(spark, scratch, start, name):
+    for i in range(5):
+        _land_records(spark, f"{scratch}/landing", f"f{i}", [dict(pid=i % 2, modified_at=i)], 1_000 * (i + 1))
+    jobs.run_until_done([start(sources.record_stream(spark, f"{scratch}/landing"), f"{scratch}/t", f"{scratch}/c", once=True)])
+    assert _micro_batches(f"{scratch}/c/{name}") == 1
+
+
 def test_small_slices_share_a_micro_batch_and_a_large_one_still_passes(spark, scratch, monkeypatch):
     os.makedirs(f"{scratch}/raw/dataset=1")
     for i in range(4):
