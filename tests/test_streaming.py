@@ -140,7 +140,8 @@ def _micro_batches(checkpoint):
     return len([f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")])
 
 
-@pytest.mark.parametrize("start, name", [(jobs.start_latest_playlists, "latest_playlists")])
+@pytest.mark.parametrize("start, name", [(jobs.start_latest_playlists, "latest_playlists"),
+                                         (jobs.start_dedupe_records, "dedupe_records")])
 def test_small_record_files_share_a_micro_batch(spark, scratch, start, name):
     for i in range(5):
         _land_records(spark, f"{scratch}/landing", f"f{i}", [dict(pid=i % 2, modified_at=i)], 1_000 * (i + 1))
