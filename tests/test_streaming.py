@@ -141,7 +141,8 @@ def _micro_batches(checkpoint):
 
 
 @pytest.mark.parametrize("start, name", [(jobs.start_latest_playlists, "latest_playlists"),
-                                         (jobs.start_dedupe_records, "dedupe_records")])
+                                         (jobs.start_dedupe_records, "dedupe_records"),
+                                         (jobs.start_dataset_progress, "dataset_progress")])
 def test_small_record_files_share_a_micro_batch(spark, scratch, start, name):
     for i in range(5):
         _land_records(spark, f"{scratch}/landing", f"f{i}", [dict(pid=i % 2, modified_at=i)], 1_000 * (i + 1))
