@@ -19,11 +19,12 @@ from trackbase.functions.records import entries
 from trackbase.session import materialize
 
 
-def playlist_track_edges(records: DataFrame) -> DataFrame:
-    """Distinct (pid, track) edges over all versions; null ends are dropped."""
-    return (entries(records.where(F.col("pid").isNotNull()), ["pid"], ["track_uri"])
-            .where(F.col("track_uri").isNotNull())
-            .select("pid", F.col("track_uri").alias("track")).distinct())
+def playlist_track_edges(records: DataFrame, repeats: bool = False) -> DataFrame:
+    """(pid, track) edges over all versions, distinct unless ``repeats``; null ends are dropped."""
+    edges = (entries(records.where(F.col("pid").isNotNull()), ["pid"], ["track_uri"])
+             .where(F.col("track_uri").isNotNull())
+             .select("pid", F.col("track_uri").alias("track")))
+    return edges if repeats else edges.distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -63,17 +64,31 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
 
 
+def track_number(track: str) -> F.Column:
+    """A number that stands for a track id; two ids may share one, though hardly ever."""
+    return F.xxhash64(track)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every playlist and track, named by the smallest track in it.
 
-    Returns ``node_kind, node_id, component``.
+    Every playlist ties its tracks to one of them, so that only tracks have to be
+    connected.  They go by numbers, which take less room than ids, unless two ids
+    share a number.  Edges may repeat.  Returns ``node_kind, node_id, component``.
     """
-    track, playlist = F.lit("track"), F.lit("playlist")
-    found = components(edges.select(
-        F.struct((F.lit(0)).alias("kind"), F.col("track").alias("id")).alias("a"),
-        F.struct((F.lit(1)).alias("kind"), F.col("pid").cast("string").alias("id")).alias("b")))
-    return found.select(F.when(F.col("node.kind") == 0, track).otherwise(playlist).alias("node_kind"),
-                        F.col("node.id").alias("node_id"), F.col("component.id").alias("component"))
+    tracks = materialize(edges.select("track").distinct(), "component-tracks")
+    numbered = tracks.groupBy(track_number("track").alias("number")).count().where("count > 1").isEmpty()
+    node = (track_number("track") if numbered else F.col("track")).alias("node")
+    ends = edges.select("pid", node)
+    playlists = materialize(ends.groupBy("pid").agg(F.min("node").alias("hub")), "component-playlists")
+    found = materialize(components(ends.join(playlists, "pid").select(F.col("node").alias("a"), F.col("hub").alias("b"))),
+                        "component-nodes")
+    members = tracks.select("track", node).join(found, "node")
+    names = materialize(members.groupBy("component").agg(F.min("track").alias("name")), "component-names")
+    nodes = (members.select(F.lit("track").alias("node_kind"), F.col("track").alias("node_id"), "component")
+             .unionAll(playlists.withColumnRenamed("hub", "node").join(found, "node")
+                       .select(F.lit("playlist"), F.col("pid").cast("string"), "component")))
+    return nodes.join(names, "component").select("node_kind", "node_id", F.col("name").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
