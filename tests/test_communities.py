@@ -77,3 +77,13 @@ def test_without_playlists_or_links(spark):
     assert communities.communities(*none).count() == 0
     single = communities.artist_links(spark.createDataFrame([([("a",)],), ([("b",), ("b",)],)], PLAYLISTS))
     assert sorted(map(tuple, communities.communities(*single).collect())) == [("a", "a"), ("b", "b")]
+
+
+def test_artists_go_by_numbers_in_every_round(spark, monkeypatch):
+    """Rounds move links as numbers, whose order is that of the artists' ids."""
+    seen, move = [], communities.moved
+    monkeypatch.setattr(communities, "moved", lambda links, *rest: seen.append(dict(links.dtypes)) or move(links, *rest))
+    rows = [([("b",), ("c",)],), ([("a",), ("b",)],), ([("y",), ("x",)],)]
+    found = communities.communities(*communities.artist_links(spark.createDataFrame(rows, PLAYLISTS)))
+    assert {r.node: r.community for r in found.collect()} == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+    assert seen and all(kinds == {"a": "bigint", "b": "bigint", "weight": "bigint"} for kinds in seen)
