@@ -452,6 +452,26 @@ def test_run_requests_are_served_in_order(spark, scratch):
     assert [r.dataset for r in lake.read_clean().select("dataset").distinct().collect()] == ["b"]
 
 
+def test_a_run_request_reads_only_its_own_dataset(spark, scratch, monkeypatch):
+    import datetime as dt
+    from trackbase.plans import etl_jobs
+    recs = records(spark, [dict(pid=1, name="p", dataset="a", tracks=[entry("t1", "n", "a1", "A")]),
+                           dict(pid=2, name="q", dataset="b", tracks=[]),
+                           dict(pid=3, name="r", dataset="c", tracks=[entry("t1", "n", "a1", "A")])])
+    recs.write.parquet(f"{scratch}/playlist_records.parquet")
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, "a", t0, None, None), (2, "b", t0, "static", None), (3, "a", t0, None, None)],
+                          "request_id long, dataset string, requested_at timestamp, overwrite string, nslices int",
+                          ).write.parquet(f"{scratch}/run_requests.parquet")
+    read = []
+    write = Lake.write_clean_partition
+    monkeypatch.setattr(Lake, "write_clean_partition",
+                        lambda lake, clean, dataset: (read.extend(clean.inputFiles()), write(lake, clean, dataset)))
+    got = etl_jobs.process_run_requests(spark, scratch, f"{scratch}/lake").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "a", "loaded", 1), (2, "b", "loaded", 0), (3, "a", "loaded", 1)]
+    assert read and not [f for f in read if "playlist_records.parquet" in f]
+
+
 def test_late_and_stale_boundaries_are_strict(spark):
     import datetime as dt
     from trackbase.operators import profiling
