@@ -351,6 +351,32 @@ def test_rerun_of_all_datasets_clears_corrected_quarantine_rows(spark, scratch):
     assert run("t1") == {"clean": 1, "quarantine": 0, "artists": 1, "tracks": 1, "playlists": 1, "edges": 1}
 
 
+def test_leftovers_are_searched_only_where_earlier_runs_left_rows(spark, scratch):
+    outdated = []
+
+    class WatchedLake(Lake):
+        def _clear(self, qualified, columns, datasets):
+            outdated.append([r["dataset"] for r in datasets.distinct().collect()])
+            super()._clear(qualified, columns, datasets)
+
+    lake = WatchedLake(spark, scratch)
+    target = SparkTarget(spark, f"{scratch}/target", key_columns=["dataset"])
+
+    def run(**tracks):
+        recs = records(spark, [dict(pid=1, name="p", dataset=d, tracks=t) for d, t in tracks.items()]
+                       + [dict(pid=2, name="q", dataset=None, tracks=[entry(None, "n", "a1", "A")])])
+        rows = normalize.normalize_all_datasets(spark, recs, lake, target).collect()
+        return {(r.dataset, r.table_name) for r in rows if r.n_rows}
+
+    whole, broken = [entry("t1", "n", "a1", "A")], [entry(None, "n", "a1", "A")]
+    loaded = {"clean", "artists", "tracks", "playlists", "edges"}
+    assert run(a=whole, b=broken, c=None) == {("a", t) for t in loaded} | {("b", "clean"), ("b", "quarantine")}
+    assert outdated == [[], []]
+    assert run(a=[], b=whole, c=None) == {("b", t) for t in loaded}
+    assert outdated[2:] == [["a"], ["b"]]
+    assert {r.dataset for r in lake.read_clean().collect()} == {"b", None}
+
+
 def test_curated_deliveries_load_whole_or_not_at_all(spark, scratch):
     from trackbase.plans import etl_jobs
     row = lambda track, artist, name="n": (track, name, artist, "A")
