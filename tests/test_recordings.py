@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from tests.fixtures import entry, records
 from tests.sql_check import data_root
 from trackbase.plans.lake import Lake
 from trackbase.plans.recordings import load_merged_recordings, same_recordings
@@ -61,3 +62,21 @@ def test_names_are_compared_without_case_spacing_and_accent_forms(spark):
     got = same_recordings(spark.createDataFrame(rows, "track_id string, track_name string, artist_id string"))
     assert {r.track_id: r.recording_id for r in got.collect()} == {
         "t1": "t1", "t2": "t1", "t3": "t1", "t4": "t4", "t5": "t5", "T5": "T5", "t6": "T5"}
+
+
+def test_artists_are_taken_from_the_distinct_tracks(spark, scratch):
+    sources = {}
+
+    class WatchedTarget(SparkTarget):
+        def stage(self, tables):
+            sources.update({name: rows.inputFiles() for name, rows in tables.items()})
+            return super().stage(tables)
+
+    tracks = [entry("t1", "One", "a1", "B"), entry("t1", "One", "a1", "B"), entry("t2", "ONE", "a1", "A"),
+              entry("t3", "Two", "a2", None), entry(None, "Two", "a3", "C")]
+    lake, target = Lake(spark, f"{scratch}/lake"), WatchedTarget(spark, f"{scratch}/target")
+    recs = records(spark, [dict(pid=1, name="p", dataset="a", tracks=tracks), dict(pid=1, name="p", dataset="b", tracks=tracks[:1]),
+                           dict(pid=2, name=None, dataset="b", tracks=tracks), dict(pid=3, name="q", dataset="b", tracks=None)])
+    assert sorted(map(tuple, load_merged_recordings(recs, lake, target).collect())) == [("t1", "t1", 1), ("t2", "t1", 1)]
+    assert [tuple(r) for r in target.read("artists").collect()] == [("a1", "A")]
+    assert sources["artists"] and not any(lake.clean_path in file for file in sources["artists"])

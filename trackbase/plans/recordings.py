@@ -21,7 +21,7 @@ from trackbase.session import materialize
 
 
 def same_recordings(tracks: DataFrame) -> DataFrame:
-    """``track_id, recording_id`` for distinct ``tracks(track_id, track_name, artist_id)`` without nulls.
+    """``track_id, recording_id`` for ``tracks(track_id, track_name, artist_id)`` without nulls.
 
     Names are compared without regard to case, spacing and how accents are
     composed.  A recording is named by its smallest track id.  All tracks of
@@ -45,13 +45,13 @@ def load_merged_recordings(records: DataFrame, lake: Lake, target) -> DataFrame:
     lake.write_clean(clean_rows(records), "dynamic")
     accepted, quarantined = split_quarantine(lake.read_clean())
     lake.write_quarantine(quarantined)
-    tracks = materialize(accepted.select("track_id", "track_name", "artist_id").distinct(), "delivered-tracks")
+    tracks = materialize(accepted.select("track_id", "track_name", "artist_id", "artist_name").distinct(), "delivered-tracks")
     recordings = materialize(same_recordings(tracks), "recordings")
 
     def merged(rows: DataFrame) -> DataFrame:
         return rows.join(recordings, "track_id").drop("track_id").withColumnRenamed("recording_id", "track_id")
 
-    folders = target.stage({"artists": extract_artists(accepted), "playlists": extract_playlists(accepted),
+    folders = target.stage({"artists": extract_artists(tracks), "playlists": extract_playlists(accepted),
                             "tracks": extract_tracks(merged(tracks)), "edges": extract_edges(merged(extract_edges(accepted)))})
     assert_valid(target.staged(folders))
     target.replace(folders)
