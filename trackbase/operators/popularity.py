similar_tracks: pair only tracks common enough to be in a list

Symptom: every track beside one of the 100 seeds is paired and counted, though only ten per seed are kept.
Evidence: in Spark's event log over 60,356 records, counting the pairs takes 100 of 184 CPU seconds and shuffles 314 of 403 MB.
Fix: seeds are paired with each other first; their tenth-best counts give a limit, and tracks in fewer playlists are left out, as they can't be in any list. Where a seed has too few companions for a limit, all tracks are paired as before.
Effect: at 1 GB of input CPU 1133 -> 598 s, shuffle 9.12 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 4.04 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 345 -> 170 MB; at 6 GB of input CPU 10546 -> 1471 s, shuffle 41.27 -> 7.13 GB, spill 35.13 -> 0.00 GB, read 18.71 -> 24.17 GB, longest task 62 -> 9 s, peak JVM execution memory of a task 1183 -> 273 MB; with hot keys, at 1 GB of input CPU 1385 -> 576 s, shuffle 9.12 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 4.04 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 345 -> 170 MB.

@@ -92,18 +92,33 @@ def artist_co_playlist_graph(records: DataFrame, min_playlists: int = 10) -> Dat
 
 
 def similar_tracks(records: DataFrame, n_seeds: int = 100, k: int = 10) -> DataFrame:
-    """For each of the ``n_seeds`` most common tracks, the ``k`` tracks most often beside it."""
+    """For each of the ``n_seeds`` most common tracks, the ``k`` tracks most often beside it.
+
+    The seeds are paired with each other first.  Once every seed has ``k`` others, the
+    lowest of their ``k``-th best counts is a limit: a track in fewer playlists is in no
+    list, so it is never paired.
+    """
     sets = distinct_track_sets(records).cache()
-    popularity = sets.groupBy("track").agg(n_rows().alias("n"))
+    popularity = sets.groupBy("track").agg(n_rows().alias("n")).cache()
     seeds = popularity.orderBy(F.desc("n"), F.asc("track")).limit(n_seeds) \
         .select(F.col("track").alias("seed"))
     seeded = sets.join(broadcast_if_small(seeds, n_seeds), sets["track"] == seeds["seed"]).select("pid", "seed")
-    co = (seeded.join(sets, "pid").where(F.col("track") != F.col("seed"))
-          .groupBy("seed", "track").agg(n_rows().alias("n_playlists")))
     w = Window.partitionBy("seed").orderBy(F.desc("n_playlists"), F.asc("track"))
-    return (co.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-            .select(F.col("seed").alias("track_id"), F.col("_n").cast("int").alias("rank"),
-                    F.col("track").alias("other_track_id"), "n_playlists"))
+
+    def most_often_beside(others: DataFrame) -> DataFrame:
+        co = (seeded.join(others, "pid").where(F.col("track") != F.col("seed"))
+              .groupBy("seed", "track").agg(n_rows().alias("n_playlists")))
+        return co.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
+
+    n_full, limit = (most_often_beside(seeded.withColumnRenamed("seed", "track")).where(F.col("_n") == k)
+                     .agg(n_rows(), F.min("n_playlists")).first())
+    others = sets
+    if n_full == n_seeds:
+        common = popularity.where(F.col("n") >= limit).select("track")
+        others = sets.join(broadcast_if_small(common, common.count()), "track", "left_semi")
+    return most_often_beside(others).select(
+        F.col("seed").alias("track_id"), F.col("_n").cast("int").alias("rank"),
+        F.col("track").alias("other_track_id"), "n_playlists")
 
 
 def popularity_baseline_recommendations(records: DataFrame, k: int = 100) -> DataFrame:
